@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from matchform.features.lines import pair_sides, sides, team_rows
 from matchform.functions.matches import DRAW_POINTS, MATCH, WIN_POINTS
-from matchform.operators.asof import asof_join
 from matchform.operators.latest import latest_per_key
 from matchform.operators.timeline import Timeline
 from matchform.sources.scratch import materialize
 
 CONTEST = ["competition", "season"]
-# A day's climb is cut into stretches of this many points before it is listed point by point.
-_STRETCH = 64
 
 
 def _contest_rows(results: DataFrame) -> DataFrame:
@@ -55,29 +52,23 @@ def table_position_before_match(results: DataFrame) -> DataFrame:
     """Both teams' season points and position on the morning of each result.
 
     Points only rise, so the teams above a level are those that climbed past it on an earlier day.
-    Counting these climbs takes at most three rows per result, not one table per day. ``results``
-    is read more than once.
+    Each side of a result asks a question in the morning and may gain points in the evening. One
+    running sum per team answers with its points, and one per level with the climbs past it. No
+    table is ever built. ``results`` is read more than once.
     """
-    team_day = [*CONTEST, "team", "match_day"]
-    rows = _contest_rows(results)
-    so_far = Window.orderBy("match_day").rowsBetween(Window.unboundedPreceding, 0)
-    days = rows.groupBy(*team_day).agg(F.sum("points").alias("gained"))
-    total = F.sum("gained").over(so_far.partitionBy(*CONTEST, "team"))
-    days = materialize(days.withColumn("points", total - F.col("gained")))
-
-    stretches = (
-        days.where("gained > 0")
-        .selectExpr("*", f"explode(sequence(points, points + gained - 1, {_STRETCH})) AS low")
-        .groupBy(*CONTEST, "match_day", "low", F.expr(f"least(low + {_STRETCH}, points + gained) AS high"))
-        .count()
-    )
-    climbs = stretches.selectExpr("*", "explode(sequence(low, high - 1)) AS points")
-    climbs = climbs.groupBy(*CONTEST, "points", "match_day").agg(F.sum("count").alias("above"))
-    above = climbs.withColumn("above", F.sum("above").over(so_far.partitionBy(*CONTEST, "points")))
-    placed = asof_join(days, above, [*CONTEST, "points"], "match_day", strict=True)
-    placed = placed.selectExpr(*team_day, "points", "1 + zeroifnull(above) AS position")
-    per_side = rows.select("line_id", "is_away", *team_day).join(placed, team_day)
-    return pair_sides(per_side, ["line_id"], ["points", "position"]).select(
+    order = ["match_day", "is_gain", "line_id", "is_away"]
+    moments = "explode(IF(points > 0, array(false, true), array(false))) AS is_gain"
+    events = _contest_rows(results).selectExpr("*", moments)
+    by_team = Timeline.measure(events, [*CONTEST, "team"], order, draw_by=["line_id"])
+    events = by_team.scan(events, totals={"held": F.expr("IF(is_gain, points, 0)")})
+    events = materialize(events.select(*CONTEST, *order, "held", "points"))
+
+    levels = "explode(sequence(held, IF(is_gain, held + points - 1, held))) AS points"
+    steps = events.selectExpr(*CONTEST, *order, levels)
+    by_level = Timeline.measure(steps, [*CONTEST, "points"], order, draw_by=["line_id"])
+    steps = by_level.scan(steps, totals={"above": F.expr("int(is_gain)")})
+    mornings = steps.where("NOT is_gain").withColumn("position", F.col("above") + 1)
+    return pair_sides(mornings, ["line_id"], ["points", "position"]).select(
         "line_id",
         *CONTEST,
         *("match_day", "home_points", "away_points", "home_position", "away_position"),

@@ -18,7 +18,7 @@ def team_streaks(results: DataFrame) -> DataFrame:
     """
     rows = team_rows(results)
     breaks = {f"broke_{kind}": F.expr(f"int(NOT {extends})") for kind, extends in _RUNS.items()}
-    timeline = Timeline.measure(rows, ["team"], ["match_day", "line_id"])
+    timeline = Timeline.measure(rows, ["team"], ["match_day", "line_id"], draw_by=["line_id"])
     scanned = timeline.scan(rows, totals={"match_no": F.lit(1), **breaks})
     kinds = ", ".join(f"'{kind}', {extends}, broke_{kind}" for kind, extends in _RUNS.items())
     runs = (

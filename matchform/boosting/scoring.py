@@ -122,5 +122,6 @@ def explain(rows: DataFrame, forest: Forest, inputs: Sequence[str]) -> DataFrame
             [predicted, base[predicted], lists], ["predicted", "base_margin", "contributions"]
         )
 
-    explained = rows.withColumn("_explanation", explanation(input_struct(inputs)))
+    # The mark keeps Spark from copying the costly call into filters on its result.
+    explained = rows.withColumn("_explanation", explanation.asNondeterministic()(input_struct(inputs)))
     return explained.select(*rows.columns, "_explanation.*")

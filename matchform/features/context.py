@@ -12,10 +12,11 @@ from matchform.features.form import (
     DEFAULT_WINDOW,
     ROLLING,
     check_window,
+    line_rows,
     team_timeline,
     with_form,
 )
-from matchform.features.lines import dated, pair_sides, side_name, team_rows
+from matchform.features.lines import pair_sides, side_name, team_rows
 from matchform.functions.matches import MATCH, goal_diff, points
 from matchform.operators.timeline import Timeline
 
@@ -23,7 +24,7 @@ _SCORES = {"gf": "goals_for", "ga": "goals_against", "pts": "points"}
 
 
 def _named_rows(lines: DataFrame) -> DataFrame:
-    return team_rows(dated(lines)).where("team IS NOT NULL")
+    return line_rows(lines).where("team IS NOT NULL")
 
 
 def previous_match_and_rest(lines: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def previous_match_and_rest(lines: DataFrame) -> DataFrame:
 
     rows = _named_rows(lines)
     numbered = team_timeline(lines).scan(
-        rows, totals={"match_no": F.lit(1)}, inclusive=True, recent=previous, lookback=1
+        rows, totals={"match_no": F.lit(1)}, inclusive=True, recent=previous
     )
     fortnight = Window.partitionBy("team").orderBy(F.unix_date("match_day")).rangeBetween(-14, -1)
     workload = (
@@ -100,7 +101,7 @@ def venue_form(results: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
         return {name: F.avg(source).over(frame) for name, source in zip(names, _SCORES.values())}
 
     rows = team_rows(results)
-    timeline = Timeline.measure(rows, ["team", "is_away"], ["match_day", "line_id"])
+    timeline = Timeline.measure(rows, ["team", "is_away"], ["match_day", "line_id"], ["line_id"])
     paired = pair_sides(timeline.scan(rows, recent=means, lookback=window), ["line_id"], names)
     return paired.selectExpr(
         "line_id",

@@ -34,61 +34,67 @@ def check_window(window: int) -> None:
 def team_timeline(
     lines: DataFrame, scope: Sequence[str] = (), order: Sequence[str] = LINE_ORDER
 ) -> Timeline:
-    """Measure the teams of raw ``lines``. Undated lines stay in, so counting parses no dates."""
-    return Timeline.measure(sides(with_match_day(lines)), [*scope, "team"], order)
+    """Measure the teams of raw ``lines``. Undated lines stay in, so only the sample is parsed."""
+    rows = sides(with_match_day(lines))
+    return Timeline.measure(rows, [*scope, "team"], order, draw_by=[*scope, "line_id"])
 
 
 def with_form(
     rows: DataFrame, timeline: Timeline, window: int = DEFAULT_WINDOW, include_latest: bool = False
 ) -> DataFrame:
-    """Add the eight form values to team rows, and ``matches``, the number of rows they cover.
+    """Add the eight form values to team rows.
 
-    The values describe the team going into the row, or coming out of it with ``include_latest``.
-    A missing score takes a slot in the rolling window without being averaged, and blanks the
+    They describe the team going into the row, or coming out of it with ``include_latest``. A
+    missing score takes a slot in the rolling window without being averaged, and blanks the
     cumulative goal means for one row. A null team has no form.
+
+    Also added are ``matches``, the number of rows that the form covers, and ``next_day``, a hint
+    for pruning: the day of the team's next row, or null if that isn't known.
     """
     check_window(window)
-    last = 0 if include_latest else -1
+    back = 0 if include_latest else 1
+    goals = ("goals_for", "goals_against")
 
     def recent(ordered: WindowSpec) -> dict[str, Column]:
-        frame = ordered.rowsBetween(last - window + 1, last)
-        means = {name: F.avg(source).over(frame) for name, source in ROLLING.items()}
-        latest = {f"_{name}_last": F.last(source).over(frame) for name, source in CUMULATIVE.items()}
-        return means | latest
-
-    totals = {"matches": F.lit(1)}
-    for name, source in CUMULATIVE.items():
-        totals[f"_{name}_sum"] = F.col(source)
-        totals[f"_{name}_count"] = F.expr(f"int({source} IS NOT NULL)")
+        frame = ordered.rowsBetween(1 - back - window, -back)
+        return {
+            **{name: F.avg(source).over(frame) for name, source in ROLLING.items()},
+            **{f"_last_{name}": F.lag(name, back).over(ordered) for name in goals},
+            "next_day": F.lead("match_day").over(ordered),
+        }
+
+    totals = {
+        "matches": F.lit(1),
+        **{f"_all_{name}": F.col(name) for name in CUMULATIVE.values()},
+        **{f"_known_{name}": F.expr(f"int({name} IS NOT NULL)") for name in goals},
+    }
+    values = {name: name for name in ROLLING} | {
+        name: f"IF(_last_{source} IS NULL, NULL, _all_{source} / _known_{source})"
+        if source in goals
+        else f"_all_{source} / nullifzero(matches)"
+        for name, source in CUMULATIVE.items()
+    }
     scanned = timeline.scan(
         rows, totals=totals, inclusive=include_latest, recent=recent, lookback=window
     )
-    return scanned.selectExpr(
-        *[f"`{name}`" for name in rows.columns],
-        "matches",
-        *[f"IF(team IS NULL, NULL, {name}) AS {name}" for name in ROLLING],
-        *[
-            f"IF(team IS NULL OR _{name}_last IS NULL, NULL, _{name}_sum / _{name}_count) AS {name}"
-            for name in CUMULATIVE
-        ],
-    )
+    form = [F.expr(f"IF(team IS NULL, NULL, {value}) AS {name}") for name, value in values.items()]
+    return scanned.select(*rows.columns, *form, "matches", "next_day")
 
 
-def team_form(
-    lines: DataFrame, window: int = DEFAULT_WINDOW, include_latest: bool = False
-) -> DataFrame:
-    """:func:`with_form` for both sides of every dated line."""
-    check_window(window)
-    return with_form(team_rows(dated(lines)), team_timeline(lines), window, include_latest)
+def line_rows(lines: DataFrame, *kept: str) -> DataFrame:
+    """The team rows of the dated ``lines``, with the ``kept`` columns beside those of the match."""
+    return team_rows(dated(lines).select("line_id", *MATCH, "fthg", "ftag", *kept))
 
 
 def team_stats(lines: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Each team's timeline: one row per dated line and named side, with score and form."""
-    named = team_form(lines, window).where("team IS NOT NULL")
+    named = with_form(line_rows(lines), team_timeline(lines), window).where("team IS NOT NULL")
     return named.select("line_id", side_name(), "match_day", "team", *ROLLING.values(), *FORM)
 
 
 def match_features(lines: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """One row per dated line, with the form in which both teams went into the match."""
-    paired = pair_sides(team_form(lines, window), ["line_id"], FORM)
-    return paired.select("line_id", *MATCH, "ftr", match_key().alias("match_key"), *FORM_COLUMNS)
+    form = with_form(line_rows(lines, "ftr"), team_timeline(lines), window)
+    return pair_sides(form, ["line_id"], FORM).select(
+        "line_id", *MATCH, "ftr", match_key().alias("match_key"), *FORM_COLUMNS
+    )

@@ -68,15 +68,10 @@ def pair_sides(rows: DataFrame, line_key: Sequence[str], columns: Sequence[str])
 
     Lines are told apart by ``line_key``, so repeated matches never multiply and no team is a key.
     """
-    paired = ["team", *columns]
-    shared = [name for name in rows.columns if name not in (*paired, "home_team", "away_team")]
+    # Where the rows name their team, both names are rebuilt from it instead of being carried twice.
+    paired = ["team", *columns] if "team" in rows.columns else columns
     line = Window.partitionBy(*line_key).orderBy("is_away")
-    return (
-        rows.withColumn("_away", F.lead(F.struct(*paired)).over(line))
-        .where("NOT is_away")
-        .selectExpr(
-            *[f"`{name}`" for name in shared],
-            *[f"{name} AS home_{name}" for name in paired],
-            *[f"_away.{name} AS away_{name}" for name in paired],
-        )
-    )
+    folded = rows.withColumn("_away", F.lead(F.struct(*paired)).over(line)).where("NOT is_away")
+    home = {f"home_{name}": F.col(name) for name in paired}
+    away = {f"away_{name}": F.col(f"_away.{name}") for name in paired}
+    return folded.withColumns(home | away).drop("_away", "is_away", *paired)

@@ -13,15 +13,15 @@ from matchform.sources.scratch import materialize
 _RESULT = [*MATCH, "fthg", "ftag"]
 
 
-def result_form(rows: DataFrame, window: int, include_latest: bool = False) -> DataFrame:
-    """Form for the team rows of results. These have no line, so a day is ordered by team names."""
-    return with_form(rows, Timeline.measure(rows, ["team"], MATCH), window, include_latest)
+def result_timeline(results: DataFrame) -> Timeline:
+    """Measure the teams of ``results``. These have no line, so a day is ordered by team names."""
+    return Timeline.measure(sides(results), ["team"], MATCH, draw_by=MATCH)
 
 
 def result_features(results: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Each result's match, score and form columns. ``results`` is read more than once."""
-    form = result_form(team_rows(results.select(*_RESULT)), window)
-    return pair_sides(form, MATCH, FORM).select(*_RESULT, *FORM_COLUMNS)
+    form = with_form(team_rows(results.select(*_RESULT)), result_timeline(results), window)
+    return pair_sides(form.drop("team"), MATCH, FORM).select(*_RESULT, *FORM_COLUMNS)
 
 
 def feature_changes(stored: DataFrame, words: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
@@ -35,7 +35,8 @@ def feature_changes(stored: DataFrame, words: DataFrame, window: int = DEFAULT_W
     standing = changes.where("change != 'deleted'").select(*_RESULT)
     after = stored.select(*_RESULT).join(changes, MATCH, "left_anti").unionByName(standing)
     touched = materialize(sides(changes).groupBy("team").agg(F.min("match_day").alias("since")))
-    form = result_form(team_rows(after).join(touched, "team"), window).where("match_day >= since")
+    rows = team_rows(after).join(touched, "team")
+    form = with_form(rows, result_timeline(stored), window).where("match_day >= since")
 
     def values(prefix: str) -> str:
         return f"struct({', '.join(f'{prefix}{name} AS {name}' for name in FORM)})"

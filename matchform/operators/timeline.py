@@ -1,15 +1,16 @@
 """Ordered windows per key that stay balanced when one key holds much of the data.
 
 A plain window sends all rows of a key to one task. A :class:`Timeline` cuts such a hot key into
-consecutive *segments* of its order and windows each segment on its own. Two small things cross the
-cuts: the totals of the earlier segments, and copies of the last few rows before the segment. The
-cuts only steer the load; the result is exact wherever they fall.
+consecutive *segments* of its order and windows each segment on its own. All that crosses a cut is a
+*lead-in*: copies of the last few rows before the segment, the nearest of which carries the totals
+of everything earlier. The cuts only steer the load; the result is exact wherever they fall.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,50 +19,52 @@ from matchform.session import cluster_width
 # A key with no more rows than this setting is never cut.
 MIN_HOT_ROWS_SETTING = "spark.matchform.timeline.minHotRows"
 MIN_HOT_ROWS = 50_000
-# A key is hot above half a task's fair share of the rows, and is then cut into eighths of a share.
-HOT_SHARE, SEGMENT_SHARE = 1 / 2, 1 / 8
-# Wider clusters get longer segments. This bounds the sample, the cuts and both broadcasts.
-MAX_SEGMENTS = 32_768
-SAMPLES_PER_SEGMENT = 16
+# A key is hot above this part of a task's fair share of the rows.
+HOT_SHARE = 1 / 2
+# A key that is just hot shows this often in the sample, and is cut after every so many showings.
+SAMPLES_PER_HOT_KEY, SAMPLES_PER_SEGMENT = 256, 64
+# Wider clusters get longer segments, which bounds the sample at 2^20 rows and the cuts at 2^14.
+MAX_WIDTH = 2048
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """How rows are grouped (``key``), ordered (``order``, unique within a key) and cut."""
+    """How rows are grouped (``key``), ordered (``order``, unique within a key) and cut.
+
+    ``cuts`` has a row for each hot key, if there are any, with the positions that start a segment.
+    """
 
     key: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame | None = None
-    most_cuts: int = 0
+    cuts: pa.Table | None = None
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Self:
-        """Count the rows of each key and, if some are hot, choose their cuts from a sample.
+    def measure(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], draw_by: Sequence[str] = ()
+    ) -> Self:
+        """Find the hot keys and choose their cuts, from a count and a sample of bounded size.
 
-        ``rows`` need only resemble what will be scanned, so a cheaper stand-in will do.
+        ``rows`` need only resemble what will be scanned, so a cheaper stand-in will do. The sample
+        is drawn by a hash of ``draw_by``; if those are stored columns, it is drawn in the scan.
         """
-        spark = rows.sparkSession
-        total, largest = rows.groupBy(*key).count().agg(F.sum("count"), F.max("count")).first()
-        fair_share = (total or 0) / min(cluster_width(spark), MAX_SEGMENTS * SEGMENT_SHARE)
+        spark, total = rows.sparkSession, rows.count()
         floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-        hot_rows = max(floor, fair_share * HOT_SHARE)
-        if not total or largest <= hot_rows:
+        hot_rows = max(floor, HOT_SHARE * total / min(cluster_width(spark), MAX_WIDTH))
+        if total <= hot_rows:
             return cls(key, order)
 
-        segment_rows = max(1, int(hot_rows * SEGMENT_SHARE / HOT_SHARE))
-        step = min(SAMPLES_PER_SEGMENT, segment_rows)
+        rate = min(1.0, SAMPLES_PER_HOT_KEY / hot_rows)
+        step = max(1, round(rate * hot_rows * SAMPLES_PER_SEGMENT / SAMPLES_PER_HOT_KEY))
+        draw = F.xxhash64(*(draw_by or [*key, *order])) / 2.0**64 + 0.5
         cuts = (
-            rows.select(F.struct(*key).alias("_key"), F.struct(*order).alias("position"))
-            .sample(step / segment_rows, seed=0)
-            .groupBy("_key")
-            .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-            .where(F.size("positions") > 2 * step)
-            .selectExpr("_key", f"filter(positions, (_, i) -> i > 0 AND i % {step} = 0) AS _cuts")
+            rows.where(draw <= rate)
+            .groupBy(*key)
+            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_drawn"))
+            .where(F.size("_drawn") > rate * hot_rows)
+            .selectExpr(*key, f"filter(_drawn, (_, i) -> i > 0 AND i % {step} = 0) AS _cuts")
             .toArrow()
         )
-        if not cuts.num_rows:
-            return cls(key, order)
-        return cls(key, order, spark.createDataFrame(cuts), max(map(len, cuts["_cuts"])))
+        return cls(key, order, cuts if cuts.num_rows else None)
 
     def scan(
         self,
@@ -70,75 +73,73 @@ class Timeline:
         totals: Mapping[str, Column] | None = None,
         inclusive: bool = False,
         recent: Callable[[WindowSpec], Mapping[str, Column]] | None = None,
-        lookback: int = 0,
+        lookback: int = 1,
     ) -> DataFrame:
-        """Add running totals and short-range window columns to ``rows``, with one shuffle.
+        """Add running totals and short-range window columns to ``rows``.
 
         Each of ``totals`` is summed over all earlier rows of the key, and over the row itself if
         ``inclusive``; a sum of nothing is 0. ``recent`` receives the ordered window and returns
-        columns that depend on the row and on at most ``lookback`` rows before it.
+        columns that look back by at most ``lookback`` rows. Looking ahead stops at a cut.
+
+        ``rows`` is shuffled once. If there are hot keys it is read again for their lead-ins.
         """
-        totals = totals or {}
+        totals, segmented, partition = totals or {}, rows, list(self.key)
+        if self.cuts is not None:
+            lead_ins = self._lead_ins(rows, totals, max(1, lookback))
+            segmented = self._with_segment(rows).unionByName(lead_ins, allowMissingColumns=True)
+            partition.append("_segment")
+            totals = {
+                name: F.when(F.isnull("_lead_in"), value).otherwise(F.col(f"_lead_in.{name}"))
+                for name, value in totals.items()
+            }
+        ordered = Window.partitionBy(*partition).orderBy(*self.order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        added = {name: F.zeroifnull(F.sum(value).over(so_far)) for name, value in totals.items()}
+        scanned = segmented.withColumns({**added, **(recent(ordered) if recent else {})})
         if self.cuts is None:
-            return self._window(rows, self.key, totals, inclusive, recent)
-
-        hot = self._with_segment(rows, "inner")
-        own = self._with_segment(rows, "left").withColumn("_own", F.lit(True))
-        if lookback:
-            own = own.unionByName(self._lead_ins(hot, lookback).withColumn("_own", F.lit(False)))
-        own_totals = {name: F.when(F.col("_own"), value) for name, value in totals.items()}
-        scanned = self._window(own, [*self.key, "_segment"], own_totals, inclusive, recent)
-        scanned = scanned.where("_own")
-        if totals:
-            scanned = self._add_earlier_segments(scanned, hot, totals)
-        added = [name for name in scanned.columns if name not in own.columns]
-        return scanned.select(*rows.columns, *added)
+            return scanned
+        return scanned.where("_lead_in IS NULL").drop("_segment", "_lead_in")
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number the rows of each key from 1."""
         return self.scan(rows, totals={name: F.lit(1)}, inclusive=True)
 
-    def _window(self, rows, partition, totals, inclusive, recent) -> DataFrame:
-        ordered = Window.partitionBy(*partition).orderBy(*self.order)
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        columns = {name: F.zeroifnull(F.sum(value).over(so_far)) for name, value in totals.items()}
-        return rows.withColumns({**columns, **(recent(ordered) if recent else {})})
-
-    def _with_segment(self, rows: DataFrame, how: str) -> DataFrame:
+    def _with_segment(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Count the cuts at or before each row, by binary search. Uncut keys get segment 0."""
-        rows = rows.withColumns({"_key": F.struct(*self.key), "_segment": F.lit(0)})
-        rows = rows.join(F.broadcast(self.cuts), "_key", how)
+        hot_key = [f"_hot_{name}" for name in self.key]
+        cuts = rows.sparkSession.createDataFrame(self.cuts.rename_columns([*hot_key, "_cuts"]))
+        same_key = [F.expr(f"{name} <=> _hot_{name}") for name in self.key]
+        rows = rows.join(F.broadcast(cuts), same_key, how).withColumn("_segment", F.lit(0))
         position = f"struct({', '.join(self.order)})"
-        for power in reversed(range(self.most_cuts.bit_length())):
+        for power in reversed(range(max(map(len, self.cuts["_cuts"])).bit_length())):
             passed = f"get(_cuts, _segment + {2**power - 1}) <= {position}"
             rows = rows.withColumn("_segment", F.expr(f"_segment + IF({passed}, {2**power}, 0)"))
-        return rows.drop("_key", "_cuts")
+        return rows.drop(*hot_key, "_cuts")
 
-    def _lead_ins(self, hot: DataFrame, lookback: int) -> DataFrame:
+    def _lead_ins(self, rows: DataFrame, totals: Mapping[str, Column], lookback: int) -> DataFrame:
         """Copies of the ``lookback`` rows before each segment, filed under that segment."""
+        for name in self.key:
+            # A plain filter discards the other keys more cheaply than the join would.
+            rows = rows.where(F.col(name).isin(self.cuts[name].to_pylist()) | F.isnull(name))
         backwards = Window.partitionBy(*self.key, "_segment").orderBy(*map(F.desc, self.order))
-        tails = hot.withColumn("_from_end", F.row_number().over(backwards))
-        tails = tails.where(F.col("_from_end") <= lookback).drop("_from_end")
-        # A segment may be shorter than the lookback, so a row can lead into several.
-        ahead = Window.partitionBy(*self.key).orderBy(*self.order).rowsBetween(1, lookback)
-        return (
-            tails.withColumn("_reached", F.collect_set("_segment").over(ahead))
-            .withColumn("_segment", F.explode(F.array_remove("_reached", F.col("_segment"))))
-            .drop("_reached")
+        segment = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {f"_sum_{name}": F.sum(value).over(segment) for name, value in totals.items()}
+        tails = (
+            self._with_segment(rows, "inner")
+            .withColumns({"_from_end": F.row_number().over(backwards), **sums})
+            .where(F.col("_from_end") <= lookback)
         )
 
-    def _add_earlier_segments(self, scanned, hot, totals) -> DataFrame:
-        key = F.struct(*self.key).alias("_key")
-        sums = hot.groupBy(key, "_segment").agg(
-            *[F.sum(value).alias(name) for name, value in totals.items()]
-        )
-        before = Window.partitionBy("_key").orderBy("_segment")
-        before = before.rowsBetween(Window.unboundedPreceding, -1)
-        earlier = F.struct(*[F.sum(name).over(before).alias(name) for name in totals])
-        offsets = sums.select("_key", "_segment", earlier.alias("_earlier"))
-        return (
-            scanned.select("*", key)
-            .join(F.broadcast(offsets), ["_key", "_segment"], "left")
-            .withColumns({name: F.expr(f"{name} + zeroifnull(_earlier.{name})") for name in totals})
-            .drop("_key", "_earlier")
+        ordered = Window.partitionBy(*self.key).orderBy(*self.order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
+        tails = tails.withColumns(
+            {
+                **{name: F.expr(f"sum(IF(_from_end = 1, {name}, 0))").over(so_far) for name in sums},
+                "_next": F.lead("_segment").over(ordered),
+                # A segment may be shorter than the lookback, so a row can lead into several.
+                "_reached": F.collect_set("_segment").over(ordered.rowsBetween(1, lookback)),
+            }
         )
+        carried = [F.expr(f"IF(_segment = _next, _sum_{name}, 0) AS {name}") for name in totals]
+        copies = tails.withColumn("_segment", F.expr("explode(array_remove(_reached, _segment))"))
+        return copies.select(*rows.columns, "_segment", F.struct(*carried).alias("_lead_in"))

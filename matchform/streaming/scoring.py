@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.features.fixtures import daily_form, look_up_form
-from matchform.features.lines import sides
+from matchform.features.fixtures import look_up_form, recorded_form
 from matchform.functions.matches import MATCH
 from matchform.functions.probabilities import PROBABILITIES
 from matchform.jobs.model import OutcomeModel
@@ -23,7 +22,7 @@ class LiveScoring(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, model: OutcomeModel, history: DataFrame):
         super().__init__(spark, out_dir)
         self.model = model
-        self.form = materialize(daily_form(history, model.window))
+        self.form = materialize(recorded_form(history, model.window))
         self.unscored = self.table("unscored_lines")
         self.predictions = self.table("predictions", key=MATCH)
 
@@ -33,8 +32,7 @@ class LiveScoring(StreamJob):
             return latest_per_key(rows, MATCH, ["last_line_id"], announcements=lines)
 
         self.unscored.append(unscored_lines(batch, self.model.teams), batch_id)
-        form = self.form.join(sides(batch).select("team").distinct(), "team", "left_semi")
-        scored = self.model.predict(look_up_form(batch, form)).selectExpr(
+        scored = self.model.predict(look_up_form(batch, self.form)).selectExpr(
             *(*MATCH, "predicted_result", *PROBABILITIES),
             *("1L AS announcements", "line_id AS last_line_id"),
         )
