@@ -6,7 +6,9 @@ A very large competition is first divided into its groups of teams that never me
 """
 
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,20 +39,33 @@ def _with_division(results: DataFrame) -> DataFrame:
     return placed.withColumn("division", F.xxhash64("competition", "component"))
 
 
+def _play(ratings: list[float], hosts: list[int], guests: list[int], scores: list[float]):
+    """Apply results in order to ``ratings``; yield the three added values of each in turn."""
+    for host, guest, score in zip(hosts, guests, scores):
+        home, away = ratings[host], ratings[guest]
+        expected = 1 / (1 + 10 ** ((away - home - HOME_BONUS) / SCALE))
+        gain = STAKE * (score - expected)
+        ratings[host], ratings[guest] = home + gain, away - gain
+        yield home, away, expected
+
+
 def _rate_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, ratings = None, {}
+    current, known = None, {}
     for batch in batches:
-        rated = []
-        names = ("competition", "division", "home_team", "away_team", "score")
-        for competition, division, host, guest, score in zip(*(batch[n].to_pylist() for n in names)):
-            if (competition, division) != current:
-                current, ratings = (competition, division), {}
-            home, away = ratings.get(host, START), ratings.get(guest, START)
-            expected = 1 / (1 + 10 ** ((away - home - HOME_BONUS) / SCALE))
-            gain = STAKE * (score - expected)
-            ratings[host], ratings[guest] = home + gain, away - gain
-            rated.append((home, away, expected))
-        yield pa.record_batch([*batch.select(_KEPT).columns, *zip(*rated)], names=_KEPT + _ADDED)
+        competitions = batch["competition"].dictionary_encode().indices
+        ends = np.flatnonzero(np.diff(competitions) | np.diff(batch["division"])) + 1
+        for start, end in pairwise([0, *ends, len(batch)]):
+            part = batch.slice(start, end - start)
+            if (group := (part["competition"][0], part["division"][0])) != current:
+                current, known = group, {}
+            teams = pa.concat_arrays([part["home_team"], part["away_team"]]).dictionary_encode()
+            names = teams.dictionary.to_numpy(zero_copy_only=False)
+            ratings = [known.get(name, START) for name in names]
+            hosts, guests = teams.indices.to_numpy().reshape(2, -1).tolist()
+            played = _play(ratings, hosts, guests, part["score"].to_numpy().tolist())
+            added = np.fromiter(chain.from_iterable(played), float).reshape(-1, len(_ADDED))
+            known.update(zip(names, ratings))
+            yield pa.record_batch([*part.select(_KEPT).columns, *added.T], names=_KEPT + _ADDED)
 
 
 def elo_ratings(results: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """What the feature columns look like: quantiles, correlations and drift."""
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.boosting.arrays import input_matrix, input_struct
@@ -15,13 +16,15 @@ QUANTILE_ACCURACY = 4_000
 DRIFT_BINS_PER_UNIT, OUTERMOST_DRIFT_BIN = 4, 20
 
 
-def _unpivot(rows: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+def _unpivot(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = ", ".join(f"double({name})" for name in columns)
-    return rows.selectExpr(*kept, f"posexplode(array({values})) AS (feature_no, value)")
+    return rows.selectExpr(f"posexplode(array({values})) AS (feature_no, value)")
 
 
-def _name_of(number: str, columns: Sequence[str]):
-    return F.get(F.lit(list(columns)), number)
+def _numbered(spark: SparkSession, number: str, **labels: Sequence[str]) -> DataFrame:
+    """The labels of a report's rows, so that a row is reported even if no data falls into it."""
+    table = pa.table(labels)
+    return spark.createDataFrame(table.add_column(0, number, pa.array(range(len(table)), "int32")))
 
 
 def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int = 64) -> DataFrame:
@@ -33,7 +36,7 @@ def quantile_edges(rows: DataFrame, columns: Sequence[str], bins: int = 64) -> D
         F.count("*").alias("value_count"),
     )
     return summaries.select("*", F.posexplode("edges").alias("at", "edge")).select(
-        _name_of("feature_no", columns).alias("feature"),
+        F.get(F.lit(list(columns)), "feature_no").alias("feature"),
         (F.col("at") + 1).alias("edge_no"),
         "edge",
         "value_count",
@@ -47,13 +50,18 @@ def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         known = ~np.isnan(values)
         filled, present = np.where(known, values, 0.0), known.astype(float)
         a, b = np.triu_indices(len(values), 1)
-        moments = {"a": a, "b": b, "n": (present @ present.T)[a, b], "ab": (filled @ filled.T)[a, b]}
+        moments = {
+            "pair_no": np.arange(len(a), dtype=np.int32),
+            "n": (present @ present.T)[a, b],
+            "ab": (filled @ filled.T)[a, b],
+        }
         # Entry (i, j) of each matrix describes column j over the rows that have column i.
+        given = [values[:, rows] for rows in known]
         for name, matrix in {
             "sum": present @ filled.T,
             "square": present @ (filled**2).T,
-            "low": np.stack([np.fmin.reduce(values[:, k], axis=1, initial=np.inf) for k in known]),
-            "high": np.stack([np.fmax.reduce(values[:, k], axis=1, initial=-np.inf) for k in known]),
+            "low": np.stack([np.fmin.reduce(part, axis=1, initial=np.inf) for part in given]),
+            "high": np.stack([np.fmax.reduce(part, axis=1, initial=-np.inf) for part in given]),
         }.items():
             moments |= {f"{name}_a": matrix[b, a], f"{name}_b": matrix[a, b]}
         yield pa.record_batch(moments)
@@ -65,9 +73,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     A few matrix products per batch replace several hundred aggregates.
     """
     sided = [f"{name}_{end}" for name in ("sum", "square", "low", "high") for end in "ab"]
-    schema = "a bigint, b bigint, " + ", ".join(f"{name} double" for name in ("n", "ab", *sided))
+    schema = "pair_no int, " + ", ".join(f"{name} double" for name in ("n", "ab", *sided))
     moments = rows.select(input_struct(columns)).mapInArrow(_pair_moments, schema)
-    pairs = moments.groupBy(F.col("a").cast("int"), F.col("b").cast("int")).agg(
+    measured = moments.groupBy("pair_no").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.expr(
             """IF(min(low_a) < max(high_a) AND min(low_b) < max(high_b),
@@ -77,34 +85,43 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                   NULL) AS correlation"""
         ),
     )
-    names = [_name_of(end, columns).alias(f"feature_{end}") for end in "ab"]
-    return pairs.select(*names, "row_count", "correlation")
+    first, second = zip(*combinations(columns, 2))
+    pairs = _numbered(rows.sparkSession, "pair_no", feature_a=first, feature_b=second)
+    return pairs.join(measured, "pair_no", "left").drop("pair_no").fillna({"row_count": 0})
+
+
+def _drift_bins(rows: DataFrame, columns: Sequence[str], side: str) -> DataFrame:
+    """One side's ``rows`` and ``sum`` per feature and bin; null values have a null bin."""
+    limit = OUTERMOST_DRIFT_BIN
+    number = f"greatest(-{limit}, least({limit}, floor({DRIFT_BINS_PER_UNIT} * value)))"
+    bins = _unpivot(rows, columns).withColumn("bin", F.expr(f"IF(value IS NULL, NULL, {number})"))
+    # Whole parts add up exactly, so absurd values of both signs can't drown the ordinary ones.
+    return bins.groupBy("feature_no", "bin").agg(
+        F.count("*").alias(f"{side}_rows"),
+        F.expr(f"sum(rint(value)) AS {side}_wholes"),
+        F.expr(f"sum(value - rint(value)) AS {side}_fractions"),
+    )
 
 
 def drift(train: DataFrame, fixtures: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: null share and mean on both sides, and their population stability index."""
     sides = ("train", "fixture")
-    values = _unpivot(train, columns, "'train' AS side").unionByName(
-        _unpivot(fixtures, columns, "'fixture' AS side")
-    )
-    limit = OUTERMOST_DRIFT_BIN
-    number = f"greatest(-{limit}, least({limit}, floor({DRIFT_BINS_PER_UNIT} * value)))"
-    bins = values.groupBy("feature_no", F.expr(f"IF(value IS NULL, NULL, {number}) AS bin")).agg(
-        *[F.expr(f"count_if(side = '{side}') AS {side}_rows") for side in sides],
-        *[F.expr(f"sum(value) FILTER (WHERE side = '{side}') AS {side}_sum") for side in sides],
+    stacked = _drift_bins(train, columns, "train").unionByName(
+        _drift_bins(fixtures, columns, "fixture"), allowMissingColumns=True
     )
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns[2:]]
+    bins = stacked.groupBy("feature_no", "bin").agg(*sums)
     # Half a row is added to every bin, so that a bin which one side lacks has a finite weight.
     feature = Window.partitionBy("feature_no")
     smoothed = {side: F.col(f"{side}_rows") + 0.5 for side in sides}
     bins = bins.withColumns({side: n / F.sum(n).over(feature) for side, n in smoothed.items()})
-    figures = [
-        *[f"try_divide(sum(nvl2(bin, 0, {s}_rows)), sum({s}_rows)) AS {s}_null_share" for s in sides],
-        *[f"try_divide(sum({s}_sum), sum(nvl2(bin, {s}_rows, 0))) AS {s}_mean" for s in sides],
-        "IF(sum(train_rows) > 0 AND sum(fixture_rows) > 0,"
-        " sum((fixture - train) * ln(fixture / train)), NULL) AS psi",
-    ]
+
+    null_share = "try_divide(sum(IF(bin IS NULL, {0}_rows, 0)), sum({0}_rows)) AS {0}_null_share"
+    mean = """try_divide(sum({0}_wholes) + sum({0}_fractions), sum(IF(bin IS NULL, 0, {0}_rows)))
+              AS {0}_mean"""
+    psi = """IF(sum(train_rows) > 0 AND sum(fixture_rows) > 0,
+                sum((fixture - train) * ln(fixture / train)), NULL) AS psi"""
+    figures = [*map(null_share.format, sides), *map(mean.format, sides), psi]
     measured = bins.groupBy("feature_no").agg(*map(F.expr, figures))
-    every = train.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS feature_no")
-    return every.join(measured, "feature_no", "left").select(
-        _name_of("feature_no", columns).alias("feature"), *measured.columns[1:]
-    )
+    features = _numbered(train.sparkSession, "feature_no", feature=columns)
+    return features.join(measured, "feature_no", "left").drop("feature_no")

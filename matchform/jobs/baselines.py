@@ -5,7 +5,7 @@ Each is saved as one ``PipelineModel`` that includes its treatment of missing fo
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -38,7 +38,9 @@ def _fit_and_apply(
     """Fit on the training split, with its means for missing form; save; score the other split."""
     rows = materialize(rows)
     train = rows.where("split = 'train'")
-    means = train.agg(*map(F.avg, FORM_COLUMNS)).first()
+    count, *means = train.agg(F.count("*"), *map(F.avg, FORM_COLUMNS)).first()
+    if not count:
+        raise ValueError("There are no rows to fit")
     filled = [f"coalesce({name}, {mean or 0.0!r}D)" for name, mean in zip(FORM_COLUMNS, means)]
     if limit:
         filled = [f"greatest(-{limit}, least({limit}, {value}))" for value in filled]
@@ -48,7 +50,12 @@ def _fit_and_apply(
         SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__"),
         VectorAssembler(inputCols=inputs, outputCol="features"),
     ]
-    model = Pipeline(stages=[*prepare, *estimators]).fit(train)
+    labels = [estimator.getLabelCol() for estimator in estimators]
+    examples = PipelineModel(prepare).transform(train).select("features", *labels).persist()
+    try:
+        model = PipelineModel([*prepare, *(estimator.fit(examples) for estimator in estimators)])
+    finally:
+        examples.unpersist()
     with Versions(rows.sparkSession, folder).publish() as version:
         model.save(version.folder)
     return model.transform(rows.where("split = 'validation'"))
@@ -75,9 +82,10 @@ def expected_goals(features: DataFrame, artifacts_dir: str) -> DataFrame:
     """Both sides' validation goals as two Poisson regressions expect them, saved as ``goals_model``."""
     scored = features.where(has_both_teams()).where("fthg >= 0 AND ftag >= 0")
     labels = [f"least({goals}, {MAX_CREDIBLE_GOALS}) AS {goals}_label" for goals in _EXPECTED]
+    # Newton steps converge quadratically: after one below `tol`, the error is about its square.
     regressions = [
         GeneralizedLinearRegression(
-            family="poisson", labelCol=f"{goals}_label", predictionCol=name, regParam=RIDGE, tol=1e-4
+            family="poisson", labelCol=f"{goals}_label", predictionCol=name, regParam=RIDGE, tol=0.01
         )
         for goals, name in _EXPECTED.items()
     ]

@@ -35,6 +35,11 @@ def fixture_features(spark: SparkSession, data_dir: str, window: int = DEFAULT_W
     return fixtures.fixture_features(*history_and_fixtures(spark, data_dir), window)
 
 
+def asof_latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side of every fixture with the form that it is given and the day that form dates from."""
+    return fixtures.form_by_side(*history_and_fixtures(spark, data_dir))
+
+
 def fresh_fixture_features(
     spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW
 ) -> DataFrame:

@@ -51,6 +51,12 @@ def _fixture_form(skip: int, after: str) -> str:
 
 FIXTURE_FEATURES = _fixture_form(skip=1, after=">=")
 
+LATEST_FORM_BY_SIDE = f"""
+SELECT line_id, side, f.team, match_day, played_on AS recorded_on, {each("{0}", FORM)}
+FROM (SELECT *, unnest(['home', 'away']) AS side, unnest([home_team, away_team]) AS team
+      FROM {dated("fixtures")}) f
+ASOF LEFT JOIN {_daily_form(skip=1)} d ON d.team = f.team AND match_day >= played_on"""
+
 FRESH_FIXTURE_FEATURES = f"SELECT * EXCLUDE (match_key) FROM ({_fixture_form(skip=0, after='>')})"
 
 FORM_INTERVALS = f"""
@@ -152,8 +158,8 @@ WITH seen AS (
 )
 SELECT feature, avg((value IS NULL)::INT) FILTER (in_train) AS train_null_share,
        avg((value IS NULL)::INT) FILTER (NOT in_train) AS fixture_null_share,
-       avg(value) FILTER (in_train) AS train_mean, avg(value) FILTER (NOT in_train) AS fixture_mean,
-       psi
+       avg(value::DECIMAL(30, 15)) FILTER (in_train) AS train_mean,
+       avg(value::DECIMAL(30, 15)) FILTER (NOT in_train) AS fixture_mean, psi
 FROM (SELECT unnest({FORM_COLUMNS}) AS feature)
 LEFT JOIN seen USING (feature) LEFT JOIN stability USING (feature)
 GROUP BY ALL"""

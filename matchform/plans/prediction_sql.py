@@ -14,6 +14,8 @@ def _predictions(features: str) -> str:
 
 PREDICT_FIXTURES = _predictions(FIXTURE_FEATURES)
 
+PREDICTIONS_FILE = f"SELECT * EXCLUDE (line_id) FROM ({PREDICT_FIXTURES})"
+
 STALE_FORM_IMPACT = f"""
 SELECT line_id, {each("s.prob_{0} AS stale_prob_{0}", "hda")}, s.predicted_result AS stale_result,
        {each("f.prob_{0} AS fresh_prob_{0}", "hda")}, f.predicted_result AS fresh_result,

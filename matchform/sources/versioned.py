@@ -101,14 +101,14 @@ class Table:
         return bool(self._versions.numbers())
 
     def read(self) -> DataFrame:
-        """The current rows."""
+        """The current rows. The manifest records the key, so a reader needs only the path."""
         return self._rows(self._versions.current())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         with self._versions.publish() as version:
             rows.write.parquet(version.folder)
-            version.details.update(schema=rows.schema.jsonValue(), base=version.name, changes=[])
+            version.details.update(self._layout(rows), base=version.name)
         return self._rows(version)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -141,16 +141,20 @@ class Table:
             rows = rows.unionByName(stored.join(keys, self.key, "left_semi"))
         return self.upsert(combine(rows), batch_id)
 
+    def _layout(self, rows: DataFrame) -> dict:
+        return {"schema": rows.schema.jsonValue(), "key": self.key, "base": None, "changes": []}
+
     def _change(self, rows: DataFrame, deleted: Column, batch_id: int | None) -> DataFrame:
         previous = self._versions.latest()
-        if previous and batch_id is not None and batch_id <= previous.number:
-            version = self._versions.get(batch_id)
+        next_number = previous.number + 1 if previous else 0
+        number = next_number if batch_id is None else batch_id
+        if number < next_number:
+            version = self._versions.get(number)
         else:
-            with self._versions.publish(batch_id) as version:
-                marks = {"_version": F.lit(version.number).cast("bigint"), "_deleted": deleted}
+            with self._versions.publish(number) as version:
+                marks = {"_version": F.lit(number).cast("bigint"), "_deleted": deleted}
                 rows.withColumns(marks).write.parquet(version.folder)
-                empty = {"schema": rows.schema.jsonValue(), "base": None, "changes": []}
-                version.details.update(previous.details if previous else empty)
+                version.details.update(previous.details if previous else self._layout(rows))
                 version.details["changes"].append(version.name)
                 if self.key and len(version.details["changes"]) >= MAX_CHANGE_SETS:
                     self._fold(version)
@@ -167,16 +171,16 @@ class Table:
         return self.spark.read.schema(marked).parquet(*[f"{version.root}/{name}" for name in names])
 
     def _rows(self, version: Version) -> DataFrame:
-        base, change_sets = version.details["base"], version.details["changes"]
+        key, base, change_sets = (version.details[name] for name in ("key", "base", "changes"))
         columns = [column["name"] for column in version.details["schema"]["fields"]]
         if not change_sets:
             return self._scan(version, [base]).select(*columns)
         changes = self._scan(version, change_sets)
         final = changes
-        if self.key and len(change_sets) > 1:
-            final = latest_per_key(changes, self.key, ["_version"])
+        if key and len(change_sets) > 1:
+            final = latest_per_key(changes, key, ["_version"])
         rows = final.where("NOT _deleted")
         if base:
             kept = self._scan(version, [base])
-            rows = rows.unionByName(kept.join(changes, self.key, "left_anti") if self.key else kept)
+            rows = rows.unionByName(kept.join(changes, key, "left_anti") if key else kept)
         return rows.select(*columns)
