@@ -1,6 +1,6 @@
 """Strength ratings over the graph of who met whom. Teams stay distributed throughout."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.features.lines import team_rows
@@ -12,7 +12,7 @@ MEAN_RATING = 100.0
 
 
 def pairings(results: DataFrame) -> DataFrame:
-    """One stored row per ``team`` and ``opponent``, with all that the ratings need of their games."""
+    """One stored row per ``team`` and ``opponent``, with the totals of their meetings."""
     figures = [
         "count_if(NOT is_away) AS hosted",
         "count_if(is_away) AS visited",
@@ -67,7 +67,7 @@ def attack_defence_ratings(results: DataFrame, sweeps: int = 10, prior: float =
     home, away = _mean_goals(pairs)
     hosted, visited = F.col("hosted"), F.col("visited")
 
-    def refit(goals: str, usual, opposed: DataFrame) -> DataFrame:
+    def refit(goals: str, usual: Column, opposed: DataFrame) -> DataFrame:
         met = pairs.join(opposed.withColumnRenamed("team", "opponent"), "opponent")
         rate = (F.sum(goals) + prior) / (F.sum(usual * F.col("rate")) + prior)
         return met.groupBy("team").agg(rate.alias("rate"))
@@ -76,7 +76,7 @@ def attack_defence_ratings(results: DataFrame, sweeps: int = 10, prior: float =
     attack = defence = teams.select("team", F.lit(1.0).alias("rate"))
     with Workspace(results.sparkSession) as workspace:
         for _ in range(sweeps):
-            attack = refit("scored", hosted * home + visited * away, defence)
+            attack, _ = workspace.save(refit("scored", hosted * home + visited * away, defence))
             defence, _ = workspace.save(refit("conceded", hosted * away + visited * home, attack))
         rated = teams.join(attack.withColumnRenamed("rate", "attack"), "team")
         return materialize(rated.join(defence.withColumnRenamed("rate", "defence"), "team"))

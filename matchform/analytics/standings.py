@@ -4,7 +4,7 @@ A competition such as the friendlies can hold nearly every team, so no table is
 all its teams to one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.features.lines import pair_sides, sides, team_rows
@@ -36,16 +36,18 @@ def league_standings(results: DataFrame) -> DataFrame:
 
     Only the distinct records are ranked; the teams that share one share its position.
     """
-    records = materialize(_season_records(results))
-    record = [*CONTEST, "points", "goals_for", "goals_against"]
-    better = (
-        Window.partitionBy(*CONTEST)
-        .orderBy(F.desc("points"), F.expr("goals_against - goals_for"), F.desc("goals_for"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+    behind = {
+        "_points": -F.col("points"),
+        "_difference": F.expr("goals_against - goals_for"),
+        "_scored": -F.col("goals_for"),
+    }
+    teams = materialize(_season_records(results))
+    records = teams.withColumns(behind)
+    ranked = Timeline.measure(records, CONTEST, list(behind), draw_by=[*CONTEST, "team"]).scan(
+        records.groupBy(*CONTEST, *behind).count(), totals={"ahead": F.col("count")}
     )
-    position = (F.zeroifnull(F.sum("count").over(better)) + 1).alias("position")
-    positions = records.groupBy(*record).count().select(*record, position)
-    return records.join(positions, record).select(*records.columns, "position")
+    placed = records.join(ranked, [*CONTEST, *behind])
+    return placed.select(*teams.columns, (F.col("ahead") + 1).alias("position"))
 
 
 def table_position_before_match(results: DataFrame) -> DataFrame:
@@ -86,15 +88,16 @@ def projected_standings(results: DataFrame, predictions: DataFrame) -> DataFrame
     pending = materialize(latest.where("home_team != away_team").join(results, MATCH, "left_anti"))
     expected = f"{WIN_POINTS} * IF(is_away, prob_a, prob_h) + {DRAW_POINTS} * prob_d AS expected"
     to_come = sides(pending).selectExpr(*CONTEST, "team", "0 AS points", expected)
-    won = _contest_rows(results).selectExpr(*CONTEST, "team", "points", "double(NULL) AS expected")
-    teams = to_come.unionByName(won).groupBy(*CONTEST, "team").agg(
-        F.sum("points").alias("points"),
-        F.count("expected").alias("remaining"),
-        F.expr("sum(points) + zeroifnull(sum(expected)) AS projected_points"),
-    )
-    running = teams.join(pending.select(*CONTEST).distinct(), CONTEST, "left_semi")
+    running = results.join(materialize(pending.select(*CONTEST).distinct()), CONTEST, "left_semi")
+    won = team_rows(running).selectExpr(*CONTEST, "team", "points", "double(NULL) AS expected")
+    figures = [
+        "sum(points) AS points",
+        "count(expected) AS remaining",
+        "sum(points) + zeroifnull(sum(expected)) AS projected_points",
+    ]
+    teams = to_come.unionByName(won).groupBy(*CONTEST, "team").agg(*map(F.expr, figures))
     # Rounding keeps the order of equal projections from depending on the order of summation.
-    table = materialize(running.withColumn("_behind", -F.round("projected_points", 6)))
+    table = materialize(teams.withColumn("_behind", -F.round("projected_points", 6)))
     timeline = Timeline.measure(table, CONTEST, ["_behind", "team"])
     return timeline.number(table, "projected_position").drop("_behind")
 

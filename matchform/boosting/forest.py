@@ -42,7 +42,8 @@ class Forest:
         """Build a forest from rows of ``round_no``, ``class_code`` and ``nodes``, in any order."""
         table = table.sort_by([("round_no", "ascending"), ("class_code", "ascending")])
         found = table["round_no"].to_numpy(), table["class_code"].to_numpy()
-        if len(table) % CLASSES or not np.array_equal(found, divmod(np.arange(len(table)), CLASSES)):
+        expected = divmod(np.arange(len(table)), CLASSES)
+        if len(table) % CLASSES or not np.array_equal(found, expected):
             raise ValueError("A model needs one tree per class in every round from 0")
         return cls(table["nodes"].combine_chunks().cast(pa.list_(NODE)))
 

@@ -8,6 +8,7 @@ masks leaves one bit per tree (after Lucchese et al., "QuickScorer", SIGIR 2015)
 from collections.abc import Iterator
 from functools import reduce
 from math import factorial
+from operator import iand
 from typing import NamedTuple
 
 import numpy as np
@@ -101,14 +102,19 @@ class _Grove:
             yield masks.take(bin_numbers(column, edges), axis=0)
 
     def leaf_values(self, values: np.ndarray) -> np.ndarray:
-        reached = reduce(lambda kept, mask: np.bitwise_and(kept, mask, kept), self.accepting(values))
+        """The rows x rounds x classes values of the leaves reached."""
+        reached = reduce(iand, self.accepting(values))
         word_starts = np.arange(0, self.values.size, WORD_BITS + 1)
         found = self.values.take(word_starts + np.bitwise_count(reached - np.uint64(1)))
         return found.reshape(len(found), self.rounds, CLASSES, -1).sum(axis=3)
 
     def shapley_values(self, values: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        # A leaf is reached when the inputs whose null it refuses are present and those whose value
-        # it refuses are absent. That game has a closed form, and a forest is the sum of its leaves.
+        """The sum over the leaves of each row's class of their own Shapley values.
+
+        A leaf is reached if the p inputs whose null it refuses are present and the n whose value
+        it refuses are absent. Its value times p! n! / (p + n)! is split among the former as a gain
+        and among the latter as a loss.
+        """
         by_value = np.stack(list(self.accepting(values)), axis=2)
         by_null = np.stack([masks[0] for masks in self.masks], axis=1)
         reachable = np.bitwise_and.reduce(by_value | by_null, axis=2)

@@ -11,6 +11,8 @@ from matchform.boosting.arrays import input_matrix, input_struct, log_losses, so
 from matchform.boosting.forest import Forest
 from matchform.boosting.leaves import LeafIndex
 from matchform.functions.probabilities import PROBABILITIES, most_probable
+from matchform.session import spread
+from matchform.sources.scratch import materialize
 
 _PROBABILITY_FIELDS = ", ".join(f"{name} double" for name in PROBABILITIES)
 # The rows of one group that a task scores at a time.
@@ -33,12 +35,14 @@ def score(rows: DataFrame, forest: Forest, inputs: Sequence[str]) -> DataFrame:
 def score_per_group(
     rows: DataFrame, trees: DataFrame, group: str, inputs: Sequence[str]
 ) -> DataFrame:
-    """:func:`score` with each group's own model from ``trees``; groups without one are left out.
+    """:func:`score` with each group's own model from ``trees``, whose length is ``model_rounds``.
 
     There may be any number of models, so they are shuffled to their rows instead of broadcast. A
-    large group is scored in slices, each of which receives a copy of its model.
+    large group is scored in slices, each of which receives a copy of its model. Groups without a
+    model are left out.
     """
     slices = rows.groupBy(group).agg(F.ceil(F.count("*") / GROUP_SLICE_ROWS).alias("_slices"))
+    slices = materialize(slices)
     sliced = rows.join(slices, group).select(
         group,
         F.pmod(F.xxhash64(*rows.columns), "_slices").alias("_slice"),
@@ -48,17 +52,21 @@ def score_per_group(
     copies = trees.join(slices, group).selectExpr(
         group, "explode(sequence(0, _slices - 1)) AS _slice", "round_no", "class_code", "nodes"
     )
-    schema = sliced.selectExpr("row", *[f"double(NULL) AS {name}" for name in PROBABILITIES]).schema
+    added = [*[f"double(NULL) AS {name}" for name in PROBABILITIES], "int(NULL) AS model_rounds"]
+    schema = sliced.selectExpr("row", *added).schema
 
     def score_slice(part: pa.Table, model: pa.Table) -> pa.Table:
-        part = part if len(model) else part.slice(0, 0)
+        forest = Forest.from_arrow(model)
+        part = part if forest.rounds else part.slice(0, 0)
         values = input_matrix(part["inputs"].combine_chunks())
-        shares = softmax(LeafIndex(Forest.from_arrow(model), len(values)).margins(values))
-        return pa.table([part["row"], *shares], names=["row", *PROBABILITIES])
+        shares = softmax(LeafIndex(forest, len(values)).margins(values))
+        rounds = np.full(len(part), forest.rounds, np.int32)
+        return pa.table([part["row"], *shares, rounds], names=schema.names)
 
-    paired = sliced.groupBy(group, "_slice").cogroup(copies.groupBy(group, "_slice"))
-    scored = paired.applyInArrow(score_slice, schema).select("row.*", *PROBABILITIES)
-    return scored.withColumn("predicted", most_probable())
+    keys = group, "_slice"
+    paired = spread(sliced, *keys).groupBy(*keys).cogroup(spread(copies, *keys).groupBy(*keys))
+    scored = paired.applyInArrow(score_slice, schema).withColumn("predicted", most_probable())
+    return scored.select("row.*", *PROBABILITIES, "predicted", "model_rounds")
 
 
 def _mean_losses(
@@ -77,8 +85,8 @@ def _mean_losses(
             for chunk in LeafIndex.chunks(values):
                 total += log_losses(margins_of(values[:, chunk]), labels[chunk]).sum(axis=1)
         if count:
-            numbers = np.arange(len(total), dtype=np.int32)
-            yield pa.record_batch({variant: numbers, "loss": total, "n": np.full(len(total), count)})
+            numbers, counts = np.arange(len(total), dtype=np.int32), np.full(len(total), count)
+            yield pa.record_batch({variant: numbers, "loss": total, "n": counts})
 
     sums = rows.select(input_struct(inputs), "target").mapInArrow(
         sum_losses, f"{variant} int, loss double, n bigint"
@@ -123,5 +131,5 @@ def explain(rows: DataFrame, forest: Forest, inputs: Sequence[str]) -> DataFrame
         )
 
     # The mark keeps Spark from copying the costly call into filters on its result.
-    explained = rows.withColumn("_explanation", explanation.asNondeterministic()(input_struct(inputs)))
-    return explained.select(*rows.columns, "_explanation.*")
+    explained = explanation.asNondeterministic()(input_struct(inputs))
+    return rows.withColumn("_explanation", explained).select(*rows.columns, "_explanation.*")

@@ -42,13 +42,13 @@ def settle(standing: DataFrame, results: DataFrame) -> DataFrame:
 def _by_letter(settled: DataFrame) -> DataFrame:
     """Three rows per forecast: a ``letter``, its ``probability`` and whether it was a ``hit``."""
     pairs = ", ".join(f"'{letter}', {name}" for letter, name in zip(LETTERS, PROBABILITIES))
-    rows = settled.selectExpr("model_name", "outcome", f"stack(3, {pairs}) AS (letter, probability)")
+    rows = settled.selectExpr("*", f"stack({len(LETTERS)}, {pairs}) AS (letter, probability)")
     return rows.withColumn("hit", F.expr("letter = outcome"))
 
 
 def scorecard(settled: DataFrame) -> DataFrame:
     """Accuracy, log loss and Brier score per model and month, and the log loss to date."""
-    errors = [f"pow({p} - int(outcome = '{letter}'), 2)" for letter, p in zip(LETTERS, PROBABILITIES)]
+    errors = map("pow({} - int(outcome = '{}'), 2)".format, PROBABILITIES, LETTERS)
     months = settled.groupBy("model_name", F.trunc("match_day", "month").alias("month_start")).agg(
         F.count("*").alias("forecasts"),
         F.expr(f"avg({_HIT}) AS accuracy"),
@@ -128,6 +128,6 @@ def biggest_upsets(settled: DataFrame, top: int = 10) -> DataFrame:
 
 def metric_intervals(settled: DataFrame, resamples: int = 500) -> DataFrame:
     """Each model's accuracy and log loss with their 95% bootstrap intervals."""
-    rows = settled.selectExpr("model_name", "forecast_id", f"{_HIT} AS accuracy", "loss AS log_loss")
+    rows = settled.selectExpr("*", f"{_HIT} AS accuracy", "loss AS log_loss")
     means = bootstrap_means(rows, "model_name", ["accuracy", "log_loss"], "forecast_id", resamples)
     return means.withColumnRenamed("row_count", "forecasts")

@@ -28,7 +28,7 @@ def _named_rows(lines: DataFrame) -> DataFrame:
 
 
 def previous_match_and_rest(lines: DataFrame) -> DataFrame:
-    """Per team row: its number, the previous score, days of rest and matches in the last 14 days."""
+    """Per team row: its number, the previous score, days of rest and matches in 14 days before."""
 
     def previous(ordered: WindowSpec) -> dict[str, Column]:
         rest = F.datediff("match_day", F.lag("match_day").over(ordered))
@@ -71,11 +71,12 @@ def multi_window_form(lines: DataFrame, windows: Sequence[int] = (3, 10, 38)) ->
 
 
 def opponent_strength(lines: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
-    """Per team row: recent points, the opponent's record, and the mean record of recent opponents."""
+    """Per team row: recent points, the opponent's record and that of recent opponents."""
     timeline = team_timeline(lines)
     line = Window.partitionBy("line_id").orderBy("is_away")
     other_side = F.coalesce(F.lead("pts_cumu").over(line), F.lag("pts_cumu").over(line))
-    rows = with_form(_named_rows(lines), timeline, window).withColumn("opponent_pts_cumu", other_side)
+    rows = with_form(_named_rows(lines), timeline, window)
+    rows = rows.withColumn("opponent_pts_cumu", other_side)
 
     def strength(ordered: WindowSpec) -> dict[str, Column]:
         frame = ordered.rowsBetween(-window, -1)

@@ -47,8 +47,8 @@ def outcome() -> Column:
 
 def encode_result(letter: Column | str) -> Column:
     """The class code of a result letter; null for any other text."""
-    position = F.array_position(F.lit(LETTERS), F.col(letter) if isinstance(letter, str) else letter)
-    return (F.nullifzero(position) - 1).cast("int")
+    codes = F.map_from_arrays(F.lit(LETTERS), F.lit(list(range(len(LETTERS)))))
+    return F.try_element_at(codes, letter)
 
 
 def decode_result(code: Column | str) -> Column:

@@ -79,14 +79,13 @@ def logistic_baseline(features: DataFrame, artifacts_dir: str) -> DataFrame:
 
 
 def expected_goals(features: DataFrame, artifacts_dir: str) -> DataFrame:
-    """Both sides' validation goals as two Poisson regressions expect them, saved as ``goals_model``."""
+    """Validation goals as a Poisson regression per side expects them, saved as ``goals_model``."""
     scored = features.where(has_both_teams()).where("fthg >= 0 AND ftag >= 0")
     labels = [f"least({goals}, {MAX_CREDIBLE_GOALS}) AS {goals}_label" for goals in _EXPECTED]
     # Newton steps converge quadratically: after one below `tol`, the error is about its square.
+    options = {"family": "poisson", "regParam": RIDGE, "tol": 0.01}
     regressions = [
-        GeneralizedLinearRegression(
-            family="poisson", labelCol=f"{goals}_label", predictionCol=name, regParam=RIDGE, tol=0.01
-        )
+        GeneralizedLinearRegression(labelCol=f"{goals}_label", predictionCol=name, **options)
         for goals, name in _EXPECTED.items()
     ]
     rows = scored.selectExpr("split", *ROW_ID, *_EXPECTED, *FORM_COLUMNS, *labels)

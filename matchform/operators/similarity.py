@@ -12,7 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.session import cluster_width
+from matchform.session import spread
 from matchform.sources.scratch import Workspace, materialize
 
 MAX_EDITS = 2
@@ -32,9 +32,7 @@ def _masked(strings: DataFrame) -> DataFrame:
 
     Known strings are cut evenly. A query is cut as every known string that it could stem from.
     """
-    # Rows multiply here, so the partitions are fixed rather than coalesced by size.
-    strings = strings.repartition(cluster_width(strings.sparkSession), "text")
-    strings = strings.selectExpr("*", _table("grow_i, grow_j", _GROWTHS))
+    strings = spread(strings, "text").selectExpr("*", _table("grow_i, grow_j", _GROWTHS))
     return (
         strings.where("is_query OR (grow_i = 0 AND grow_j = 0)")
         .selectExpr("*", "length(rest) - grow_i - grow_j AS size")

@@ -132,14 +132,11 @@ class Timeline:
 
         ordered = Window.partitionBy(*self.key).orderBy(*self.order)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, 0)
-        tails = tails.withColumns(
-            {
-                **{name: F.expr(f"sum(IF(_from_end = 1, {name}, 0))").over(so_far) for name in sums},
-                "_next": F.lead("_segment").over(ordered),
-                # A segment may be shorter than the lookback, so a row can lead into several.
-                "_reached": F.collect_set("_segment").over(ordered.rowsBetween(1, lookback)),
-            }
-        )
+        added = {name: F.expr(f"sum(IF(_from_end = 1, {name}, 0))").over(so_far) for name in sums}
+        added["_next"] = F.lead("_segment").over(ordered)
+        # A segment may be shorter than the lookback, so a row can lead into several.
+        added["_reached"] = F.collect_set("_segment").over(ordered.rowsBetween(1, lookback))
+        tails = tails.withColumns(added)
         carried = [F.expr(f"IF(_segment = _next, _sum_{name}, 0) AS {name}") for name in totals]
         copies = tails.withColumn("_segment", F.expr("explode(array_remove(_reached, _segment))"))
         return copies.select(*rows.columns, "_segment", F.struct(*carried).alias("_lead_in"))

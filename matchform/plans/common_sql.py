@@ -1,4 +1,4 @@
-"""DuckDB building blocks. Each takes a table name or a bracketed query and gives a bracketed query."""
+"""DuckDB building blocks, from a table name or a bracketed query to a bracketed query."""
 
 FORM = ["gf_avg", "ga_avg", "gd_avg", "pts_avg", "win_rate", "gf_cumu", "ga_cumu", "pts_cumu"]
 FORM_COLUMNS = [f"{side}_{name}" for side in ("home", "away") for name in FORM]

@@ -36,7 +36,7 @@ def fixture_features(spark: SparkSession, data_dir: str, window: int = DEFAULT_W
 
 
 def asof_latest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each side of every fixture with the form that it is given and the day that form dates from."""
+    """Each side of every fixture with the form that it gets and the day that this dates from."""
     return fixtures.form_by_side(*history_and_fixtures(spark, data_dir))
 
 

@@ -147,7 +147,8 @@ WITH seen AS (
 ), bins AS (
     SELECT feature, count(*) FILTER (in_train) AS t_rows, count(*) FILTER (NOT in_train) AS f_rows
     FROM seen
-    GROUP BY feature, CASE WHEN value IS NOT NULL THEN greatest(-20, least(20, floor(4 * value))) END
+    GROUP BY feature,
+             CASE WHEN value IS NOT NULL THEN greatest(-20, least(20, floor(4 * value))) END
 ), shares AS (
     SELECT *, (t_rows + 0.5) / (sum(t_rows) OVER w + 0.5 * count(*) OVER w) AS t,
            (f_rows + 0.5) / (sum(f_rows) OVER w + 0.5 * count(*) OVER w) AS f

@@ -63,7 +63,7 @@ WHERE len([o FOR o IN odds IF o > 1 AND isfinite(o)]) = 3
 GROUP BY model_name"""
 
 BIGGEST_UPSETS = f"""
-SELECT model_name, competition, row_number() OVER (
-           PARTITION BY model_name, competition ORDER BY prob_outcome, forecast_id)::INT AS position,
+SELECT model_name, competition, row_number() OVER (PARTITION BY model_name, competition
+           ORDER BY prob_outcome, forecast_id)::INT AS position,
        forecast_id, {MATCH}, fthg, ftag, prob_outcome
 FROM {_SETTLED} QUALIFY position <= 10"""

@@ -41,7 +41,8 @@ SELECT folder,
        coalesce(string_agg(file_name, ', ' ORDER BY place) FILTER (file_id IS NULL), '')
            AS missing_files,
        coalesce(string_agg(file_name, ', ' ORDER BY place) FILTER (
-           file_id IS NOT NULL AND list_has_all(fields, {_HEADERS}) IS NOT TRUE), '') AS bad_headers,
+           file_id IS NOT NULL AND list_has_all(fields, {_HEADERS}) IS NOT TRUE), '')
+           AS bad_headers,
        missing_files = '' AND bad_headers = '' AS ready
 FROM (SELECT DISTINCT folder, unnest({_FILES}) AS file_name, unnest(range(6)) AS place
       FROM season_files)

@@ -61,9 +61,10 @@ def train_outcome_model(
 
 
 def continue_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add boosting rounds to the saved model and save the result; return its validation scores."""
-    model, lines = OutcomeModel.from_tables(spark, data_dir), season_lines(spark, data_dir)
-    return train.continue_training(model, *lines, output_folder(spark, out_dir))
+    """Add boosting rounds to the saved model, keeping both versions; return validation scores."""
+    out_dir = output_folder(spark, out_dir)
+    model = OutcomeModel.from_tables(spark, data_dir).save(out_dir)
+    return train.continue_training(model, *season_lines(spark, data_dir), out_dir)
 
 
 def train_league_models(

@@ -128,7 +128,7 @@ def apply_identities(lines: DataFrame, identities: DataFrame) -> DataFrame:
     """``lines`` with every name replaced by its ``canonical_team``."""
     merged, renamed = identities.where("team != canonical_team"), lines
     for side in ("home_team", "away_team"):
-        usual = merged.selectExpr(f"team AS {side}", "canonical_team")
+        usual = merged.selectExpr(f"team AS {side}", "canonical_team AS _usual")
         renamed = renamed.join(usual, side, "left")
-        renamed = renamed.withColumn(side, F.coalesce("canonical_team", side)).drop("canonical_team")
+        renamed = renamed.withColumn(side, F.coalesce("_usual", side)).drop("_usual")
     return renamed.select(*lines.columns)

@@ -1,6 +1,6 @@
 """Checks on match lines: what feature building would drop, miscount or mislabel without a word."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.features.lines import dated, sides, with_match_day
@@ -70,15 +70,15 @@ def reconcile(history: DataFrame, train: DataFrame, validation: DataFrame) -> Da
     first, last = seasons.agg(F.min("match_day"), F.max("match_day")).first()
     lines = seasons.unionByName(history.where(F.col("match_day").between(first, last)))
 
-    def latest(goals: str, source: str) -> str:
-        return f"max_by({goals}, line_id) FILTER (WHERE source = '{source}')"
+    def latest(goals: str, *sources: str) -> Column:
+        """The goals in the last line of the first of ``sources`` that has the match."""
+        of_source = f"max_by({goals}, line_id) FILTER (WHERE source = '{{}}')"
+        return F.coalesce(*[F.expr(of_source.format(source)) for source in sources])
 
+    score = ("fthg", "ftag")
     scores = lines.groupBy(*MATCH).agg(
-        *[F.expr(f"{latest(goals, 'history')} AS history_{goals}") for goals in ("fthg", "ftag")],
-        *[
-            F.expr(f"nvl({latest(goals, 'validation')}, {latest(goals, 'train')}) AS season_{goals}")
-            for goals in ("fthg", "ftag")
-        ],
+        *[latest(goals, "history").alias(f"history_{goals}") for goals in score],
+        *[latest(goals, "validation", "train").alias(f"season_{goals}") for goals in score],
     )
     issue = F.expr(
         """CASE WHEN history_fthg IS NULL THEN 'not_in_history'

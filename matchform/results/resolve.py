@@ -65,7 +65,7 @@ def last_words(feed: DataFrame) -> DataFrame:
 
 
 def result_changes(results: DataFrame, words: DataFrame) -> DataFrame:
-    """The :func:`last_words` that alter ``results``, as ``inserted``, ``updated`` or ``deleted``."""
+    """The :func:`last_words` that alter ``results``: ``inserted``, ``updated`` or ``deleted``."""
     stored = results.select(*MATCH, F.struct("fthg", "ftag").alias("stored"))
     change = F.expr(
         """CASE WHEN kind = 'void' THEN IF(stored IS NULL, NULL, 'deleted')

@@ -1,8 +1,8 @@
-"""A Spark session with the settings that suit this library. Any other session works too."""
+"""The Spark session and the width of its cluster. Any session works; this one is tuned."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,3 +31,11 @@ def cluster_width(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle is expected to spread."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows by ``key`` over the whole cluster, ahead of work that is heavy for its bytes.
+
+    Left alone, Spark would merge the small partitions and leave most cores idle.
+    """
+    return rows.repartition(cluster_width(rows.sparkSession), *key)

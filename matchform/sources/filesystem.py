@@ -21,14 +21,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder; none if it doesn't exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = locate(spark, path)

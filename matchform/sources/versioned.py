@@ -7,6 +7,7 @@ earlier output in use, and nothing is ever overwritten or removed.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,17 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchform.operators.latest import latest_per_key
-from matchform.sources.filesystem import create_text, list_names, read_text
+from matchform.sources.filesystem import create_text, exists, read_text
 
-# A keyed table is rewritten in one piece when this many sets of changes have piled up on it.
+# When this many sets of changes have piled up on a table, they are folded into one.
 MAX_CHANGE_SETS = 64
 
 
-def on_days_of(rows: DataFrame, day: str) -> Column:
-    """A filter, pushed into scans, for the dates in a column. The calendar bounds their number."""
-    return F.col(day).isin([value for (value,) in rows.select(day).distinct().collect()])
-
-
 @dataclass
 class Version:
     """One subfolder of an output, with the details that its manifest records."""
@@ -42,16 +38,22 @@ class Version:
 
 
 class Versions:
-    """The published versions of one output folder."""
+    """The published versions of one output folder, numbered from 0 without gaps."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def numbers(self) -> list[int]:
-        """The numbers of all published versions, ascending."""
-        names = list_names(self.spark, f"{self.path}/_versions")
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+    def count(self) -> int:
+        """How many there are. A stream adds one per batch, so they are bisected, not listed."""
+
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._manifest(number))
+
+        free = 0
+        while not is_free(free):
+            free = 2 * free + 1
+        return bisect_left(range(free), True, lo=(free + 1) // 2, key=is_free)
 
     def get(self, number: int) -> Version:
         """The published version with this number."""
@@ -60,8 +62,8 @@ class Versions:
 
     def latest(self) -> Version | None:
         """The version in use, if there is one."""
-        numbers = self.numbers()
-        return self.get(numbers[-1]) if numbers else None
+        count = self.count()
+        return self.get(count - 1) if count else None
 
     def current(self) -> Version:
         """The version in use; there must be one."""
@@ -71,10 +73,12 @@ class Versions:
         return version
 
     @contextmanager
-    def publish(self, number: int | None = None) -> Iterator[Version]:
-        """Yield a new version to fill, and publish it if the ``with`` block succeeds."""
-        if number is None:
-            number = max(self.numbers(), default=-1) + 1
+    def publish(self) -> Iterator[Version]:
+        """Yield a new version to fill, and publish it if the ``with`` block succeeds.
+
+        If another run has published meanwhile, this one fails with ``FileExistsError``.
+        """
+        number = self.count()
         version = Version(self.path, number, f"{number:08d}-{uuid.uuid4().hex[:12]}")
         yield version
         manifest = {"name": version.name, "details": version.details}
@@ -84,6 +88,11 @@ class Versions:
         return f"{self.path}/_versions/{number:08d}.json"
 
 
+def on_days_of(rows: DataFrame, day: str) -> Column:
+    """A filter, pushed into scans, for the dates in a column. The calendar bounds their number."""
+    return F.col(day).isin([value for (value,) in rows.select(day).distinct().collect()])
+
+
 class Table:
     """A stored table that can be replaced, appended to or, given a non-null ``key``, upserted.
 
@@ -98,7 +107,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been written, even if no rows."""
-        return bool(self._versions.numbers())
+        return self._versions.count() > 0
 
     def read(self) -> DataFrame:
         """The current rows. The manifest records the key, so a reader needs only the path."""
@@ -108,7 +117,7 @@ class Table:
         """Make ``rows`` the whole table and return them as stored."""
         with self._versions.publish() as version:
             rows.write.parquet(version.folder)
-            version.details.update(self._layout(rows), base=version.name)
+            version.details.update(self._layout(rows), base=[version.name])
         return self._rows(version)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -142,45 +151,50 @@ class Table:
         return self.upsert(combine(rows), batch_id)
 
     def _layout(self, rows: DataFrame) -> dict:
-        return {"schema": rows.schema.jsonValue(), "key": self.key, "base": None, "changes": []}
+        """The manifest of an empty table. ``base`` and ``changes`` will list its subfolders."""
+        schema = rows.schema.jsonValue()
+        return {"schema": schema, "key": self.key, "base": [], "changes": [], "batch_id": -1}
 
     def _change(self, rows: DataFrame, deleted: Column, batch_id: int | None) -> DataFrame:
-        previous = self._versions.latest()
-        next_number = previous.number + 1 if previous else 0
-        number = next_number if batch_id is None else batch_id
-        if number < next_number:
-            version = self._versions.get(number)
-        else:
-            with self._versions.publish(number) as version:
-                marks = {"_version": F.lit(number).cast("bigint"), "_deleted": deleted}
+        version = self._versions.latest()
+        details = version.details if version else self._layout(rows)
+        if batch_id is None or batch_id > details["batch_id"]:
+            with self._versions.publish() as version:
+                marks = {"_version": F.lit(version.number).cast("bigint"), "_deleted": deleted}
                 rows.withColumns(marks).write.parquet(version.folder)
-                version.details.update(previous.details if previous else self._layout(rows))
-                version.details["changes"].append(version.name)
-                if self.key and len(version.details["changes"]) >= MAX_CHANGE_SETS:
+                version.details.update(details, changes=[*details["changes"], version.name])
+                if batch_id is not None:
+                    version.details["batch_id"] = batch_id
+                if len(version.details["changes"]) >= MAX_CHANGE_SETS:
                     self._fold(version)
+        elif batch_id < details["batch_id"]:
+            raise ValueError(f"{version.root} is past batch {batch_id}: was saved progress lost?")
         return self._scan(version, [version.name]).drop("_version", "_deleted")
 
     def _fold(self, version: Version) -> None:
-        clustered = self._rows(version).repartitionByRange(*self.key)
-        clustered.sortWithinPartitions(*self.key).write.parquet(f"{version.folder}-whole")
-        version.details.update(base=f"{version.name}-whole", changes=[])
+        """Rewrite a keyed table in key order, or gather the appends of one without a key."""
+        details, name = version.details, f"{version.name}-folded"
+        if self.key:
+            rows, kept = self._rows(version).orderBy(*self.key), []
+        else:
+            rows, kept = self._scan(version, details["changes"]), details["base"]
+        rows.write.parquet(f"{version.root}/{name}")
+        details.update(base=[*kept, name], changes=[])
 
     def _scan(self, version: Version, names: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.details["schema"])
         marked = schema.add("_version", "long").add("_deleted", "boolean")
-        return self.spark.read.schema(marked).parquet(*[f"{version.root}/{name}" for name in names])
+        folders = [f"{version.root}/{name}" for name in names]
+        return self.spark.read.schema(marked).parquet(*folders)
 
     def _rows(self, version: Version) -> DataFrame:
         key, base, change_sets = (version.details[name] for name in ("key", "base", "changes"))
         columns = [column["name"] for column in version.details["schema"]["fields"]]
-        if not change_sets:
-            return self._scan(version, [base]).select(*columns)
+        if not key or not change_sets:
+            return self._scan(version, base + change_sets).select(*columns)
         changes = self._scan(version, change_sets)
-        final = changes
-        if key and len(change_sets) > 1:
-            final = latest_per_key(changes, key, ["_version"])
-        rows = final.where("NOT _deleted")
+        final = latest_per_key(changes, key, ["_version"]) if len(change_sets) > 1 else changes
+        rows = final.where("_deleted IS NOT TRUE")
         if base:
-            kept = self._scan(version, [base])
-            rows = rows.unionByName(kept.join(changes, key, "left_anti") if key else kept)
+            rows = rows.unionByName(self._scan(version, base).join(changes, key, "left_anti"))
         return rows.select(*columns)

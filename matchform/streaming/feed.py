@@ -15,7 +15,7 @@ from matchform.results.resolve import (
     unusable_messages,
     usable_messages,
 )
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import Workspace
 from matchform.sources.versioned import Table, on_days_of
 from matchform.streaming.job import StreamJob
 
@@ -88,11 +88,12 @@ class LiveForm(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = self.words.merge(last_words(batch), latest_messages, batch_id)
-        teams = materialize(sides(changed).select("team").distinct())
         played = team_rows(self.words.read().where("kind = 'result'"))
-        form = current_form(played.join(teams, "team", "left_semi"), self.window)
-        rows = teams.join(form, "team", "left")
-        self.form.upsert(rows, batch_id, delete_if=F.isnull("matches"))
+        with Workspace(self.spark) as workspace:
+            teams, _ = workspace.save(sides(changed).select("team").distinct())
+            form = current_form(played.join(teams, "team", "left_semi"), self.window)
+            rows = teams.join(form, "team", "left")
+            self.form.upsert(rows, batch_id, delete_if=F.isnull("matches"))
 
     def result(self) -> DataFrame:
         return self.form.read()
@@ -111,7 +112,7 @@ class FeedHealth(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         hour = (_SENT_DAY, "hour(sent_at) AS sent_hour")
-        delay = F.timestamp_diff("MICROSECOND", "sent_at", "received_at") / 1e6
+        delay = F.expr("received_at - sent_at").cast("decimal(19, 6)").cast("double")
         new = with_match_day(_first_deliveries(batch, self.inbox, batch_id))
         messages = new.withColumns({"fault": message_fault(), "delay": delay}).selectExpr(
             *hour,

@@ -53,4 +53,5 @@ class LiveSettlement(StreamJob):
         self.figures.upsert(figures, batch_id, delete_if=F.isnull("settled"))
 
     def result(self) -> DataFrame:
-        return self.figures.read().select("model_name", "match_day", "settled", "correct", "log_loss")
+        figures = self.figures.read()
+        return figures.select("model_name", "match_day", "settled", "correct", "log_loss")

@@ -1,9 +1,9 @@
-"""Small tables that are made up for the tests, with deliberately corrupted names, dates and scores."""
+"""Small tables made up for the tests, with deliberately corrupted names, dates and scores."""
 
 import csv
-import datetime
 import io
 import random
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,8 +23,8 @@ ODD_DATES = [
     *("٣/٤/٢٠٢١", "31/12/1677", "1/1/1678", "2261-12-31", "2262-1-1", "1/1/69", "1/1/68"),
 ]
 ODD_GOALS = [None, -1, 40, 2**31 - 1, -(2**31)]
-_FIRST_DAY = datetime.date(2021, 6, 1)
-_DAYS = [_FIRST_DAY + datetime.timedelta(130 * at + gap) for at in range(11) for gap in (0, 1, 14, 15)]
+_FIRST_DAY = date(2021, 6, 1)
+_DAYS = [_FIRST_DAY + timedelta(130 * at + gap) for at in range(11) for gap in (0, 1, 14, 15)]
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -51,7 +51,7 @@ def _match(draw: random.Random) -> tuple:
 
 def _line(draw: random.Random) -> dict:
     day, home, away = _match(draw)
-    spellings = [f"{day:%d/%m/%Y}", f"{day.day}/{day.month}/{day:%y}", f"{day:%Y}-{day.month}-{day:%d}"]
+    spellings = [f"{day:%d/%m/%Y}", f"{day.day}/{day.month}/{day:%y}", f"{day:%Y-%m}-{day.day}"]
     fthg, ftag = draw.randrange(4), draw.randrange(3)
     odds = [None, 0.0, 1.0, float("inf"), float("nan")]
     return {
@@ -74,17 +74,17 @@ def _with_ids(draw: random.Random, name: str, rows: list[dict]) -> list[dict]:
 
 
 def _message(draw: random.Random) -> dict:
-    sent_at = datetime.datetime(2024, 10, 26, 22) + datetime.timedelta(minutes=30 * draw.randrange(12))
-    delay = datetime.timedelta(seconds=draw.choice([-2.5, 0.25, 3600, 3600.000001, 1e6]))
+    sent_at = datetime(2024, 10, 26, 22) + timedelta(minutes=30 * draw.randrange(12))
+    delay = timedelta(seconds=draw.choice([-2.5, 0.25, 3600, 3600.000001, 1e6]))
     kind = _mostly(draw, "result", ["void", "void", "halftime", None], 0.3)
     return {**_line(draw), "sent_at": sent_at, "received_at": sent_at + delay, "kind": kind}
 
 
 def _forecast(draw: random.Random) -> dict:
     day, home, away = _match(draw)
-    lead = datetime.timedelta(hours=draw.choice([-1, 0, 1, 1, 30, 50]))
+    lead = timedelta(hours=draw.choice([-1, 0, 1, 1, 30, 50]))
     return {
-        "issued_at": datetime.datetime.combine(day, datetime.time()) - lead,
+        "issued_at": datetime.combine(day, time()) - lead,
         "model_name": draw.choice(["short", "long", ""]),
         **{"match_day": day, "home_team": home, "away_team": away},
         **{f"prob_{letter}": draw.choice([0.0, 0.2, 0.3, 0.3, 0.4, 0.7, 1.0]) for letter in "hda"},

@@ -8,11 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.boosting import fitting, scoring
+from matchform.boosting import fitting, passes, scoring
 from matchform.boosting.fitting import fit_forest, fit_per_group
 from matchform.boosting.forest import Forest
 from matchform.boosting.leaves import LeafIndex
 from matchform.boosting.settings import BoostingSettings
+from matchform.operators import vector_sum
 from tests.made_up import random_forest
 from tests.support import assert_same_rows, checked_log_loss
 
@@ -58,7 +59,7 @@ def test_the_leaf_index_finds_the_leaves_that_a_walk_reaches(rounds, depth):
 
 def test_contributions_are_mean_gains_over_all_orders_of_the_inputs(spark):
     forest, table = random_forest(random.Random(1), 4, len(INPUTS), depth=6), examples(25)
-    explained = scoring.explain(spark.createDataFrame(table), forest, INPUTS).orderBy("id").collect()
+    explained = sorted(scoring.explain(spark.createDataFrame(table), forest, INPUTS).collect())
     trees, orders = forest.trees.to_pylist(), list(permutations(range(len(INPUTS))))
     for row, values in zip(explained, random_values(25).T, strict=True):
         assert row.predicted == np.argmax(walked_margins(trees, values))
@@ -94,8 +95,10 @@ def greedy_leaves(values, gradient, hessian, rows, depth, settings) -> np.ndarra
     left = max(lefts, key=lambda part: worth(part) + worth(rows & ~part))
     if not depth or not worth(left) + worth(rows & ~left) > worth(rows) + 1e-6:
         return rows * -settings.learning_rate * shrunk(rows) / (hessian[rows].sum() + settings.l2)
-    sides = left, rows & ~left
-    return sum(greedy_leaves(values, gradient, hessian, side, depth - 1, settings) for side in sides)
+    return sum(
+        greedy_leaves(values, gradient, hessian, side, depth - 1, settings)
+        for side in (left, rows & ~left)
+    )
 
 
 def test_without_sampling_or_overlap_a_fit_is_exact_greedy_boosting(spark):
@@ -134,25 +137,26 @@ def test_a_fit_learns_and_is_cut_where_held_out_rows_do_best(spark):
 def test_the_model_depends_on_neither_partitions_nor_lost_caches(spark, monkeypatch):
     rows = spark.createDataFrame(examples(600))
     plain = fit_forest(rows, INPUTS, ["id"], QUICK)
-    one_pass = fitting._tally_everywhere
 
     def after_losing_caches(*arguments):
         spark.catalog.clearCache()
-        return one_pass(*arguments)
+        return vector_sum.sum_over_partitions(*arguments)
 
-    monkeypatch.setattr(fitting, "_tally_everywhere", after_losing_caches)
-    for name, value in {"MAX_TASK_ROWS": 200, "MAX_COLLECTED_TASKS": 2, "CHECKPOINT_ROUNDS": 2}.items():
-        monkeypatch.setattr(fitting, name, value)
+    monkeypatch.setattr(passes, "sum_over_partitions", after_losing_caches)
+    monkeypatch.setattr(passes, "MAX_TASK_ROWS", 200)
+    monkeypatch.setattr(passes, "CHECKPOINT_ROUNDS", 2)
+    monkeypatch.setattr(vector_sum, "MAX_COLLECTED_VECTORS", 2)
     assert fit_forest(rows.repartition(5), INPUTS, ["id"], QUICK) == plain
 
 
 def test_groups_get_the_same_models_whether_small_or_large(spark, monkeypatch):
     monkeypatch.setattr(fitting, "MAX_GROUP_ROWS", 300)
     monkeypatch.setattr(scoring, "GROUP_SLICE_ROWS", 150)
-    rows = spark.createDataFrame(examples(600)).selectExpr("*", "IF(id < 200, 'small', 'large') AS g")
+    rows = spark.createDataFrame(examples(600))
+    rows = rows.withColumn("g", F.expr("IF(id < 200, 'small', 'large')"))
     trees = spark.createDataFrame(fit_per_group(rows, "g", INPUTS, ["id"], QUICK).toArrow())
     orphans = rows.limit(3).withColumn("g", F.lit("no model"))
-    scores = scoring.score_per_group(rows.union(orphans), trees, "g", INPUTS).collect()
+    scores = scoring.score_per_group(rows.union(orphans), trees, "g", INPUTS).drop("model_rounds")
     expected = []
     for group in ("small", "large"):
         own = F.col("g") == group
@@ -170,7 +174,7 @@ def test_rows_that_cannot_be_fitted_are_refused(spark):
         fit_forest(rows.where("held_out"), INPUTS, ["id"])
 
 
-@pytest.mark.parametrize("setting", [{"max_depth": 0}, {"row_share": 1.5}, {"bins": 300}, {"l2": 0}])
+@pytest.mark.parametrize("setting", [{"max_depth": 0}, {"row_share": 2}, {"bins": 300}, {"l2": 0}])
 def test_unsound_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
         BoostingSettings(**setting)

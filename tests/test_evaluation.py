@@ -23,7 +23,9 @@ def scores(spark, *rows):
 
 
 def test_metrics_give_a_tie_to_the_lowest_class(spark):
-    rows = scores(spark, (0, 0.5, 0.25, 0.25), (1, 0.4, 0.4, 0.2), (2, 0.1, 0.1, 0.8), (2, 0.5, 0.25, 0.25))
+    rows = scores(
+        spark, (0, 0.5, 0.25, 0.25), (1, 0.4, 0.4, 0.2), (2, 0.1, 0.1, 0.8), (2, 0.5, 0.25, 0.25)
+    )
     assert_same_rows(accuracy_and_log_loss(rows), [(4, 2, 0.5, 0.804719)], tolerance=1e-6)
     assert confusion_matrix(rows).collect() == [("H", 1, 0, 0), ("D", 1, 0, 0), ("A", 1, 0, 1)]
 
@@ -86,7 +88,7 @@ def test_metric_intervals_match_the_normal_approximation(spark, data_root):
         values = rows[metric][rows.model_name == model].to_numpy()
         error = values.std() / np.sqrt(count)
         assert (count, estimate) == (len(values), pytest.approx(values.mean()))
-        assert bounds == pytest.approx([estimate - 1.96 * error, estimate + 1.96 * error], abs=error)
+        assert bounds == pytest.approx([estimate + z * error for z in (-1.96, 1.96)], abs=error)
 
 
 def powered_loss(rows, power: float) -> float:
@@ -98,7 +100,8 @@ def powered_loss(rows, power: float) -> float:
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
 def test_recalibration_finds_the_power_that_a_search_finds(spark, request, tables):
     data_dir, expected = request.getfixturevalue(tables), []
-    for model, rows in run_sql(f"FROM {settled(RESULTS)}", data_dir).to_pandas().groupby("model_name"):
+    all_rows = run_sql(f"FROM {settled(RESULTS)}", data_dir).to_pandas()
+    for model, rows in all_rows.groupby("model_name"):
         is_test = rows.match_day >= date(2024, 7, 1)
         fit, test, low, high = rows[~is_test], rows[is_test], 0.05, 5.0
         while high - low > 1e-9:
@@ -119,4 +122,5 @@ def test_recalibration_stops_at_the_ends_and_leaves_flat_forecasts_alone(spark):
     ]
     table = frame(spark, f"model_name string, match_day date, outcome string, {SHARES}", rows)
     powers = {"always right": 5.0, "always wrong": 0.05, "flat": 1.0}
-    assert_same_rows(recalibrate(table), [(m, 1, 0, power, None, None) for m, power in powers.items()])
+    expected = [(model, 1, 0, power, None, None) for model, power in powers.items()]
+    assert_same_rows(recalibrate(table), expected)

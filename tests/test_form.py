@@ -47,7 +47,8 @@ def test_form_covers_only_earlier_matches(history):
 
 
 def test_a_missing_score_takes_a_slot_and_blanks_the_next_cumulative_mean(spark):
-    played = [(f"{day}/8/20", "Ash", None, goals, 0) for day, goals in enumerate([2, None, 4, 0], 1)]
+    scored = {"1/8/20": 2, "2/8/20": None, "3/8/20": 4, "4/8/20": 0}
+    played = [(day, "Ash", None, goals, 0) for day, goals in scored.items()]
     stats = team_stats(lines(spark, *played), window=2).orderBy("line_id")
     expected = [(None, None, None), (2, 2, 3), (2, None, 2), (4, 3, 7 / 3)]
     assert stats.select("gf_avg", "gf_cumu", "pts_cumu").collect() == expected
@@ -75,8 +76,8 @@ def test_lines_neither_multiply_nor_vanish(spark):
 
 def test_a_score_leaks_into_no_features_up_to_its_own(history):
     changed = history.withColumn("fthg", F.expr("IF(line_id = 5, 0, fthg)"))
-    before, after = (match_features(rows).toArrow().sort_by("match_day") for rows in (history, changed))
-    differs = [a != b for a, b in zip(before.to_pylist(), after.to_pylist())]
+    before, after = (match_features(rows).orderBy("match_day") for rows in (history, changed))
+    differs = [a != b for a, b in zip(before.collect(), after.collect())]
     assert differs == [False, False, False, True, True]
 
 
@@ -122,14 +123,16 @@ def test_lines_without_day_team_or_label_are_set_aside_but_count_as_form(spark):
         ("never", "Ash", "Birch", 9, 0, "H"),
     )
     validation = lines(spark, ("3/8/20", "Birch", "Ash", None, None, "A"))
-    matrix = training_matrix(train_val_features(train, validation), team_dictionary(train, validation))
-    assert tuples(matrix.select("away_gf_avg", "home_code", "away_code", "target")) == [(3, 1, 0, 2)]
+    dictionary = team_dictionary(train, validation)
+    (row,) = training_matrix(train_val_features(train, validation), dictionary).collect()
+    assert (row.away_gf_avg, row.home_code, row.away_code, row.target) == (3, 1, 0, 2)
     reasons = rejected_lines(train, validation).select("line_id", "reason")
     assert tuples(reasons) == [(1, "bad_result"), (2, "missing_team"), (3, "bad_date")]
 
 
 def test_extending_a_dictionary_keeps_its_codes_and_is_idempotent(spark, history):
-    names = team_names(lines(spark, ("5/9/20", "alder", "Ash"), ("5/9/20", "Oak", None), ("", "Yew")))
+    fixtures = lines(spark, ("5/9/20", "alder", "Ash"), ("5/9/20", "Oak", None), ("", "Yew"))
+    names = team_names(fixtures)
     extended = add_teams(team_dictionary(history), names)
     codes = [("Ash", 0), ("Birch", 1), ("Cedar", 2), ("Oak", 3), ("alder", 4)]
     assert tuples(extended) == [(team, code, code > 2) for team, code in codes]

@@ -61,9 +61,10 @@ def test_match_key_is_null_when_a_part_is(spark):
 
 
 def test_a_missing_score_is_a_draw_without_goal_difference_or_outcome(spark):
-    scores = frame(spark, "fthg int, ftag int", [(2, 0), (1, 1), (0, 3), (None, 1), (2**31 - 1, -1)])
+    scores = [(2, 0), (1, 1), (0, 3), (None, 1), (2**31 - 1, -1)]
     goals = F.col("fthg"), F.col("ftag")
-    assert scores.select(points(*goals), win_flag(*goals), goal_diff(*goals), outcome()).collect() == [
+    columns = points(*goals), win_flag(*goals), goal_diff(*goals), outcome()
+    assert frame(spark, "fthg int, ftag int", scores).select(*columns).collect() == [
         (3, 1, 2, "H"),
         (1, 0, 0, "D"),
         (0, 0, -3, "A"),

@@ -26,7 +26,9 @@ def test_numbering_has_no_gaps_across_partitions(spark):
 def test_as_of_join_takes_the_latest_state_whole(spark, strict):
     draw = random.Random(1)
     keys = ["a", "b", None]
-    states = [(draw.choice(keys), draw.randrange(3, 20), n, draw.choice([None, n])) for n in range(40)]
+    states = [
+        (draw.choice(keys), draw.randrange(3, 20), n, draw.choice([None, n])) for n in range(40)
+    ]
     requests = [(draw.choice([*keys, "c"]), draw.randrange(22)) for _ in range(80)]
 
     def answer(key, day):
@@ -94,7 +96,7 @@ def test_bootstrap_bounds_are_normal_for_many_rows_and_repeatable(spark):
     rows = [*[("many", 7 * n, loss) for n, loss in enumerate(losses)], ("one", -1, 0.25)]
     table = frame(spark, "model string, id bigint, loss double", rows)
     (many, one), (again, _) = (
-        bootstrap_means(table.repartition(parts), "model", ["loss"], "id").orderBy("model").collect()
+        sorted(bootstrap_means(table.repartition(parts), "model", ["loss"], "id").collect())
         for parts in (1, 5)
     )
     error = losses.std() / np.sqrt(len(losses))

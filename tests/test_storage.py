@@ -31,7 +31,8 @@ def test_upserts_insert_replace_and_delete_by_key(spark, out_dir, monkeypatch, m
     monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", most_change_sets)
     table = Table(spark, out_dir, key=["key"])
     table.replace(pairs(spark, a=1, b=1, c=1, d=1))
-    for changes in ({"b": 2, "c": None, "e": 2}, {"b": 3, "d": None, "z": None}, {"c": 4, "e": None}):
+    steps = {"b": 2, "c": None, "e": 2}, {"b": 3, "d": None, "z": None}, {"c": 4, "e": None}
+    for changes in steps:
         table.upsert(pairs(spark, **changes), delete_if=F.isnull("value"))
     assert tuples(table.read()) == [("a", 1), ("b", 3), ("c", 4)]
 
@@ -47,6 +48,27 @@ def test_a_replayed_batch_is_applied_once_and_returns_what_it_stored(spark, out_
     assert tuples(table.read()) == [("a", 6), ("b", 1)]
 
 
+def test_a_stream_that_lost_its_progress_is_refused(spark, out_dir):
+    Table(spark, out_dir).append(pairs(spark, a=1), batch_id=7)
+    with pytest.raises(ValueError, match="past batch 0"):
+        Table(spark, out_dir).append(pairs(spark, b=1), batch_id=0)
+
+
+def test_appends_keep_every_row_when_they_are_gathered(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
+    for batch_id in range(5):
+        Table(spark, out_dir).append(pairs(spark, a=batch_id // 2), batch_id)
+    assert tuples(Table(spark, out_dir).read()) == [("a", value) for value in (0, 0, 1, 1, 2)]
+
+
+def test_the_last_of_many_versions_is_found(spark, out_dir):
+    versions = Versions(spark, out_dir)
+    for number in range(18):
+        with versions.publish() as version:
+            version.details["nth"] = number
+        assert versions.current().details == {"nth": number}
+
+
 def test_of_two_simultaneous_runs_only_one_publishes(spark, out_dir):
     versions = Versions(spark, out_dir)
     with pytest.raises(FileExistsError), versions.publish(), versions.publish() as quicker:

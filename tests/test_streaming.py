@@ -1,4 +1,4 @@
-"""Streams end with the rows of their SQL, however they are cut into batches, stopped and resumed."""
+"""Streams end with the rows of their SQL, however they are batched, stopped and resumed."""
 
 from datetime import date, datetime
 from pathlib import Path
@@ -65,9 +65,10 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
 
 def test_files_are_loaded_as_they_appear_on_storage(spark, tmp_path, out_dir):
     (tmp_path / "in" / "north").mkdir(parents=True)
+    files = watch_season_files(spark, f"{tmp_path}/in")
     for name, text in (("Train1.csv", "Date,FTHG,FTAG\n1/8/20,1,0\nTBC,1,1"), ("Test.csv", "Date")):
         (tmp_path / "in" / "north" / name).write_text(text)
-        ledger = SeasonFileLoader(spark, out_dir).catch_up(watch_season_files(spark, f"{tmp_path}/in"))
+        ledger = SeasonFileLoader(spark, out_dir).catch_up(files)
     counts = ledger.select("file_name", "records", "scored_records")
     assert tuples(counts) == [("Test.csv", 0, 0), ("Train1.csv", 2, 1)]
 
@@ -87,7 +88,8 @@ def test_an_annulled_match_lets_an_older_one_back_into_the_form(spark, out_dir):
     job.apply(messages(spark, (1, "result", 1, "Birch", 4), (2, "result", 8, "Cedar", 1)), 0)
     job.apply(messages(spark, (4, "void", 8, "Cedar", None)), 1)
     job.apply(messages(spark, (3, "result", 8, "Cedar", 2)), 2)
-    assert tuples(job.result().select("team", "matches", "gf_avg")) == [("Ash", 1, 4), ("Birch", 1, 0)]
+    form = job.result().select("team", "matches", "gf_avg")
+    assert tuples(form) == [("Ash", 1, 4), ("Birch", 1, 0)]
 
 
 def test_an_annulled_match_undoes_its_settlement(spark, out_dir):
@@ -95,11 +97,12 @@ def test_an_annulled_match_undoes_its_settlement(spark, out_dir):
     log, job = frame(spark, SCHEMAS["forecast_log"], [forecast]), LiveSettlement(spark, out_dir)
     job.apply(forecasts_and_results(log, messages(spark, (1, "result", 1, "Birch", 4))), 0)
     assert tuples(job.result()) == [("short", date(2024, 8, 1), 1, 1, 0)]
-    job.apply(forecasts_and_results(log.limit(0), messages(spark, (2, "void", 1, "Birch", None))), 1)
+    annulment = messages(spark, (2, "void", 1, "Birch", None))
+    job.apply(forecasts_and_results(log.limit(0), annulment), 1)
     assert job.result().isEmpty()
 
 
-def test_only_a_clearly_better_challenger_takes_over(spark, small_dir, awkward_dir, tmp_path, out_dir):
+def test_only_a_better_challenger_takes_over(spark, small_dir, awkward_dir, tmp_path, out_dir):
     guessing = OutcomeModel.from_tables(spark, awkward_dir).forest
     model = OutcomeModel(guessing, OutcomeModel.from_tables(spark, small_dir).teams)
     quick = BoostingSettings(max_rounds=3, max_depth=2, learning_rate=0.3)
@@ -113,5 +116,6 @@ def test_only_a_clearly_better_challenger_takes_over(spark, small_dir, awkward_d
     deliver(small_dir, tmp_path, ["result_feed"], half=1)
     predictions = job.catch_up(feed)
 
-    assert tuples(job.trials.read().select("champion", "challenger", "winner")) == [(0, 1, 1), (1, 2, 1)]
+    trials = job.trials.read().select("champion", "challenger", "winner")
+    assert tuples(trials) == [(0, 1, 1), (1, 2, 1)]
     assert tuples(predictions.select("model_version").distinct()) == [(1,)]
