@@ -33,9 +33,10 @@ def cluster_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
+def spread(rows: DataFrame, *key: str, waves: int = 1) -> DataFrame:
     """Partition rows by ``key`` over the whole cluster, ahead of work that is heavy for its bytes.
 
-    Left alone, Spark would merge the small partitions and leave most cores idle.
+    Left alone, Spark would merge the small partitions and leave most cores idle. Several ``waves``
+    of tasks even out work that differs much between keys.
     """
-    return rows.repartition(cluster_width(rows.sparkSession), *key)
+    return rows.repartition(waves * cluster_width(rows.sparkSession), *key)
