@@ -131,3 +131,28 @@ def metric_intervals(settled: DataFrame, resamples: int = 500) -> DataFrame:
     rows = settled.selectExpr("*", f"{_HIT} AS accuracy", "loss AS log_loss")
     means = bootstrap_means(rows, "model_name", ["accuracy", "log_loss"], "forecast_id", resamples)
     return means.withColumnRenamed("row_count", "forecasts")
+
+
+def paired_comparison(settled: DataFrame, baseline: str | None = None) -> DataFrame:
+    """Each model's accuracy and log loss minus the ``baseline`` model's, with 95% intervals.
+
+    Only matches that both forecast count, so the luck that they share cancels and the intervals
+    are much tighter than each model's own. The baseline defaults to the most used model.
+    """
+    metrics = {"accuracy": _HIT, "log_loss": "loss"}
+    values = F.struct(*[F.expr(value).alias(name) for name, value in metrics.items()])
+    rows = materialize(settled.select(*FORECAST_KEY, "forecast_id", values.alias("own")))
+    if baseline is None:
+        uses = rows.groupBy("model_name").count()
+        most_used = uses.orderBy(F.desc("count"), "model_name").first()
+        baseline = most_used.model_name if most_used else ""
+    is_baseline = F.col("model_name") == baseline
+    yardstick = rows.where(is_baseline).selectExpr(*MATCH, "own AS base")
+    differences = (
+        rows.where(~is_baseline)
+        .join(yardstick, MATCH)
+        .selectExpr("*", *[f"own.{name} - base.{name} AS {name}" for name in metrics])
+    )
+    means = bootstrap_means(differences, "model_name", list(metrics), "forecast_id")
+    named = means.withColumnsRenamed({"row_count": "matches", "estimate": "difference"})
+    return named.select("model_name", F.lit(baseline).alias("baseline"), *named.columns[1:])

@@ -140,6 +140,7 @@ WITH features AS MATERIALIZED ({MATCH_FEATURES})
 
 _UNPIVOT = f"unnest({FORM_COLUMNS}) AS feature, unnest([{each('{0}', FORM_COLUMNS)}]) AS value"
 
+# The means are taken over scaled whole numbers, which add up exactly.
 FEATURE_DRIFT = f"""
 WITH seen AS (
     SELECT true AS in_train, {_UNPIVOT} FROM {with_features(dated("train_matches"))}
@@ -159,8 +160,8 @@ WITH seen AS (
 )
 SELECT feature, avg((value IS NULL)::INT) FILTER (in_train) AS train_null_share,
        avg((value IS NULL)::INT) FILTER (NOT in_train) AS fixture_null_share,
-       avg(value::DECIMAL(30, 15)) FILTER (in_train) AS train_mean,
-       avg(value::DECIMAL(30, 15)) FILTER (NOT in_train) AS fixture_mean, psi
+       avg((value * 2 ** 52)::HUGEINT) FILTER (in_train) / 2 ** 52 AS train_mean,
+       avg((value * 2 ** 52)::HUGEINT) FILTER (NOT in_train) / 2 ** 52 AS fixture_mean, psi
 FROM (SELECT unnest({FORM_COLUMNS}) AS feature)
 LEFT JOIN seen USING (feature) LEFT JOIN stability USING (feature)
 GROUP BY ALL"""

@@ -50,6 +50,11 @@ def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.metric_intervals(_settled(spark, data_dir))
 
 
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better or worse each model is than the most used one, on the same matches."""
+    return forecasts.paired_comparison(_settled(spark, data_dir))
+
+
 def recalibrate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each model's probabilities should be sharpened, tested on later matches."""
     return recalibrate(_settled(spark, data_dir))

@@ -2,7 +2,15 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from matchform.plans.common_sql import MATCH, PREDICTED_RESULT, dated, each, encoded, scored
+from matchform.plans.common_sql import (
+    MATCH,
+    PREDICTED_RESULT,
+    dated,
+    each,
+    encoded,
+    scored,
+    with_day,
+)
 from matchform.plans.features_sql import FIXTURE_FEATURES, FRESH_FIXTURE_FEATURES
 
 
@@ -22,6 +30,14 @@ SELECT line_id, {each("s.prob_{0} AS stale_prob_{0}", "hda")}, s.predicted_resul
        stale_result <> fresh_result AS flipped
 FROM ({PREDICT_FIXTURES}) s JOIN ({_predictions(FRESH_FIXTURE_FEATURES)}) f USING (line_id)"""
 
+UNSCORED_FIXTURES = f"""
+SELECT line_id, match_date, home_team, away_team, competition, season, CASE
+           WHEN match_day IS NULL THEN 'bad_date'
+           WHEN home_team IS NULL OR away_team IS NULL THEN 'missing_team'
+           WHEN home_team NOT IN (SELECT team FROM model_teams)
+             OR away_team NOT IN (SELECT team FROM model_teams) THEN 'unseen_team' END AS reason
+FROM {with_day("fixtures")} WHERE reason IS NOT NULL"""
+
 UNSEEN_TEAMS = f"""
 SELECT team, row_number() OVER (ORDER BY team) AS position,
        count(DISTINCT line_id) AS fixture_lines, min(match_day) AS first_day

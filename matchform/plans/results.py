@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.jobs import maintain
-from matchform.plans.common import history, output_folder, season_lines
+from matchform.plans.common import history, output_folder, results, season_lines
 from matchform.results import quality
 from matchform.sources.season_files import check_folders
 from matchform.sources.tables import read_table, read_tables
@@ -32,6 +32,11 @@ def schedule_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schedule_clashes(history(spark, data_dir))
 
 
+def missing_return_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches that are absent from otherwise complete home-and-away seasons."""
+    return quality.missing_return_matches(results(spark, data_dir))
+
+
 def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches on which the lines used for training and for prediction disagree."""
     return quality.reconcile(history(spark, data_dir), *season_lines(spark, data_dir))

@@ -76,6 +76,20 @@ FROM (SELECT *, unnest(list_distinct([home_team, away_team])) AS team
       FROM {HISTORY} WHERE home_team IS NOT NULL AND away_team IS NOT NULL)
 GROUP BY team, match_day HAVING count(*) > 1"""
 
+MISSING_RETURN_MATCHES = f"""
+WITH met AS (
+    SELECT competition, season, home_team, away_team, min(match_day) AS reverse_match_day
+    FROM {RESULTS} GROUP BY ALL
+), seasons AS (
+    SELECT competition, season, count(DISTINCT list_sort([home_team, away_team])) AS pairs,
+           (count(*) - pairs) / pairs AS returned_share
+    FROM met GROUP BY competition, season)
+SELECT expected.*, returned_share
+FROM (SELECT * REPLACE (away_team AS home_team, home_team AS away_team) FROM met) expected
+ANTI JOIN met USING (competition, season, home_team, away_team)
+JOIN seasons USING (competition, season)
+WHERE returned_share >= 0.9"""
+
 RECONCILE_HISTORY = f"""
 WITH later AS {results("validation_matches")},
 s AS (FROM later UNION ALL BY NAME FROM {results("train_matches")} ANTI JOIN later USING ({MATCH}))

@@ -56,6 +56,38 @@ def schedule_clashes(lines: DataFrame) -> DataFrame:
     )
 
 
+def missing_return_matches(results: DataFrame, min_returned: float = 0.9) -> DataFrame:
+    """The matches that a finished home-and-away season should hold but the results lack.
+
+    A lost match shifts both teams' form from then on, and no check of single lines can see it. A
+    season counts as finished once the share ``min_returned`` of its pairs have met at both venues,
+    which leaves out cups, friendlies and running seasons.
+    """
+    contest = ["competition", "season"]
+    pairs = results.dropna(subset=contest).groupBy(
+        *contest, F.least(*MATCH[1:]).alias("one"), F.greatest(*MATCH[1:]).alias("other")
+    )
+    pairs = pairs.agg(
+        F.expr("any(home_team < away_team) AS one_hosted"),
+        F.expr("any(home_team > away_team) AS other_hosted"),
+        F.min("match_day").alias("reverse_match_day"),
+    )
+    pairs, returned = materialize(pairs), F.expr("one_hosted AND other_hosted")
+    seasons = pairs.groupBy(*contest).agg(F.avg(returned.cast("int")).alias("returned_share"))
+    finished = materialize(seasons.where(F.col("returned_share") >= min_returned))
+    return (
+        pairs.where(~returned)
+        .join(finished, contest)
+        .selectExpr(
+            *contest,
+            "IF(one_hosted, other, one) AS home_team",
+            "IF(one_hosted, one, other) AS away_team",
+            "reverse_match_day",
+            "returned_share",
+        )
+    )
+
+
 def reconcile(history: DataFrame, train: DataFrame, validation: DataFrame) -> DataFrame:
     """The matches on which the history and the season files disagree, with both scores.
 

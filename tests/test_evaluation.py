@@ -91,6 +91,20 @@ def test_metric_intervals_match_the_normal_approximation(spark, data_root):
         assert bounds == pytest.approx([estimate + z * error for z in (-1.96, 1.96)], abs=error)
 
 
+def test_models_are_compared_on_the_matches_that_both_forecast(spark, awkward_dir):
+    rows = run_sql(f"FROM {settled(RESULTS)}", awkward_dir).to_pandas()
+    rows = rows.assign(accuracy=(rows.predicted_result == rows.outcome) * 1.0, log_loss=rows.loss)
+    by_model = rows.pivot(index="line_id", columns="model_name", values=["accuracy", "log_loss"])
+    compared = forecasts.paired_model_comparison(spark, awkward_dir).collect()
+    assert len(compared) == 2 * (rows.model_name.nunique() - 1)
+    for model, baseline, metric, count, difference, *bounds in compared:
+        values = (by_model[metric][model] - by_model[metric][baseline]).dropna().to_numpy()
+        error = values.std() / np.sqrt(count)
+        assert baseline == rows.model_name.mode()[0]
+        assert (count, difference) == (len(values), pytest.approx(values.mean()))
+        assert bounds == pytest.approx([difference + z * error for z in (-1.96, 1.96)], abs=error)
+
+
 def powered_loss(rows, power: float) -> float:
     weights = np.maximum(rows[PROBABILITIES].to_numpy(), 0.0001) ** power
     given = weights[np.arange(len(rows)), rows.outcome.map("HDA".index)]

@@ -53,6 +53,7 @@ OTHERS = {
     prediction.predictions_csv: prediction_sql.PREDICTIONS_FILE,
     prediction.model_roundtrip: prediction_sql.PREDICT_FIXTURES,
     prediction.stale_form_impact: prediction_sql.STALE_FORM_IMPACT,
+    prediction.unscored_fixtures: prediction_sql.UNSCORED_FIXTURES,
     prediction.unseen_teams: prediction_sql.UNSEEN_TEAMS,
     prediction.unseen_team_suggestions: prediction_sql.UNSEEN_TEAM_SUGGESTIONS,
     prediction.extend_team_dictionary: prediction_sql.EXTEND_TEAM_DICTIONARY,
@@ -88,3 +89,8 @@ def test_on_awkward_rows_with_hot_keys_cut(spark, awkward_dir, hot_keys_cut, que
 @pytest.mark.parametrize("query", WITH_TIMELINES)
 def test_on_sample_tables_with_no_key_cut(spark, small_dir, query):
     assert assert_matches_sql(query(spark, small_dir), WITH_TIMELINES[query], small_dir) > 0
+
+
+def test_gaps_in_the_sample_leagues_are_found(spark, small_dir):
+    missing = results.missing_return_matches(spark, small_dir)
+    assert assert_matches_sql(missing, results_sql.MISSING_RETURN_MATCHES, small_dir) > 0
