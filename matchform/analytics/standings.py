@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.features.lines import pair_sides, sides, team_rows
-from matchform.functions.matches import DRAW_POINTS, MATCH, WIN_POINTS
+from matchform.functions.matches import CONTEST, DRAW_POINTS, MATCH, WIN_POINTS
 from matchform.operators.latest import latest_per_key
 from matchform.operators.timeline import Timeline
 from matchform.sources.scratch import materialize
 
-CONTEST = ["competition", "season"]
-
 
 def _contest_rows(results: DataFrame) -> DataFrame:
     return team_rows(results.dropna(subset=CONTEST))
@@ -73,7 +71,11 @@ def table_position_before_match(results: DataFrame) -> DataFrame:
     return pair_sides(mornings, ["line_id"], ["points", "position"]).select(
         "line_id",
         *CONTEST,
-        *("match_day", "home_points", "away_points", "home_position", "away_position"),
+        "match_day",
+        "home_points",
+        "away_points",
+        "home_position",
+        "away_position",
     )
 
 

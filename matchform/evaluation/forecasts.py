@@ -122,7 +122,11 @@ def biggest_upsets(settled: DataFrame, top: int = 10) -> DataFrame:
         "model_name",
         "competition",
         F.row_number().over(ranked).alias("position"),
-        *("forecast_id", *MATCH, "fthg", "ftag", "prob_outcome"),
+        "forecast_id",
+        *MATCH,
+        "fthg",
+        "ftag",
+        "prob_outcome",
     ).where(F.col("position") <= top)
 
 

@@ -83,6 +83,10 @@ def recalibrate(settled: DataFrame, test_start: datetime.date = DEFAULT_TEST_STA
         )
     )
     return fitted.join(tested, "model_name", "left").selectExpr(
-        *("model_name", "fit_rows", "zeroifnull(test_rows) AS test_rows"),
-        *("best_power", "log_loss_before", "log_loss_after"),
+        "model_name",
+        "fit_rows",
+        "zeroifnull(test_rows) AS test_rows",
+        "best_power",
+        "log_loss_before",
+        "log_loss_after",
     )

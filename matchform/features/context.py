@@ -48,9 +48,12 @@ def previous_match_and_rest(lines: DataFrame) -> DataFrame:
     return numbered.join(workload, ["team", "match_day"]).select(
         "line_id",
         side_name(),
-        *("team", "match_day", "match_no"),
+        "team",
+        "match_day",
+        "match_no",
         *[f"prev_{name}" for name in _SCORES.values()],
-        *("rest_days", "matches_14d"),
+        "rest_days",
+        "matches_14d",
     )
 
 
@@ -85,7 +88,11 @@ def opponent_strength(lines: DataFrame, window: int = DEFAULT_WINDOW) -> DataFra
     return timeline.scan(rows, recent=strength, lookback=window).select(
         "line_id",
         side_name(),
-        *("team", "opponent", "pts_avg", "opponent_pts_cumu", "schedule_strength"),
+        "team",
+        "opponent",
+        "pts_avg",
+        "opponent_pts_cumu",
+        "schedule_strength",
     )
 
 

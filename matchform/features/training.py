@@ -55,7 +55,9 @@ def train_val_features(
             F.expr(_ORIGIN),
             "line_id",
             *MATCH,
-            *("fthg", "ftag", "ftr"),
+            "fthg",
+            "ftag",
+            "ftr",
             match_key().alias("match_key"),
             *FORM_COLUMNS,
         )

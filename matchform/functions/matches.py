@@ -7,6 +7,8 @@ from matchform.functions.dates import date_key
 
 # The columns that identify a match.
 MATCH = ["match_day", "home_team", "away_team"]
+# The columns that identify a league table.
+CONTEST = ["competition", "season"]
 # Home win, draw and away win, in the order of their class codes 0, 1 and 2.
 LETTERS = ["H", "D", "A"]
 # League points for each result.

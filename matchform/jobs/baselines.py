@@ -22,8 +22,9 @@ from matchform.sources.versioned import Versions
 
 # Goal difference is a combination of two other columns, so the fits need a little ridge.
 RIDGE = 0.001
-# Goals and goal averages beyond this are typing errors, which an exponential link would magnify.
-MAX_CREDIBLE_GOALS = 30
+# The goals model caps scores and form at these. Beyond lie typing errors and the one freak match of
+# a new team, which its exponential link would turn into hundreds of goals.
+MAX_GOALS, MAX_FORM = 30, 4
 _EXPECTED = {"fthg": "expected_home", "ftag": "expected_away"}
 
 
@@ -38,12 +39,12 @@ def _fit_and_apply(
     """Fit on the training split, with its means for missing form; save; score the other split."""
     rows = materialize(rows)
     train = rows.where("split = 'train'")
-    count, *means = train.agg(F.count("*"), *map(F.avg, FORM_COLUMNS)).first()
+    capped = f"IF(abs({{0}}) > {limit}, sign({{0}}) * {limit}, {{0}})" if limit else "{0}"
+    values = [capped.format(name) for name in FORM_COLUMNS]
+    count, *means = train.selectExpr("count(*)", *[f"avg({value})" for value in values]).first()
     if not count:
         raise ValueError("There are no rows to fit")
-    filled = [f"coalesce({name}, {mean or 0.0!r}D)" for name, mean in zip(FORM_COLUMNS, means)]
-    if limit:
-        filled = [f"greatest(-{limit}, least({limit}, {value}))" for value in filled]
+    filled = [f"coalesce({value}, {mean or 0.0!r}D)" for value, mean in zip(values, means)]
     inputs = [f"{name}_filled" for name in FORM_COLUMNS]
     added = ", ".join(f"{value} AS {name}" for value, name in zip(filled, inputs))
     prepare = [
@@ -81,7 +82,7 @@ def logistic_baseline(features: DataFrame, artifacts_dir: str) -> DataFrame:
 def expected_goals(features: DataFrame, artifacts_dir: str) -> DataFrame:
     """Validation goals as a Poisson regression per side expects them, saved as ``goals_model``."""
     scored = features.where(has_both_teams()).where("fthg >= 0 AND ftag >= 0")
-    labels = [f"least({goals}, {MAX_CREDIBLE_GOALS}) AS {goals}_label" for goals in _EXPECTED]
+    labels = [f"least({goals}, {MAX_GOALS}) AS {goals}_label" for goals in _EXPECTED]
     # Newton steps converge quadratically: after one below `tol`, the error is about its square.
     options = {"family": "poisson", "regParam": RIDGE, "tol": 0.01}
     regressions = [
@@ -89,5 +90,5 @@ def expected_goals(features: DataFrame, artifacts_dir: str) -> DataFrame:
         for goals, name in _EXPECTED.items()
     ]
     rows = scored.selectExpr("split", *ROW_ID, *_EXPECTED, *FORM_COLUMNS, *labels)
-    expected = _fit_and_apply(rows, regressions, f"{artifacts_dir}/goals_model", MAX_CREDIBLE_GOALS)
+    expected = _fit_and_apply(rows, regressions, f"{artifacts_dir}/goals_model", MAX_FORM)
     return expected.select(*ROW_ID, *_EXPECTED, *_EXPECTED.values())

@@ -85,8 +85,14 @@ def settle_forecasts(forecasts: DataFrame, history: DataFrame, out_dir: str) ->
     """Upsert new and changed settlements into ``settled_forecasts``, by model and match."""
     table = Table(history.sparkSession, f"{out_dir}/settled_forecasts", key=FORECAST_KEY)
     settled = settle(standing_forecasts(forecasts), match_results(history)).select(
-        *("forecast_id", "model_name", *MATCH),
-        *("line_id", "outcome", "predicted_result", "prob_outcome", "loss"),
+        "forecast_id",
+        "model_name",
+        *MATCH,
+        "line_id",
+        "outcome",
+        "predicted_result",
+        "prob_outcome",
+        "loss",
     )
     table.upsert(settled.subtract(table.read()) if table.exists() else settled)
     return table.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.analytics import elo, ratings, standings, streaks
-from matchform.analytics.standings import CONTEST
+from matchform.functions.matches import CONTEST
 from matchform.jobs.model import OutcomeModel
 from matchform.jobs.predict import score_fixtures
 from matchform.plans.common import history_and_fixtures, results, stored_results

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.features.lines import dated, sides, with_match_day
-from matchform.functions.matches import MATCH, encode_result, has_both_teams, outcome
+from matchform.functions.matches import CONTEST, MATCH, encode_result, has_both_teams, outcome
 from matchform.results.resolve import complete_lines
 from matchform.sources.scratch import materialize
 
@@ -63,9 +63,8 @@ def missing_return_matches(results: DataFrame, min_returned: float = 0.9) -> Dat
     season counts as finished once the share ``min_returned`` of its pairs have met at both venues,
     which leaves out cups, friendlies and running seasons.
     """
-    contest = ["competition", "season"]
-    pairs = results.dropna(subset=contest).groupBy(
-        *contest, F.least(*MATCH[1:]).alias("one"), F.greatest(*MATCH[1:]).alias("other")
+    pairs = results.dropna(subset=CONTEST).groupBy(
+        *CONTEST, F.least(*MATCH[1:]).alias("one"), F.greatest(*MATCH[1:]).alias("other")
     )
     pairs = pairs.agg(
         F.expr("any(home_team < away_team) AS one_hosted"),
@@ -73,13 +72,13 @@ def missing_return_matches(results: DataFrame, min_returned: float = 0.9) -> Dat
         F.min("match_day").alias("reverse_match_day"),
     )
     pairs, returned = materialize(pairs), F.expr("one_hosted AND other_hosted")
-    seasons = pairs.groupBy(*contest).agg(F.avg(returned.cast("int")).alias("returned_share"))
+    seasons = pairs.groupBy(*CONTEST).agg(F.avg(returned.cast("int")).alias("returned_share"))
     finished = materialize(seasons.where(F.col("returned_share") >= min_returned))
     return (
         pairs.where(~returned)
-        .join(finished, contest)
+        .join(finished, CONTEST)
         .selectExpr(
-            *contest,
+            *CONTEST,
             "IF(one_hosted, other, one) AS home_team",
             "IF(one_hosted, one, other) AS away_team",
             "reverse_match_day",

@@ -10,8 +10,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the join partitions of a hot team even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A boosted fit checkpoints its rows repeatedly; let Spark drop the copies no longer in use.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -45,10 +45,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, fresh_folder(rows.sparkSession, "table"))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of rows in the shared folder, keeping their partitions as they are."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = locate(spark, own_folder)
+    system.delete(location, True)
+
+
+class RollingCheckpoint:
+    """The cached state of a loop. It rests on a checkpoint, so a lost executor only rereads.
+
+    Each new state replaces the checkpoint that this object made before, so a long loop holds at
+    most two copies. The last goes when the ``with`` block ends.
+    """
+
+    def __init__(self):
+        self.rows: DataFrame | None = None
+        self._folder: str | None = None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._release()
+
+    def advance(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may derive from the present state, the new one."""
+        shared_folder(rows.sparkSession)
+        stored = rows.checkpoint()
+        self._release()
+        self._folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        self.rows = stored.persist()
+
+    def _release(self) -> None:
+        if self.rows is not None:
+            self.rows.unpersist()
+            _remove(self.rows.sparkSession, self._folder)
 
 
 class Workspace:
@@ -63,8 +93,7 @@ class Workspace:
         return self
 
     def __exit__(self, *failure) -> None:
-        system, location = locate(self._spark, self._folder)
-        system.delete(location, True)
+        _remove(self._spark, self._folder)
 
     def save(self, rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
         """Write one step. The same job counts its ``rows`` and evaluates the given aggregates."""

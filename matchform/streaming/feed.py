@@ -54,7 +54,10 @@ class LiveResults(StreamJob):
             *MATCH,
             "IF(kind = 'result', 'played', 'void') AS status",
             *[f"IF(kind = 'result', {goals}, NULL) AS {goals}" for goals in ("fthg", "ftag")],
-            *("competition", "season", *MESSAGE_ORDER, "1L AS messages"),
+            "competition",
+            "season",
+            *MESSAGE_ORDER,
+            "1L AS messages",
         )
         self.results.merge(words, combine, batch_id)
 

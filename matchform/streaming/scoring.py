@@ -33,8 +33,11 @@ class LiveScoring(StreamJob):
 
         self.unscored.append(unscored_lines(batch, self.model.teams), batch_id)
         scored = self.model.predict(look_up_form(batch, self.form)).selectExpr(
-            *(*MATCH, "predicted_result", *PROBABILITIES),
-            *("1L AS announcements", "line_id AS last_line_id"),
+            *MATCH,
+            "predicted_result",
+            *PROBABILITIES,
+            "1L AS announcements",
+            "line_id AS last_line_id",
         )
         self.predictions.merge(scored, combine, batch_id)
 

@@ -6,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from matchform.sources import versioned
-from matchform.sources.scratch import Workspace, materialize, shared_folder
+from matchform.sources.scratch import RollingCheckpoint, Workspace, materialize, shared_folder
 from matchform.sources.versioned import Table, Versions
 from tests.support import frame, tuples
 
@@ -87,6 +87,19 @@ def test_a_workspace_removes_its_own_steps_and_nothing_else(spark):
     assert [path.name.split("-")[0] for path in set(shared.iterdir()) ^ before] == ["table"]
 
 
+def test_a_loop_keeps_only_its_latest_checkpoint(spark):
+    def checkpoints() -> int:
+        return len(list(Path(shared_folder(spark)).glob("*/rdd-*")))
+
+    with RollingCheckpoint() as state:
+        state.advance(spark.range(3))
+        for _ in range(2):
+            state.advance(state.rows.selectExpr("2 * id AS id"))
+        spark.catalog.clearCache()
+        assert tuples(state.rows) == [(0,), (4,), (8,)] and checkpoints() == 1
+    assert checkpoints() == 0
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
