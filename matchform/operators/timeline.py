@@ -11,22 +11,30 @@ from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchform.session import cluster_width
 
-# A key with no more rows than this setting is never cut.
-MIN_HOT_ROWS_SETTING = "spark.matchform.timeline.minHotRows"
-MIN_HOT_ROWS = 50_000
-# A key is hot above this part of a task's fair share of the rows.
-HOT_SHARE = 1 / 2
+# A key is hot above this part of one core's share of the rows, reckoning with at least 8 cores.
+HOT_SHARE, MIN_WIDTH = 1 / 2, 8
+# Whatever its share, a key stays whole below the first size and is cut above the second.
+MIN_HOT_ROWS, MAX_WHOLE_ROWS = 50_000, 5_000_000
+MAX_WHOLE_ROWS_SETTING = "spark.matchform.timeline.maxWholeRows"
 # A key that is just hot shows this often in the sample, and is cut after every so many showings.
 SAMPLES_PER_HOT_KEY, SAMPLES_PER_SEGMENT = 256, 64
-# Wider clusters get longer segments, which bounds the sample at 2^20 rows and the cuts at 2^14.
+# No key is cut finer than for this width, which bounds the sample at 2^20 rows
+# and the broadcast cuts at 2^14.
 MAX_WIDTH = 2048
 
 
+def _hot_rows(spark: SparkSession, total: int) -> float:
+    """The size above which a key is cut."""
+    by_share = HOT_SHARE * total / max(MIN_WIDTH, cluster_width(spark))
+    largest = int(spark.conf.get(MAX_WHOLE_ROWS_SETTING, str(MAX_WHOLE_ROWS)))
+    return max(min(max(by_share, MIN_HOT_ROWS), largest), HOT_SHARE * total / MAX_WIDTH)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """How rows are grouped (``key``), ordered (``order``, unique within a key) and cut.
@@ -47,9 +55,8 @@ class Timeline:
         ``rows`` need only resemble what will be scanned, so a cheaper stand-in will do. The sample
         is drawn by a hash of ``draw_by``; if those are stored columns, it is drawn in the scan.
         """
-        spark, total = rows.sparkSession, rows.count()
-        floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-        hot_rows = max(floor, HOT_SHARE * total / min(cluster_width(spark), MAX_WIDTH))
+        total = rows.count()
+        hot_rows = _hot_rows(rows.sparkSession, total)
         if total <= hot_rows:
             return cls(key, order)
 

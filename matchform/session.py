@@ -26,9 +26,11 @@ def build_session(
 
 
 def cluster_width(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle is expected to spread."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks can run at once, or could once an elastic cluster has grown."""
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
 
 
 def spread(rows: DataFrame, *key: str, waves: int = 1) -> DataFrame:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from matchform.operators.timeline import MIN_HOT_ROWS_SETTING
+from matchform.operators.timeline import MAX_WHOLE_ROWS_SETTING
 from matchform.session import build_session
 from tests.made_up import write_awkward_tables
 from tests.support import configured
@@ -47,5 +47,5 @@ def out_dir(tmp_path) -> str:
 @pytest.fixture
 def hot_keys_cut(spark):
     """Treat even small keys as hot, so that small inputs take the path of very large ones."""
-    with configured(spark, {MIN_HOT_ROWS_SETTING: "1", "spark.sql.shuffle.partitions": "16"}):
+    with configured(spark, {MAX_WHOLE_ROWS_SETTING: "5"}):
         yield
