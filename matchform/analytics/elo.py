@@ -1,8 +1,9 @@
 """Elo ratings, kept separately in every competition.
 
 Each result changes the ratings that the next one starts from, so connected results have to be taken
-in order. Spark sorts them, and a task streams through its share holding only the current ratings.
-A very large competition is first divided into its groups of teams that never meet.
+in order: Spark sorts them and a task streams through them. A competition that is too large for one
+task is divided into its groups of teams that never meet, which are rated side by side. A group that
+is still too large is rated in consecutive slices, with a stored table of ratings in between.
 """
 
 from collections.abc import Iterator
@@ -13,34 +14,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchform.features.lines import sides
 from matchform.functions.matches import MATCH
 from matchform.operators.components import connected_components
-from matchform.sources.scratch import materialize
+from matchform.operators.latest import latest_per_key
+from matchform.operators.timeline import Timeline
+from matchform.sources.scratch import Workspace, fresh_folder
+from matchform.sources.versioned import Table
 
 # A newcomer's rating, the home team's bonus, the gap that means odds of 10:1, and the stake.
 START, HOME_BONUS, SCALE, STAKE = 1500.0, 60.0, 400.0, 20.0
 UNRATED_COMPETITION = "FRIENDLY"
-# Below this many results, rating a competition whole is quicker than dividing it.
-MAX_UNDIVIDED_RESULTS = 5_000_000
+# The most results of one competition that a task takes in one go.
+MAX_SEQUENCE = 2_000_000
 
-_KEPT = ["line_id", "competition", *MATCH]
-_ADDED = ["home_elo", "away_elo", "home_expected"]
+_ORDER = ["match_day", "line_id"]
+_GIVEN = ["line_id", "competition", *MATCH, "score"]
+_RATED = ["home_elo", "away_elo", "home_expected"]
 
 
-def _with_division(results: DataFrame) -> DataFrame:
-    """Add ``division``: results of a competition that differ in it can't affect each other."""
-    large = results.groupBy("competition").count().where(F.col("count") > MAX_UNDIVIDED_RESULTS)
-    if large.isEmpty():
-        return results.withColumn("division", F.xxhash64("competition"))
-    host, guest = (F.expr(f"struct(competition, {team} AS team)") for team in MATCH[1:])
-    crowded = results.join(materialize(large), "competition", "left_semi")
-    groups = connected_components(crowded.select(host.alias("a"), guest.alias("b")))
-    placed = results.join(groups, host == F.col("node"), "left")
-    return placed.withColumn("division", F.xxhash64("competition", "component"))
-
-
-def _play(ratings: list[float], hosts: list[int], guests: list[int], scores: list[float]):
-    """Apply results in order to ``ratings``; yield the three added values of each in turn."""
+def _play(
+    ratings: list[float], hosts: list[int], guests: list[int], scores: list[float]
+) -> Iterator[tuple[float, float, float]]:
+    """Apply results in order to ``ratings``, yielding the rated values of each."""
     for host, guest, score in zip(hosts, guests, scores):
         home, away = ratings[host], ratings[guest]
         expected = 1 / (1 + 10 ** ((away - home - HOME_BONUS) / SCALE))
@@ -49,23 +45,78 @@ def _play(ratings: list[float], hosts: list[int], guests: list[int], scores: lis
         yield home, away, expected
 
 
-def _rate_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rate_run(run: pa.RecordBatch, known: dict[str, float]) -> pa.RecordBatch:
+    """Rate consecutive results of one division, updating the ``known`` ratings of its teams."""
+    teams = pa.concat_arrays([run["home_team"], run["away_team"]]).dictionary_encode()
+    names, numbers = teams.dictionary.to_numpy(zero_copy_only=False), teams.indices.to_numpy()
+    starts = np.empty(len(names))
+    starts[numbers] = np.concatenate([run["home_start"], run["away_start"]])
+    ratings = list(map(known.get, names, starts.tolist()))
+    played = _play(ratings, *numbers.reshape(2, -1).tolist(), run["score"].to_numpy().tolist())
+    rated = np.fromiter(chain.from_iterable(played), float).reshape(-1, len(_RATED))
+    known.update(zip(names, ratings))
+    return pa.record_batch([*run.select(_GIVEN).columns, *rated.T], names=_GIVEN + _RATED)
+
+
+def _rate_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, known = None, {}
     for batch in batches:
         competitions = batch["competition"].dictionary_encode().indices
         ends = np.flatnonzero(np.diff(competitions) | np.diff(batch["division"])) + 1
         for start, end in pairwise([0, *ends, len(batch)]):
-            part = batch.slice(start, end - start)
-            if (group := (part["competition"][0], part["division"][0])) != current:
-                current, known = group, {}
-            teams = pa.concat_arrays([part["home_team"], part["away_team"]]).dictionary_encode()
-            names = teams.dictionary.to_numpy(zero_copy_only=False)
-            ratings = [known.get(name, START) for name in names]
-            hosts, guests = teams.indices.to_numpy().reshape(2, -1).tolist()
-            played = _play(ratings, hosts, guests, part["score"].to_numpy().tolist())
-            added = np.fromiter(chain.from_iterable(played), float).reshape(-1, len(_ADDED))
-            known.update(zip(names, ratings))
-            yield pa.record_batch([*part.select(_KEPT).columns, *added.T], names=_KEPT + _ADDED)
+            run = batch.slice(start, end - start)
+            if (division := (run["competition"][0], run["division"][0])) != current:
+                current, known = division, {}
+            yield _rate_run(run, known)
+
+
+def _rate(results: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
+    """Rate each ``division`` of each competition in order, from the teams' earlier ``ratings``."""
+    for side in ("home", "away"):
+        team, start = f"{side}_team", f"{side}_start"
+        if ratings is None:
+            results = results.withColumn(start, F.lit(START))
+        else:
+            earlier = ratings.selectExpr("competition", f"team AS {team}", f"rating AS {start}")
+            results = results.join(earlier, ["competition", team], "left").fillna({start: START})
+    ordered = (
+        results.select(*_GIVEN, "division", "home_start", "away_start")
+        .repartition("competition", "division")
+        .sortWithinPartitions("competition", "division", *_ORDER)
+    )
+    schema = results.selectExpr(*_GIVEN, *[f"double(NULL) AS {name}" for name in _RATED]).schema
+    return ordered.mapInArrow(_rate_partition, schema)
+
+
+def _ratings_after(rated: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    gain = STAKE * F.expr("score - home_expected")
+    rating = F.when(F.col("is_away"), F.col("away_elo") - gain).otherwise(F.col("home_elo") + gain)
+    ratings = sides(rated).select("competition", "team", *_ORDER, rating.alias("rating"))
+    if earlier is not None:
+        ratings = ratings.unionByName(earlier)
+    return latest_per_key(ratings, ["competition", "team"], _ORDER)
+
+
+def _divided(results: DataFrame, large: DataFrame) -> DataFrame:
+    """Give the results of the ``large`` competitions one ``division`` per connected group."""
+    host, guest = (F.expr(f"struct(competition, {team} AS team)") for team in MATCH[1:])
+    crowded = results.join(large, "competition", "left_semi")
+    groups = connected_components(crowded.select(host.alias("a"), guest.alias("b")))
+    placed = results.join(groups, host == F.col("node"), "left")
+    return placed.select(*_GIVEN, F.xxhash64("component").alias("division"))
+
+
+def _rate_in_slices(divided: DataFrame, workspace: Workspace) -> DataFrame:
+    timeline = Timeline.measure(divided, ["competition", "division"], _ORDER, draw_by=["line_id"])
+    numbered = timeline.scan(divided, totals={"earlier": F.lit(1)})
+    sliced, figures = workspace.save(
+        numbered.withColumn("slice", F.expr(f"earlier DIV {MAX_SEQUENCE}")), last=F.max("slice")
+    )
+    rated, ratings = Table(divided.sparkSession, fresh_folder(divided.sparkSession, "elo")), None
+    for number in range(figures["last"] + 1):
+        part = rated.append(_rate(sliced.where(F.col("slice") == number), ratings))
+        ratings, _ = workspace.save(_ratings_after(part, ratings))
+    return rated.read()
 
 
 def elo_ratings(results: DataFrame) -> DataFrame:
@@ -73,9 +124,12 @@ def elo_ratings(results: DataFrame) -> DataFrame:
 
     ``results`` is read more than once.
     """
-    rated = results.where(F.col("competition") != UNRATED_COMPETITION)
-    rated = _with_division(rated.selectExpr(*_KEPT, "(sign(fthg - ftag) + 1) / 2 AS score"))
-    ordered = rated.select(*_KEPT, "division", "score").repartition("division")
-    ordered = ordered.sortWithinPartitions("division", "competition", "match_day", "line_id")
-    schema = rated.selectExpr(*_KEPT, *[f"double(NULL) AS {name}" for name in _ADDED]).schema
-    return ordered.mapInArrow(_rate_in_order, schema)
+    competitive = results.where(F.col("competition") != UNRATED_COMPETITION)
+    given = competitive.withColumn("score", F.expr("(sign(fthg - ftag) + 1) / 2")).select(*_GIVEN)
+    large = given.groupBy("competition").count().where(F.col("count") > MAX_SEQUENCE)
+    if large.isEmpty():
+        return _rate(given.withColumn("division", F.lit(0))).drop("score")
+    with Workspace(results.sparkSession) as workspace:
+        large, _ = workspace.save(large)
+        divided, _ = workspace.save(_divided(given, large))
+        return _rate_in_slices(divided, workspace).drop("score")

@@ -40,7 +40,8 @@ def publish_results(history: DataFrame, out_dir: str) -> DataFrame:
 def merge_result_feed(history: DataFrame, feed: DataFrame, out_dir: str) -> DataFrame:
     """Apply the feed to ``merged_results``, which starts from the history's results.
 
-    Only rows that change are written, so applying a feed again changes nothing.
+    Only rows that change are written, so applying a feed again changes nothing. ``feed`` must hold
+    all messages so far about the matches that it mentions; for a live feed see ``streaming``.
     """
     spark = history.sparkSession
     table = Table(spark, f"{out_dir}/merged_results", key=MATCH)
@@ -58,7 +59,7 @@ def refresh_match_features(
     """Apply the feed to ``match_features`` and return the rows whose form it changed.
 
     The table starts from the history's results. It keeps each match's score, so later refreshes
-    need only the table and the feed.
+    need only the table, the feed and the same ``window``.
     """
     table = Table(history.sparkSession, f"{out_dir}/match_features", key=MATCH)
     if not table.exists():

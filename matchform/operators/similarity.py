@@ -6,6 +6,7 @@ stretches crowd such a bucket. A crowded bucket isn't paired off but searched ag
 on the masked text alone, which is about a third as long and still at most two edits apart.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from itertools import combinations, product
 
@@ -23,7 +24,7 @@ SPARSE_BUCKET = 32
 _GROWTHS = [pair for pair in product(range(-2, 3), repeat=2) if sum(map(abs, pair)) <= MAX_EDITS]
 
 
-def _table(names: str, rows) -> str:
+def _once_for_each(names: str, rows: Iterable[tuple[int, ...]]) -> str:
     return f"inline(array({', '.join(f'struct{row}' for row in rows)})) AS ({names})"
 
 
@@ -32,12 +33,12 @@ def _masked(strings: DataFrame) -> DataFrame:
 
     Known strings are cut evenly. A query is cut as every known string that it could stem from.
     """
-    strings = spread(strings, "text").selectExpr("*", _table("grow_i, grow_j", _GROWTHS))
+    strings = spread(strings, "text").selectExpr("*", _once_for_each("grow_i, grow_j", _GROWTHS))
     return (
         strings.where("is_query OR (grow_i = 0 AND grow_j = 0)")
         .selectExpr("*", "length(rest) - grow_i - grow_j AS size")
         .where("size >= 0")
-        .selectExpr("*", _table("i, j", combinations(range(PIECES), 2)))
+        .selectExpr("*", _once_for_each("i, j", combinations(range(PIECES), 2)))
         .selectExpr(
             "*",
             f"int(i * size DIV {PIECES}) AS from_i",
@@ -57,6 +58,23 @@ def _masked(strings: DataFrame) -> DataFrame:
     )
 
 
+def _shared_buckets(masked: DataFrame) -> DataFrame:
+    """The buckets that hold both a query and a known string, and whether they are ``crowded``."""
+    # Nothing more can be masked in two characters, and such strings are true neighbours.
+    crowded = F.expr(
+        f"least(count_if(is_query), count_if(NOT is_query)) > {SPARSE_BUCKET}"
+        f" AND max(IF(is_query, 0, length(rest))) > {MAX_EDITS} AS crowded"
+    )
+    shared = F.expr("any(is_query) AND any(NOT is_query) AS shared")
+    return masked.groupBy("bucket").agg(crowded, shared).where("shared").drop("shared")
+
+
+def _pairs(strings: DataFrame) -> DataFrame:
+    asked = strings.where("is_query").selectExpr("bucket", "text AS query")
+    offered = strings.where("NOT is_query").selectExpr("bucket", "text AS known")
+    return asked.join(offered, "bucket").drop("bucket")
+
+
 def similar_strings(queries: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs of a ``query`` and a ``known`` string within two edits, with their ``distance``.
 
@@ -66,29 +84,13 @@ def similar_strings(queries: DataFrame, known: DataFrame) -> DataFrame:
     strings = strings.unionByName(known.toDF("text").withColumn("is_query", F.lit(False)))
     strings = strings.dropna().distinct().selectExpr("*", "0L AS bucket", "text AS rest")
     with Workspace(queries.sparkSession) as workspace:
-        candidates = []
-        while True:
+        candidates, any_crowded = [], True
+        while any_crowded:
             masked = _masked(strings)
-            # Nothing more can be masked in two characters, and such strings are true neighbours.
-            crowded = F.expr(
-                f"least(count_if(is_query), count_if(NOT is_query)) > {SPARSE_BUCKET}"
-                f" AND max(IF(is_query, 0, length(rest))) > {MAX_EDITS} AS crowded"
-            )
-            shared = F.expr("any(is_query) AND any(NOT is_query) AS shared")
-            buckets, figures = workspace.save(
-                masked.groupBy("bucket").agg(crowded, shared).where("shared"),
-                crowded=F.count_if("crowded"),
-            )
-            strings = masked.join(buckets, "bucket")
-            if figures["crowded"]:
-                strings, _ = workspace.save(strings.distinct())
-            sparse = strings.where("NOT crowded")
-            asked = sparse.where("is_query").selectExpr("bucket", "text AS query")
-            offered = sparse.where("NOT is_query").selectExpr("bucket", "text AS known")
-            candidates.append(asked.join(offered, "bucket").drop("bucket"))
-            if not figures["crowded"]:
-                break
-            strings = strings.where("crowded").select("is_query", "text", "bucket", "rest")
+            buckets, figures = workspace.save(_shared_buckets(masked), crowded=F.bool_or("crowded"))
+            placed, _ = workspace.save(masked.join(buckets, "bucket").distinct())
+            candidates.append(_pairs(placed.where("NOT crowded")))
+            strings, any_crowded = placed.where("crowded"), figures["crowded"]
 
         pairs = reduce(DataFrame.unionByName, candidates)
         measured = pairs.withColumn("distance", F.levenshtein("query", "known", MAX_EDITS))

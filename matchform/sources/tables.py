@@ -1,6 +1,7 @@
 """The input tables: one ``<name>.parquet`` file or folder each, side by side in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _FIXTURE = "match_date string, home_team string, away_team string"
 _SCORE = "fthg int, ftag int, ftr string"
@@ -44,10 +45,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark skips those dated a week back."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read one input table as a stream of the files that it has and that are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern; the pattern also serves a table that is one file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

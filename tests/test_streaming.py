@@ -1,5 +1,6 @@
 """Streams end with the rows of their SQL, however they are batched, stopped and resumed."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -63,11 +64,13 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
         assert_matches_sql(matches, results_sql.LOAD_SEASON_FILES, awkward_dir)
 
 
-def test_files_are_loaded_as_they_appear_on_storage(spark, tmp_path, out_dir):
+def test_files_are_loaded_as_they_appear_however_old(spark, tmp_path, out_dir):
     (tmp_path / "in" / "north").mkdir(parents=True)
     files = watch_season_files(spark, f"{tmp_path}/in")
     for name, text in (("Train1.csv", "Date,FTHG,FTAG\n1/8/20,1,0\nTBC,1,1"), ("Test.csv", "Date")):
         (tmp_path / "in" / "north" / name).write_text(text)
+        if name == "Test.csv":
+            os.utime(tmp_path / "in" / "north" / name, (1e9, 1e9))
         ledger = SeasonFileLoader(spark, out_dir).catch_up(files)
     counts = ledger.select("file_name", "records", "scored_records")
     assert tuples(counts) == [("Test.csv", 0, 0), ("Train1.csv", 2, 1)]
