@@ -25,8 +25,8 @@ from matchform.sources.versioned import Table
 # A newcomer's rating, the home team's bonus, the gap that means odds of 10:1, and the stake.
 START, HOME_BONUS, SCALE, STAKE = 1500.0, 60.0, 400.0, 20.0
 UNRATED_COMPETITION = "FRIENDLY"
-# The most results of one competition that a task takes in one go.
-MAX_SEQUENCE = 2_000_000
+# The most results of one competition that a task takes in one go: about a minute's work.
+MAX_SEQUENCE = 10_000_000
 
 _ORDER = ["match_day", "line_id"]
 _GIVEN = ["line_id", "competition", *MATCH, "score"]

@@ -9,7 +9,6 @@ from matchform.functions.probabilities import PROBABILITIES
 from matchform.jobs.model import OutcomeModel
 from matchform.jobs.predict import unscored_lines
 from matchform.operators.latest import latest_per_key
-from matchform.sources.scratch import materialize
 from matchform.streaming.job import StreamJob
 
 
@@ -22,7 +21,7 @@ class LiveScoring(StreamJob):
     def __init__(self, spark: SparkSession, out_dir: str, model: OutcomeModel, history: DataFrame):
         super().__init__(spark, out_dir)
         self.model = model
-        self.form = materialize(recorded_form(history, model.window))
+        self.form = self.table("history_form").replace(recorded_form(history, model.window))
         self.unscored = self.table("unscored_lines")
         self.predictions = self.table("predictions", key=MATCH)
 
