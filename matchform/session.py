@@ -34,7 +34,7 @@ def cluster_width(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *key: str, waves: int = 1) -> DataFrame:
-    """Partition rows by ``key`` over the whole cluster, ahead of work that is heavy for its bytes.
+    """Deal rows, by ``key`` if given, over the cluster ahead of work that is heavy for its bytes.
 
     Left alone, Spark would merge the small partitions and leave most cores idle. Several ``waves``
     of tasks even out work that differs much between keys.
