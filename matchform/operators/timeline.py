@@ -22,9 +22,9 @@ HOT_SHARE, MIN_WIDTH = 1 / 2, 8
 MIN_HOT_ROWS, MAX_WHOLE_ROWS = 50_000, 5_000_000
 MAX_WHOLE_ROWS_SETTING = "spark.matchform.timeline.maxWholeRows"
 # A key that is just hot shows this often in the sample, and is cut after every so many showings.
-SAMPLES_PER_HOT_KEY, SAMPLES_PER_SEGMENT = 256, 64
+SAMPLES_PER_HOT_KEY, SAMPLES_PER_SEGMENT = 256, 16
 # No key is cut finer than for this width, which bounds the sample at 2^20 rows
-# and the broadcast cuts at 2^14.
+# and the broadcast cuts at 2^16.
 MAX_WIDTH = 2048
 
 
