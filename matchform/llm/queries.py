@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.bpe import ByteBpe
+from matchform.llm.class_lm import ClassModel
 from matchform.llm.columns import in_fold
 from matchform.llm.exact_dedup import build_index
 from matchform.llm.html_text import main_text
 from matchform.llm.language import LanguageProfiles
 from matchform.llm.licenses import scan_licenses
+from matchform.llm.near_dedup import near_duplicate_classes
+from matchform.llm.neighbours import NeighbourIndex
 from matchform.llm.packing import ID_BYTES, pack_documents
 from matchform.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
@@ -63,6 +66,25 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_index(read_corpus(spark, data_dir).select("doc_id", "text")).verdicts()
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies: five-word shingles and a similarity of 0.8 or more."""
+    return near_duplicate_classes(read_corpus(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a class-based model of six sevenths of them."""
+    docs = read_corpus(spark, data_dir)
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    scores = ClassModel.fit(docs.where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return NeighbourIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every web page."""
     pages = read_corpus(spark, data_dir, "pages")
