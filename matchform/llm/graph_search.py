@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.arrays import Batches, mix, places_in_rows
@@ -31,7 +31,7 @@ from matchform.llm.blocks import (
 from matchform.sources.scratch import Workspace, materialize
 
 # A query visits this many nodes in its first hop, and several times as many in each later one.
-FIRST_STRIDE = 16
+FIRST_STRIDE, MAX_STRIDE = 16, 512
 STRIDE_GROWTH = 3
 
 _FLOATS_AT_ONCE = 1 << 20
@@ -143,8 +143,28 @@ def search_graph(
             if not seen["under_way"]:
                 beams = state.where("kind = 'beam'")
                 return materialize(beams.mapInArrow(best_of_beams, "query bigint, node bigint"))
-            search = replace(search, stride=min(search.stride * STRIDE_GROWTH, search.beam))
+            search = replace(search, stride=min(search.stride * STRIDE_GROWTH, MAX_STRIDE))
             at_home = F.col("kind").isin("queries", "beam")
             met = join_blocks(edges, state.where(~at_home), search.visit)
             measured = join_blocks(points, met, search.measure)
             state = join_blocks(state.where(at_home), measured, search.choose)
+
+
+def search_exhaustively(
+    points: DataFrame, layout: Layout, sample: dict[int, list[float]], wanted: int
+) -> DataFrame:
+    """The true ``wanted`` nearest nodes of a few queries, to hold a graph search against."""
+
+    def measure_all(batches: Batches) -> Batches:
+        for data in (data for batch in batches for data in batch["data"]):
+            block = np.frombuffer(data.as_buffer(), layout.point)
+            vectors, nodes = block["vector"].astype(np.float64), block["node"].astype(np.int64)
+            for query, vector in sample.items():
+                distances = np.linalg.norm(vectors - vector, axis=1)
+                best = np.argsort(distances, kind="stable")[:wanted]
+                columns = [np.full(len(best), query), nodes[best], distances[best]]
+                yield pa.record_batch(columns, names=["query", "node", "distance"])
+
+    measured = points.mapInArrow(measure_all, "query bigint, node bigint, distance double")
+    place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "node"))
+    return measured.withColumn("place", place).where(F.col("place") <= wanted)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.blocks import Layout, deal_points
-from matchform.llm.graph_search import search_graph
+from matchform.llm.graph_search import search_exhaustively, search_graph
 from matchform.llm.nn_descent import build_graph
 from matchform.operators.numbering import number_rows
 from matchform.session import cluster_width
@@ -23,6 +23,9 @@ MIN_BLOCK_NODES = 1024
 # is overrun even if they all head for the same nodes.
 QUERIES_PER_BLOCK = 256
 MAX_WAVE = 1 << 18
+# Recall is measured on this many queries, drawn by hash. The beam is widened up to the maximum.
+RECALL_SAMPLE = 128
+MAX_BEAM = 1 << 14
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str, vector_type: str) -> DataFrame:
@@ -89,21 +92,25 @@ class NeighbourIndex:
         queries: DataFrame,
         k: int = 10,
         beam: int = 384,
+        min_recall: float = 0.95,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
     ) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, the id, ``score``.
 
-        The score is the exact distance in double precision, and ties go to the smaller id. A wider
-        ``beam`` finds more of the true neighbours. The row with the query's own id and vector is
-        left out, and rows that repeat both count once. Queries that couldn't be indexed get no
-        rows, and so do all queries of an empty index.
+        The score is the exact distance in double precision, and ties go to the smaller id. The row
+        with the query's own id and vector is left out, and rows that repeat both count once.
+        Queries that couldn't be indexed get no rows, and so do all queries of an empty index.
+
+        A sample of the queries is also answered by brute force. The ``beam`` is doubled until the
+        search finds ``min_recall`` of their true neighbours; ``sample_recall`` is what it found.
         """
         queries = _usable(queries, id_column, vector_column, dict(self.rows.dtypes)["vector"])
         queries = queries.where(F.size("vector") == self.layout.dimensions).distinct()
         entries = self.nodes.withColumnRenamed("node", "entry")
-        queries = number_rows(queries.join(entries, "vector", "left"), ["id", "vector"], "query", 0)
-        found = self._nearest_nodes(queries, beam, k + 1)
+        queries = queries.join(entries, "vector", "left").withColumn("lot", F.xxhash64("id"))
+        queries = number_rows(queries, ["lot", "id", "vector"], "query", start=0)
+        found, recall = self._nearest_nodes(queries, k + 1, beam, min_recall)
 
         # Of the rows that share a vector, only those with the smallest ids can be among the nearest.
         by_id = Window.partitionBy("vector").orderBy("id")
@@ -120,16 +127,33 @@ class NeighbourIndex:
             .withColumn("rank", F.row_number().over(by_distance))
             .where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_column), "score")
+            .withColumn("sample_recall", F.lit(recall))
         )
 
-    def _nearest_nodes(self, queries: DataFrame, beam: int, wanted: int) -> DataFrame:
-        count = queries.count() if self.layout.nodes else 0
+    def _nearest_nodes(
+        self, queries: DataFrame, wanted: int, beam: int, min_recall: float
+    ) -> tuple[DataFrame, float]:
+        """The pairs of ``query`` and ``node``, and the recall with which the first wave found them."""
+        count = queries.count()
+        if not count or not self.layout.nodes:
+            return queries.selectExpr("query", "query AS node").where(F.lit(False)), 1.0
         size = min(QUERIES_PER_BLOCK * self.layout.blocks, MAX_WAVE)
-        found = [queries.selectExpr("query", "query AS node").where(F.lit(False))]
-        for first in range(0, count, size):
+        graph = self.points, self.edges, self.layout
+
+        def search_wave(first: int) -> DataFrame:
             wave = queries.withColumn("node", F.col("query") - first)
             wave = wave.where(F.col("node").between(0, size - 1))
-            graph = self.points, self.edges, self.layout
             nearest = search_graph(*graph, wave, size // QUERIES_PER_BLOCK, beam, wanted)
-            found.append(nearest.withColumn("query", F.col("query") + first))
-        return reduce(DataFrame.unionByName, found)
+            return nearest.withColumn("query", F.col("query") + first)
+
+        sampled = F.col("query") < min(RECALL_SAMPLE, size)
+        sample = dict(queries.where(sampled).select("query", "vector").collect())
+        truth = search_exhaustively(self.points, self.layout, sample, wanted)
+        truth = set(truth.where("distance > 0").select("query", "node").collect())
+        while True:
+            found = search_wave(0)
+            recall = 1 - len(truth - set(found.where(sampled).collect())) / max(len(truth), 1)
+            if recall >= min_recall or beam >= min(self.layout.nodes, MAX_BEAM):
+                later = map(search_wave, range(size, count, size))
+                return reduce(DataFrame.unionByName, later, found), recall
+            beam *= 2

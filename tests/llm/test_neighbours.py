@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from matchform.llm import neighbours, queries
 from matchform.llm.neighbours import NeighbourIndex
@@ -10,7 +11,7 @@ from tests.support import assert_same_rows, frame
 VECTORS = "vec_id bigint, embedding array<double>"
 
 
-def brute_force(rows: list[tuple], length: int, every: int = 100) -> list[tuple]:
+def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     usable = {
         (number, tuple(vector))
         for number, vector in rows
@@ -18,7 +19,7 @@ def brute_force(rows: list[tuple], length: int, every: int = 100) -> list[tuple]
         if None not in vector and any(vector) and all(map(math.isfinite, vector))
     }
     found = []
-    for query in (row for row in usable if row[0] % every == 0):
+    for query in (row for row in usable if row[0] % 100 == 0):
         ranked = sorted((math.dist(query[1], vector), n) for n, vector in usable - {query})[:10]
         found += [(query[0], rank, n, distance) for rank, (distance, n) in enumerate(ranked, 1)]
     return found
@@ -38,8 +39,9 @@ def test_recall_on_the_sample_embeddings(spark, data_root):
 
 def test_odd_rows_ties_and_copies_equal_brute_force(spark, odd_corpus):
     expected = brute_force(table_rows(odd_corpus, "embeddings", "vec_id", "embedding"), 6)
-    found = queries.nearest_embeddings(spark, odd_corpus)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    found = queries.nearest_embeddings(spark, odd_corpus).drop("sample_recall")
+    columns = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
+    assert found.dtypes == list(columns.items())
     assert_same_rows(found, expected)
 
 
@@ -51,11 +53,21 @@ def test_the_descent_makes_a_narrow_search_work_across_blocks_and_waves(spark, m
     centres = 20 * draw.normal(size=(20, 8))[draw.integers(-9, 20, 4000).clip(0)]
     rows = list(enumerate((centres + draw.normal(size=centres.shape)).tolist()))
     vectors = frame(spark, VECTORS, rows)
-    found = NeighbourIndex.build(vectors, degree=12).search(vectors.where("vec_id % 100 = 0"), beam=12)
+    index = NeighbourIndex.build(vectors, degree=12)
+    found = index.search(vectors.where("vec_id % 100 = 0"), beam=12, min_recall=0)
     assert recall(found, brute_force(rows, 8)) >= 0.95
 
 
+def test_the_beam_widens_until_the_measured_recall_is_reached(spark):
+    rows = list(enumerate(np.random.default_rng(0).normal(size=(1000, 32)).tolist()))
+    vectors = frame(spark, VECTORS, rows)
+    index, asked = NeighbourIndex.build(vectors, 8, iterations=2), vectors.where("vec_id % 100 = 0")
+    narrow, widened = (index.search(asked, beam=32, min_recall=share) for share in (0, 0.9))
+    reached = [found.first().sample_recall for found in (narrow, widened)]
+    assert reached[0] < 0.9 <= reached[1] == pytest.approx(recall(widened, brute_force(rows, 32)))
+
+
 def test_fewer_rows_than_wanted_are_all_returned(spark):
     index = NeighbourIndex.build(frame(spark, VECTORS, [(1, [3.0, 0.0]), (2, [3.0, -0.0])]))
     found = index.search(frame(spark, VECTORS, [(1, [3.0, 0.0]), (9, [0.0, 4.0])]))
-    assert_same_rows(found, [(1, 1, 2, 0.0), (9, 1, 1, 5.0), (9, 2, 2, 5.0)])
+    assert_same_rows(found.drop("sample_recall"), [(1, 1, 2, 0.0), (9, 1, 1, 5.0), (9, 2, 2, 5.0)])
