@@ -6,7 +6,6 @@ independently and their ids concatenated. Fragments are short and repeat, so a t
 distinct one once, and merges all that are new to it together.
 """
 
-import heapq
 import json
 import re
 from dataclasses import dataclass
@@ -24,17 +23,12 @@ from matchform.llm.arrays import (
     code_points,
     concatenate_rows,
     map_chunks,
-    offsets_of,
     owners_of,
     pack,
     unpack,
 )
 from matchform.llm.columns import text_or_empty
-
-# Ids travel as one binary value per text: little-endian unsigned 32-bit integers.
-ID_TYPE = "<u4"
-# Longer fragments are merged one by one with a heap, which takes n log n steps instead of n * n.
-LONG_FRAGMENT = 48
+from matchform.llm.merges import ID_BYTES, ID_TYPE, Merges, byte_spellings
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # What follows the apostrophe in the contractions that count as words of their own.
@@ -51,12 +45,6 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def _byte_spellings() -> dict[int, int]:
-    """Vocabulary files spell the bytes that don't print as the characters from 256 on."""
-    unprintable = [*range(33), *range(127, 161), 173]
-    return {256 + place: byte for place, byte in enumerate(unprintable)}
-
-
 def _require_plain_byte_level(spec: dict) -> None:
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -78,8 +66,7 @@ class ByteBpe:
 
     tokens: pa.Array
     byte_ids: np.ndarray
-    merge_pairs: pa.Array
-    merged_ids: np.ndarray
+    merges: Merges
     special_ids: dict[bytes, int]
     inside_a_token: np.ndarray
     character_kinds: np.ndarray
@@ -89,7 +76,8 @@ class ByteBpe:
         """Read a tokenizer's JSON file. Executors don't need the file."""
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_plain_byte_level(spec)
-        vocabulary, spellings = spec["model"]["vocab"], _byte_spellings()
+        vocabulary = spec["model"]["vocab"]
+        spellings = {ord(character): byte for byte, character in enumerate(byte_spellings())}
         ids = {name.translate(spellings).encode("latin-1"): n for name, n in vocabulary.items()}
         special_ids = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         by_id = {number: token for token, number in [*ids.items(), *special_ids.items()]}
@@ -100,13 +88,10 @@ class ByteBpe:
         inside_a_token = np.zeros((256, 256), bool)
         inside_a_token[data[:-1][same_token], data[1:][same_token]] = True
 
-        merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        pairs = [vocabulary[left] << 32 | vocabulary[right] for left, right in merges]
         return cls(
             tokens=tokens,
             byte_ids=np.array([ids[bytes([byte])] for byte in range(256)]),
-            merge_pairs=pa.array(pairs, pa.int64()),
-            merged_ids=np.array([vocabulary[left + right] for left, right in merges], np.int64),
+            merges=Merges.from_model(spec["model"]),
             special_ids=special_ids,
             inside_a_token=inside_a_token,
             character_kinds=_character_kinds(),
@@ -187,62 +172,7 @@ class ByteBpe:
     def merge(self, fragments: pa.Array) -> pa.Array:
         """The packed ids of each fragment."""
         data, offsets = unpack(fragments)
-        symbols, owners = self.byte_ids[data], owners_of(offsets)
-        spellings = pa.array(list(self.special_ids), pa.binary())
-        special = pc.is_in(fragments, spellings).to_numpy(zero_copy_only=False)
-        long = ~special & (np.diff(offsets) > LONG_FRAGMENT)
-
-        short = ~(special | long)[owners]
-        parts = self._merge_together(owners[short], symbols[short])
-        for place in np.flatnonzero(special):
-            parts.append(([place], [self.special_ids[fragments[place].as_py()]]))
-        if long.any():
-            ranks = {pair: rank for rank, pair in enumerate(self.merge_pairs.to_numpy().tolist())}
-            for place in np.flatnonzero(long):
-                ids = self._merge_by_heap(symbols[offsets[place] : offsets[place + 1]], ranks)
-                parts.append((np.full(len(ids), place), ids))
-
-        owners, ids = map(np.concatenate, zip(*parts))
-        ids = ids[np.argsort(owners, kind="stable")].astype(ID_TYPE)
-        return pack(ids, offsets_of(np.bincount(owners)))
-
-    def _merge_together(self, owners: np.ndarray, symbols: np.ndarray) -> list[tuple]:
-        """Each step applies every fragment's best merge. Returns parts of (owners, ids)."""
-        no_merge = len(self.merged_ids)
-        finished = []
-        while len(symbols):
-            starts = np.flatnonzero(np.diff(owners, prepend=-1))
-            pairs = symbols << 32 | np.roll(symbols, -1)
-            pairs[starts - 1] = -1
-            ranks = pc.index_in(pairs, self.merge_pairs).fill_null(no_merge).to_numpy()
-            best = np.minimum.reduceat(ranks.astype(np.int64) << 32 | np.arange(len(ranks)), starts)
-            mergeable = best >> 32 < no_merge
-            going_on = np.repeat(mergeable, np.diff(starts, append=len(symbols)))
-            finished.append((owners[~going_on], symbols[~going_on]))
-            places = best[mergeable] & 0xFFFFFFFF
-            symbols[places] = self.merged_ids[ranks[places]]
-            going_on[places + 1] = False
-            owners, symbols = owners[going_on], symbols[going_on]
-        return finished
-
-    def _merge_by_heap(self, fragment: np.ndarray, ranks: dict[int, int]) -> list[int]:
-        # -1 stands at both ends and where a symbol was merged away; it is part of no pair.
-        symbols = [-1, *fragment.tolist(), -1]
-        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-
-        def rank_at(place: int) -> int | None:
-            return ranks.get(symbols[place] << 32 | symbols[after[place]])
-
-        heap = [(rank, at) for at in range(1, len(fragment)) if (rank := rank_at(at)) is not None]
-        heapq.heapify(heap)
-        while heap:
-            rank, place = heapq.heappop(heap)
-            if rank_at(place) != rank:
-                continue
-            symbols[place], symbols[after[place]] = int(self.merged_ids[rank]), -1
-            after[place] = after[after[place]]
-            before[after[place]] = place
-            for changed in (before[place], place):
-                if (rank := rank_at(changed)) is not None:
-                    heapq.heappush(heap, (rank, changed))
-        return [symbol for symbol in symbols if symbol >= 0]
+        special = pc.index_in(fragments, pa.array(list(self.special_ids), pa.binary()))
+        ids = [number.to_bytes(ID_BYTES, "little") for number in self.special_ids.values()]
+        merged = self.merges.apply(self.byte_ids[data], offsets)
+        return pc.coalesce(pa.array(ids, pa.binary()).take(special), merged)

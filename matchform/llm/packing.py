@@ -5,83 +5,32 @@ and the stream is cut into sequences. A sequence so holds related documents, and
 one needs padding. The token ids are shuffled once.
 """
 
-from collections.abc import Callable
-from functools import cached_property
-from itertools import batched, chain
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from matchform.llm.arrays import (
-    Memo,
-    concatenate_rows,
-    map_chunks,
-    offsets_of,
-    pack,
-    split_words,
-    unpack,
-)
-from matchform.llm.bpe import ID_TYPE
+
+from matchform.llm.arrays import map_chunks, offsets_of, pack, unpack
 from matchform.llm.columns import text_or_empty
+from matchform.llm.encoders import Encoder, load_encoder
 from matchform.llm.hilbert import curve_positions
+from matchform.llm.merges import ID_BYTES, ID_TYPE
 from matchform.session import cluster_width
 from matchform.sources.scratch import fresh_folder
 
-ID_BYTES = np.dtype(ID_TYPE).itemsize
 # One task sorts a stretch of the curve with about this many tokens.
 RANGE_TOKENS = 4 << 20
 # One row per stretch is collected, so beyond this many the stretches grow instead.
 MAX_RANGES = 1 << 18
 
-_WORDS_PER_CALL = 256
-
-
-class _Encoder:
-    """Turns texts into packed ids. It travels as the tokenizer's JSON, and parses it on arrival."""
-
-    def __init__(self, tokenizer_file: str):
-        self._spec = Path(tokenizer_file).read_text(encoding="utf-8")
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def texts(self, texts: pa.Array) -> pa.Array:
-        encoded = [self._tokenizer.encode(t, add_special_tokens=False).ids for t in texts.to_pylist()]
-        return pack(np.fromiter(chain(*encoded), ID_TYPE), offsets_of(list(map(len, encoded))))
 
-    def words(self, words: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for some in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            sizes.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        return pack(np.array(ids, ID_TYPE), offsets_of(np.concatenate(sizes)))
-
-    def texts_by_word(self) -> Callable[[pa.Array], pa.Array]:
-        encode_words = Memo(self.words)
-
-        def encode(texts: pa.Array) -> pa.Array:
-            words, offsets = split_words(texts)
-            return concatenate_rows(encode_words(words), offsets)
-
-        return encode
-
-
-def _tokenize(text: Column, encode: Callable[[pa.Array], pa.Array], end_id: int) -> Column:
+def _tokenize(text: Column, encode: Encoder, end_id: int) -> Column:
     def tokenize_chunk(texts: pa.Array) -> pa.Array:
         ids, offsets = unpack(encode(texts), ID_TYPE)
         ended = pack(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
         return pa.StructArray.from_arrays([ended, curve_positions(ids, offsets)], ["ids", "curve"])
 
-    return map_chunks(text, tokenize_chunk, "ids binary, curve bigint", max_bytes=2 << 20)
+    return map_chunks(text, tokenize_chunk, "ids binary, curve bigint", max_bytes=4 << 20)
 
 
 def _lay_end_to_end(stored: DataFrame) -> DataFrame:
@@ -120,7 +69,6 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     sequence_length: int = 2048,
-    by_word: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -130,9 +78,6 @@ def pack_documents(
     ``doc_tokens`` and ``hilbert_key``, its ``sequence_id`` and ``offset`` there, and its ``ids`` as
     little-endian unsigned 32-bit integers. Sequences are numbered along the curve from 0.
 
-    ``by_word`` encodes each distinct word only once per task. That is several times faster, and
-    right for tokenizers that split at white space and drop it.
-
     A null or empty text is the end id alone, and a long one spans several sequences. Documents at
     one point of the curve are ordered by a hash of id and tokens, so the result doesn't depend on
     partitioning. Repeated rows and null ids are packed like any other; other columns are ignored,
@@ -140,11 +85,9 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
-    encoder = _Encoder(tokenizer_file)
-    encode = encoder.texts_by_word() if by_word else encoder.texts
     tokenized = docs.select(
         F.col(id_column).alias("id"),
-        _tokenize(text_or_empty(text_column), encode, end_id).alias("tokens"),
+        _tokenize(text_or_empty(text_column), load_encoder(tokenizer_file), end_id).alias("tokens"),
     ).select("id", "tokens.*")
     # The row number makes keys unique, so that even identical rows spread over the ranges.
     order = ("curve", F.xxhash64("id", "ids"), F.monotonically_increasing_id())

@@ -12,9 +12,10 @@ from matchform.llm.exact_dedup import build_index
 from matchform.llm.html_text import main_text
 from matchform.llm.language import LanguageProfiles
 from matchform.llm.licenses import scan_licenses
+from matchform.llm.merges import ID_BYTES
 from matchform.llm.near_dedup import near_duplicate_classes
 from matchform.llm.neighbours import NeighbourIndex
-from matchform.llm.packing import ID_BYTES, pack_documents
+from matchform.llm.packing import pack_documents
 from matchform.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -41,7 +42,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of the documents in sequences of 2,048 tokens, with their ids and a checksum."""
     vocabulary = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return pack_documents(docs, vocabulary, END_ID, by_word=True).select(
+    return pack_documents(docs, vocabulary, END_ID).select(
         "doc_id",
         "start",
         "length",

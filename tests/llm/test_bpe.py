@@ -1,3 +1,4 @@
+import random
 from hashlib import sha256
 
 import numpy as np
@@ -9,7 +10,9 @@ from tokenizers import Tokenizer
 
 from matchform.llm import queries
 from matchform.llm.arrays import Memo, concatenate_rows
-from matchform.llm.bpe import ID_TYPE, ByteBpe
+from matchform.llm.bpe import ByteBpe
+from matchform.llm.encoders import load_encoder
+from matchform.llm.merges import ID_TYPE
 from tests.llm.support import table_rows
 from tests.support import frame, tuples
 
@@ -47,6 +50,15 @@ def test_fragments_encode_like_whole_texts(vocabulary, library, texts):
     assert encoded == [packed(library.encode(text, add_special_tokens=False).ids) for text in texts]
 
 
+def test_word_by_word_encoding_equals_the_library():
+    path = queries.tokenizer_file(queries.WORD_TOKENIZER)
+    draw, pieces = random.Random(0), [*TRICKY, *SPACES, *".,?Σ", "e\u0301", "Word", "ab" * 40]
+    texts = [f"{c} a{c}. {c}B!? {c}" for c in map(chr, range(0x600))]
+    texts += ["".join(draw.choices(pieces, k=size % 20)) for size in range(5000)]
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert load_encoder(path)(pa.array(texts)).to_pylist() == [packed(e.ids) for e in expected]
+
+
 def test_a_pair_that_no_token_holds_cuts_a_word(vocabulary):
     assert not any(b"qj" in token for token in vocabulary.tokens.to_pylist())
     assert vocabulary.fragments(pa.array(["Iraqjam"]))[0].to_pylist() == [b"Iraq", b"jam"]
