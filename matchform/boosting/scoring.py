@@ -12,7 +12,7 @@ from matchform.boosting.forest import Forest
 from matchform.boosting.leaves import LeafIndex
 from matchform.functions.probabilities import PROBABILITIES, most_probable
 from matchform.session import spread
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import Store, materialize
 
 _PROBABILITY_FIELDS = ", ".join(f"{name} double" for name in PROBABILITIES)
 # The rows of one group that a task scores at a time.
@@ -33,7 +33,7 @@ def score(rows: DataFrame, forest: Forest, inputs: Sequence[str]) -> DataFrame:
 
 
 def score_per_group(
-    rows: DataFrame, trees: DataFrame, group: str, inputs: Sequence[str]
+    rows: DataFrame, trees: DataFrame, group: str, inputs: Sequence[str], store: Store = materialize
 ) -> DataFrame:
     """:func:`score` with each group's own model from ``trees``, whose length is ``model_rounds``.
 
@@ -42,7 +42,7 @@ def score_per_group(
     model are left out.
     """
     slices = rows.groupBy(group).agg(F.ceil(F.count("*") / GROUP_SLICE_ROWS).alias("_slices"))
-    slices = materialize(slices)
+    slices = store(slices)
     sliced = rows.join(slices, group).select(
         group,
         F.pmod(F.xxhash64(*rows.columns), "_slices").alias("_slice"),

@@ -31,7 +31,7 @@ class BoostingSettings:
     min_child_weight: float = 1.0
     patience: int = 30
     seed: int = 42
-    bins: int = 32
+    bins: int = 64
     overlap: bool = True
 
     def __post_init__(self):

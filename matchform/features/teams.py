@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from matchform.features.lines import dated, sides
 from matchform.operators.numbering import number_rows
 from matchform.operators.timeline import Timeline
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import Store, materialize
 
 
 def team_names(*tables: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -19,17 +19,21 @@ def team_names(*tables: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return sides(lines).select(*scope, "team").where("team IS NOT NULL").distinct()
 
 
-def number_teams(names: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def number_teams(
+    names: DataFrame, scope: Sequence[str] = (), store: Store = materialize
+) -> DataFrame:
     """Give distinct names a ``team_code`` from 0 in code point order, anew in every ``scope``."""
     if not scope:
-        return number_rows(names, ["team"], "team_code", start=0)
-    names = materialize(names)
+        return number_rows(names, ["team"], "team_code", start=0, store=store)
+    names = store(names)
     return Timeline.measure(names, scope, ["team"]).scan(names, totals={"team_code": F.lit(1)})
 
 
-def team_dictionary(*tables: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def team_dictionary(
+    *tables: DataFrame, scope: Sequence[str] = (), store: Store = materialize
+) -> DataFrame:
     """One code for every team of ``tables``, whichever side it plays on."""
-    return number_teams(team_names(*tables, scope=scope), scope)
+    return number_teams(team_names(*tables, scope=scope), scope, store)
 
 
 def add_teams(dictionary: DataFrame, names: DataFrame) -> DataFrame:

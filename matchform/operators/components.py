@@ -11,14 +11,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr(swapped).distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_files: int | None = None) -> DataFrame:
     """For each ``node`` that the undirected edges ``a``-``b`` link to another, its ``component``.
 
     A component is named by one of its nodes. In every step each node merges into the neighbour, or
     itself, with the lowest hash. That removes a constant share of the nodes, so the steps grow
     with the logarithm of a component's size even if it is one long chain.
     """
-    with Workspace(edges.sparkSession) as workspace:
+    with Workspace(edges.sparkSession, max_files) as workspace:
         edges, size = workspace.save(_both_ways(edges))
         merges = []
         while size["rows"] or not merges:

@@ -7,19 +7,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import Store, materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, store: Store = materialize
+) -> DataFrame:
     """Add the column ``name``, which counts the rows by ``order`` from ``start``.
 
     The rows are range-sorted and stored, which fixes their partitions even if tasks are retried.
     Only one count per partition is collected.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    placed = store(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.boosting.settings import DEFAULT_SETTINGS, BoostingSettings
 from matchform.evaluation import metrics
 from matchform.features import teams, training
 from matchform.features.form import DEFAULT_WINDOW
@@ -53,40 +54,61 @@ def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_outcome_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, window: int = DEFAULT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    window: int = DEFAULT_WINDOW,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit, save and evaluate the home/draw/away model; return its validation scores."""
     lines = season_lines(spark, data_dir)
-    return train.train_model(*lines, output_folder(spark, out_dir), window).scores
+    return train.train_model(*lines, output_folder(spark, out_dir), window, settings).scores
 
 
-def continue_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def continue_training(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostingSettings = train.CONTINUATION_SETTINGS,
+) -> DataFrame:
     """Add boosting rounds to the saved model, keeping both versions; return validation scores."""
     out_dir = output_folder(spark, out_dir)
     model = OutcomeModel.from_tables(spark, data_dir).save(out_dir)
-    return train.continue_training(model, *season_lines(spark, data_dir), out_dir)
+    return train.continue_training(model, *season_lines(spark, data_dir), out_dir, settings)
 
 
 def train_league_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, window: int = DEFAULT_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    window: int = DEFAULT_WINDOW,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit and save one model per folder of season files; return their validation scores."""
-    files = read_table(spark, data_dir, "season_files")
-    return leagues.train_league_models(files, output_folder(spark, out_dir), window).scores
+    files, out_dir = read_table(spark, data_dir, "season_files"), output_folder(spark, out_dir)
+    return leagues.train_league_models(files, out_dir, window, settings).scores
 
 
-def tune_form_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tune_form_window(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Compare models with form windows of 3, 5 and 10 matches, and save the best."""
     lines = season_lines(spark, data_dir)
-    return experiments.tune_form_window(*lines, output_folder(spark, out_dir))
+    return experiments.tune_form_window(*lines, output_folder(spark, out_dir), settings=settings)
 
 
 def walk_forward_backtest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: BoostingSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Predict each of the history's last three years with a model that has seen nothing of it."""
-    lines = history(spark, data_dir)
-    return experiments.walk_forward_backtest(lines, output_folder(spark, out_dir))
+    lines, out_dir = history(spark, data_dir), output_folder(spark, out_dir)
+    return experiments.walk_forward_backtest(lines, out_dir, settings=settings)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,9 @@
 """The Spark session and the width of its cluster. Any session works; this one is tuned."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -13,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     # Recording the call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+MIN_CONCURRENT_JOBS, MAX_CONCURRENT_JOBS = 4, 32
 
 
 def build_session(
@@ -40,3 +43,13 @@ def spread(rows: DataFrame, *key: str, waves: int = 1) -> DataFrame:
     of tasks even out work that differs much between keys.
     """
     return rows.repartition(waves * cluster_width(rows.sparkSession), *key)
+
+
+def concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run a job for each item, several at once, so that even small jobs fill the cluster."""
+    at_once = min(max(cluster_width(spark) // 4, MIN_CONCURRENT_JOBS), MAX_CONCURRENT_JOBS)
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in futures]

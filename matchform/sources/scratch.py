@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +12,9 @@ from matchform.sources.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once: ``materialize`` for good, or a workspace's ``store`` for the time being.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -31,9 +35,9 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows to a path that doesn't exist yet, and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -51,9 +55,9 @@ def _remove(spark: SparkSession, own_folder: str) -> None:
 
 
 class RollingCheckpoint:
-    """The cached state of a loop. It rests on a checkpoint, so a lost executor only rereads.
+    """The cached state of a loop. It rests on a written table, so a lost executor only rereads.
 
-    Each new state replaces the checkpoint that this object made before, so a long loop holds at
+    Each new state replaces the table that this object made before, so a long loop holds at
     most two copies. The last goes when the ``with`` block ends.
     """
 
@@ -69,11 +73,10 @@ class RollingCheckpoint:
 
     def advance(self, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from the present state, the new one."""
-        shared_folder(rows.sparkSession)
-        stored = rows.checkpoint()
+        folder = fresh_folder(rows.sparkSession, "state")
+        stored = write_parquet(rows, folder)
         self._release()
-        self._folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
-        self.rows = stored.persist()
+        self.rows, self._folder = stored.persist(), folder
 
     def _release(self) -> None:
         if self.rows is not None:
@@ -82,9 +85,14 @@ class RollingCheckpoint:
 
 
 class Workspace:
-    """A new folder for the steps of one iterative job, removed when the ``with`` block ends."""
+    """A new folder for the steps of one iterative job, removed when the ``with`` block ends.
+
+    A job that knows its size can name the ``max_files`` that a step needs. That spares it a flood
+    of tiny files in a session whose shuffle partitions are set for much larger jobs.
+    """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, max_files: int | None = None):
+        self.max_files = max_files
         self._spark = spark
         self._folder = fresh_folder(spark, "steps")
         self._steps = 0
@@ -95,10 +103,17 @@ class Workspace:
     def __exit__(self, *failure) -> None:
         _remove(self._spark, self._folder)
 
-    def save(self, rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
-        """Write one step. The same job counts its ``rows`` and evaluates the given aggregates."""
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write one step, and return it as read back."""
         self._steps += 1
+        rows = rows.coalesce(self.max_files) if self.max_files else rows
+        return write_parquet(rows, f"{self._folder}/{self._steps}", *partition_by)
+
+    def save(
+        self, rows: DataFrame, *partition_by: str, **figures: Column
+    ) -> tuple[DataFrame, dict]:
+        """Write one step. The same job counts its ``rows`` and evaluates the given aggregates."""
         observation = Observation()
         named = [figure.alias(name) for name, figure in figures.items()]
         observed = rows.observe(observation, F.count(F.lit(1)).alias("rows"), *named)
-        return write_parquet(observed, f"{self._folder}/{self._steps}"), observation.get
+        return self.store(observed, *partition_by), observation.get

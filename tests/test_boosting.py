@@ -1,5 +1,6 @@
 import math
 import random
+import threading
 from dataclasses import replace
 from itertools import permutations
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from matchform.boosting import fitting, passes, scoring
 from matchform.boosting.fitting import fit_forest, fit_per_group
 from matchform.boosting.forest import Forest
+from matchform.boosting.growing import Booster
 from matchform.boosting.leaves import LeafIndex
 from matchform.boosting.settings import BoostingSettings
 from matchform.operators import vector_sum
@@ -75,32 +77,82 @@ def test_contributions_are_mean_gains_over_all_orders_of_the_inputs(spark):
         assert row.contributions == pytest.approx(gains / len(orders), abs=1e-12)
 
 
-def greedy_leaves(values, gradient, hessian, rows, depth, settings) -> np.ndarray:
-    """Each row's leaf value in the tree that trying every split gives; 0 outside ``rows``."""
+def leaf_value(gradient, hessian, rows, settings) -> float:
+    shrunk = np.sign(gradient[rows].sum()) * max(abs(gradient[rows].sum()) - settings.l1, 0)
+    return -shrunk / (hessian[rows].sum() + settings.l2)
+
 
-    def shrunk(part):
-        return np.sign(gradient[part].sum()) * max(abs(gradient[part].sum()) - settings.l1, 0)
+def best_split(values, gradient, hessian, rows, settings) -> np.ndarray | None:
+    """Which of all rows go left in the split that does most for ``rows``, if any does something."""
 
     def worth(part):
         weight = hessian[part].sum()
-        enough = weight >= settings.min_child_weight
-        return shrunk(part) ** 2 / (weight + settings.l2) if enough else -np.inf
+        saved = leaf_value(gradient, hessian, part, settings) ** 2 * (weight + settings.l2)
+        return saved if weight >= settings.min_child_weight else -np.inf
 
     lefts = [
-        rows & ((column < threshold) | (np.isnan(column) & null_left))
+        (column < threshold) | (np.isnan(column) & null_left)
         for column in values
         for threshold in (*np.unique(column[~np.isnan(column)])[1:], np.inf)
         for null_left in (False, True)
     ]
-    left = max(lefts, key=lambda part: worth(part) + worth(rows & ~part))
-    if not depth or not worth(left) + worth(rows & ~left) > worth(rows) + 1e-6:
-        return rows * -settings.learning_rate * shrunk(rows) / (hessian[rows].sum() + settings.l2)
+    left = max(lefts, key=lambda part: worth(rows & part) + worth(rows & ~part))
+    return left if worth(rows & left) + worth(rows & ~left) > worth(rows) + 1e-6 else None
+
+
+def greedy_leaves(values, gradient, hessian, rows, depth, settings) -> np.ndarray:
+    """Each row's leaf value in the tree that trying every split gives; 0 outside ``rows``."""
+    left = best_split(values, gradient, hessian, rows, settings) if depth else None
+    if left is None:
+        return rows * settings.learning_rate * leaf_value(gradient, hessian, rows, settings)
     return sum(
         greedy_leaves(values, gradient, hessian, side, depth - 1, settings)
-        for side in (left, rows & ~left)
+        for side in (rows & left, rows & ~left)
     )
 
 
+def test_overlapping_sampled_trees_equal_a_plain_implementation(spark, monkeypatch):
+    boosters = []
+
+    def noting(*arguments) -> Booster:
+        boosters.append(Booster(*arguments))
+        return boosters[-1]
+
+    monkeypatch.setattr(fitting, "Booster", noting)
+    count, settings = 3000, replace(QUICK, max_rounds=6)
+    values = np.random.default_rng(2).integers(8, size=(10, count)).astype(float)
+    target = (values[:3].sum(axis=0) + values[3] * values[4] + np.arange(count) % 9) // 12 % 3
+    names = [f"x{number}" for number in range(len(values))]
+    table = pa.table([np.arange(count), *values, target.astype(int)], ["id", *names, "target"])
+    rows = spark.createDataFrame(table).withColumn("held_out", F.lit(False))
+    forest = fit_forest(rows, names, ["id"], settings)
+
+    hashes = rows.orderBy("id").select(F.xxhash64("id")).toArrow()[0].to_numpy().view(np.uint64)
+    allowed = np.array([trees.inputs for trees in boosters[0].finished])
+    drawn = np.array([hashes * trees.salts / 2**64 < 0.9 for trees in boosters[0].finished])
+    assert (allowed.sum(axis=2) == 9).all() and len(np.unique(allowed.reshape(-1, 10), axis=0)) > 5
+    assert np.abs(drawn.mean(axis=2) - 0.9).max() < 0.02
+    assert np.abs(np.corrcoef(drawn.reshape(-1, count)) - np.eye(18)).max() < 0.08
+
+    truth = target == np.arange(3)[:, None]
+    start = np.log(truth.sum(axis=1, keepdims=True) + 1)
+    margins = np.repeat(start - start.mean(), count, axis=1)
+    tips = {tree: [np.full(count, True)] for tree in np.ndindex(settings.max_rounds, 3)}
+    for step in range(settings.max_rounds + settings.max_depth):
+        shares = np.exp(margins) / np.exp(margins).sum(axis=0)
+        for tree in (tree for tree in tips if 0 <= step - tree[0] < settings.max_depth):
+            p, grown = shares[tree[1]], []
+            slopes = p - truth[tree[1]], 2 * p * (1 - p)
+            for tip in tips[tree]:
+                left = best_split(values[allowed[tree]], *slopes, tip & drawn[tree], settings)
+                grown += [tip] if left is None else [tip & left, tip & ~left]
+            tips[tree] = grown
+            if step - tree[0] == settings.max_depth - 1:
+                leaves = (tip * leaf_value(*slopes, tip & drawn[tree], settings) for tip in grown)
+                margins[tree[1]] += settings.learning_rate * sum(leaves)
+    assert np.allclose(LeafIndex(forest, len(names)).margins(values), margins, atol=1e-4)
+
+
 def test_without_sampling_or_overlap_a_fit_is_exact_greedy_boosting(spark):
     settings = replace(QUICK, max_rounds=3, max_depth=2, row_share=1, input_share=1, overlap=False)
     table, values = examples(400), random_values(400)
@@ -152,13 +204,20 @@ def test_the_model_depends_on_neither_partitions_nor_lost_caches(spark, monkeypa
 def test_groups_get_the_same_models_whether_small_or_large(spark, monkeypatch):
     monkeypatch.setattr(fitting, "MAX_GROUP_ROWS", 300)
     monkeypatch.setattr(scoring, "GROUP_SLICE_ROWS", 150)
-    rows = spark.createDataFrame(examples(600))
-    rows = rows.withColumn("g", F.expr("IF(id < 200, 'small', 'large')"))
+    both_under_way = threading.Barrier(2, timeout=60)
+
+    def fit_beside_the_other(*arguments) -> Forest:
+        both_under_way.wait()
+        return fit_forest(*arguments)
+
+    monkeypatch.setattr(fitting, "fit_forest", fit_beside_the_other)
+    rows = spark.createDataFrame(examples(900))
+    rows = rows.withColumn("g", F.expr("IF(id < 200, 'small', 'large' || id % 2)"))
     trees = spark.createDataFrame(fit_per_group(rows, "g", INPUTS, ["id"], QUICK).toArrow())
     orphans = rows.limit(3).withColumn("g", F.lit("no model"))
     scores = scoring.score_per_group(rows.union(orphans), trees, "g", INPUTS).drop("model_rounds")
     expected = []
-    for group in ("small", "large"):
+    for group in ("small", "large0", "large1"):
         own = F.col("g") == group
         forest = fit_forest(rows.where(own), INPUTS, ["id"], QUICK)
         assert Forest.load(trees.where(own)) == forest

@@ -89,7 +89,7 @@ def test_a_workspace_removes_its_own_steps_and_nothing_else(spark):
 
 def test_a_loop_keeps_only_its_latest_checkpoint(spark):
     def checkpoints() -> int:
-        return len(list(Path(shared_folder(spark)).glob("*/rdd-*")))
+        return len(list(Path(shared_folder(spark)).glob("state-*")))
 
     with RollingCheckpoint() as state:
         state.advance(spark.range(3))
