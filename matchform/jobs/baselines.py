@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.features.form import FORM_COLUMNS
@@ -22,9 +22,11 @@ from matchform.sources.versioned import Versions
 
 # Goal difference is a combination of two other columns, so the fits need a little ridge.
 RIDGE = 0.001
-# The goals model caps scores and form at these. Beyond lie typing errors and the one freak match of
-# a new team, which its exponential link would turn into hundreds of goals.
-MAX_GOALS, MAX_FORM = 30, 4
+# A score this many standard deviations from a typical one pulls at the goals model no harder than
+# one at that distance (Huber's loss), so typing errors can't decide the fit.
+HUBER_DEVIATIONS = 6.0
+# Through this, the goals model's exponential link grows only as a small power of freak form.
+_SIGNED_LOG = "sign({0}) * log1p(abs({0}))"
 _EXPECTED = {"fthg": "expected_home", "ftag": "expected_away"}
 
 
@@ -34,13 +36,11 @@ def load_linear_model(spark: SparkSession, folder: str) -> PipelineModel:
 
 
 def _fit_and_apply(
-    rows: DataFrame, estimators: Sequence[Estimator], folder: str, limit: int | None = None
+    rows: DataFrame, estimators: Sequence[Estimator], folder: str, transform: str = "{0}"
 ) -> DataFrame:
     """Fit on the training split, with its means for missing form; save; score the other split."""
-    rows = materialize(rows)
     train = rows.where("split = 'train'")
-    capped = f"IF(abs({{0}}) > {limit}, sign({{0}}) * {limit}, {{0}})" if limit else "{0}"
-    values = [capped.format(name) for name in FORM_COLUMNS]
+    values = [transform.format(name) for name in FORM_COLUMNS]
     count, *means = train.selectExpr("count(*)", *[f"avg({value})" for value in values]).first()
     if not count:
         raise ValueError("There are no rows to fit")
@@ -51,8 +51,8 @@ def _fit_and_apply(
         SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__"),
         VectorAssembler(inputCols=inputs, outputCol="features"),
     ]
-    labels = [estimator.getLabelCol() for estimator in estimators]
-    examples = PipelineModel(prepare).transform(train).select("features", *labels).persist()
+    targets = [name for name in rows.columns if name not in ("split", *ROW_ID, *FORM_COLUMNS)]
+    examples = PipelineModel(prepare).transform(train).select("features", *targets).persist()
     try:
         model = PipelineModel([*prepare, *(estimator.fit(examples) for estimator in estimators)])
     finally:
@@ -68,9 +68,8 @@ def logistic_baseline(features: DataFrame, artifacts_dir: str) -> DataFrame:
     target = encode_result("ftr").alias("target", metadata=three_classes)
     rows = features.where(has_both_teams()).select("split", *ROW_ID, *FORM_COLUMNS, target)
     regression = LogisticRegression(labelCol="target", family="multinomial", regParam=RIDGE)
-    scored = _fit_and_apply(
-        rows.where("target IS NOT NULL"), [regression], f"{artifacts_dir}/logistic_model"
-    )
+    rows = materialize(rows.where("target IS NOT NULL"))
+    scored = _fit_and_apply(rows, [regression], f"{artifacts_dir}/logistic_model")
     shares = vector_to_array(F.col("probability"))
     probabilities = [
         F.greatest(shares[code], F.lit(SMALLEST_PROBABILITY)).alias(name)
@@ -79,16 +78,30 @@ def logistic_baseline(features: DataFrame, artifacts_dir: str) -> DataFrame:
     return scored.select(*ROW_ID, "target", *probabilities).withColumn("predicted", most_probable())
 
 
-def expected_goals(features: DataFrame, artifacts_dir: str) -> DataFrame:
+def _huber_weights(train: DataFrame, deviations: float) -> dict[str, Column]:
+    """Each score's weight. The typical score is a geometric mean, which outliers hardly move."""
+    typical = train.agg(*(F.expm1(F.avg(F.log1p(goals))) for goals in _EXPECTED)).first()
+    weights = {}
+    for goals, centre in zip(_EXPECTED, (mean or 0.0 for mean in typical)):
+        reach = F.lit(deviations * (1 + centre) ** 0.5)
+        weights[f"{goals}_weight"] = reach / F.greatest(F.abs(F.col(goals) - centre), reach)
+    return weights
+
+
+def expected_goals(
+    features: DataFrame, artifacts_dir: str, huber_deviations: float = HUBER_DEVIATIONS
+) -> DataFrame:
     """Validation goals as a Poisson regression per side expects them, saved as ``goals_model``."""
     scored = features.where(has_both_teams()).where("fthg >= 0 AND ftag >= 0")
-    labels = [f"least({goals}, {MAX_GOALS}) AS {goals}_label" for goals in _EXPECTED]
+    rows = materialize(scored.select("split", *ROW_ID, *_EXPECTED, *FORM_COLUMNS))
+    rows = rows.withColumns(_huber_weights(rows.where("split = 'train'"), huber_deviations))
     # Newton steps converge quadratically: after one below `tol`, the error is about its square.
     options = {"family": "poisson", "regParam": RIDGE, "tol": 0.01}
     regressions = [
-        GeneralizedLinearRegression(labelCol=f"{goals}_label", predictionCol=name, **options)
+        GeneralizedLinearRegression(
+            labelCol=goals, weightCol=f"{goals}_weight", predictionCol=name, **options
+        )
         for goals, name in _EXPECTED.items()
     ]
-    rows = scored.selectExpr("split", *ROW_ID, *_EXPECTED, *FORM_COLUMNS, *labels)
-    expected = _fit_and_apply(rows, regressions, f"{artifacts_dir}/goals_model", MAX_FORM)
+    expected = _fit_and_apply(rows, regressions, f"{artifacts_dir}/goals_model", _SIGNED_LOG)
     return expected.select(*ROW_ID, *_EXPECTED, *_EXPECTED.values())
