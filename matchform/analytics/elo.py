@@ -1,16 +1,18 @@
 """Elo ratings, kept separately in every competition.
 
 Each result changes the ratings that the next one starts from, so connected results have to be taken
-in order: Spark sorts them and a task streams through them. A competition that is too large for one
-task is divided into its groups of teams that never meet, which are rated side by side. A group that
-is still too large is rated in consecutive slices, with a stored table of ratings in between.
+in order. Spark sorts them, and a task takes at once all results of its competitions whose teams
+have no earlier one waiting. A competition that is too large for one task is divided into its groups
+of teams that never meet, which are rated side by side. A group that is still too large is rated in
+consecutive slices, with a stored table of ratings in between.
 """
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,47 +29,60 @@ START, HOME_BONUS, SCALE, STAKE = 1500.0, 60.0, 400.0, 20.0
 UNRATED_COMPETITION = "FRIENDLY"
 # The most results of one competition that a task takes in one go: about a minute's work.
 MAX_SEQUENCE = 10_000_000
+# A task rates this many Arrow batches together, so that each step covers many competitions.
+BATCHES_AT_ONCE = 32
 
 _ORDER = ["match_day", "line_id"]
 _GIVEN = ["line_id", "competition", *MATCH, "score"]
 _RATED = ["home_elo", "away_elo", "home_expected"]
 
 
-def _play(
-    ratings: list[float], hosts: list[int], guests: list[int], scores: list[float]
-) -> Iterator[tuple[float, float, float]]:
-    """Apply results in order to ``ratings``, yielding the rated values of each."""
-    for host, guest, score in zip(hosts, guests, scores):
-        home, away = ratings[host], ratings[guest]
-        expected = 1 / (1 + 10 ** ((away - home - HOME_BONUS) / SCALE))
-        gain = STAKE * (score - expected)
-        ratings[host], ratings[guest] = home + gain, away - gain
-        yield home, away, expected
-
+def _play(ratings: np.ndarray, teams: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Apply ordered results to ``ratings``, and return the rated values of each.
 
-def _rate_run(run: pa.RecordBatch, known: dict[str, float]) -> pa.RecordBatch:
-    """Rate consecutive results of one division, updating the ``known`` ratings of its teams."""
-    teams = pa.concat_arrays([run["home_team"], run["away_team"]]).dictionary_encode()
-    names, numbers = teams.dictionary.to_numpy(zero_copy_only=False), teams.indices.to_numpy()
-    starts = np.empty(len(names))
-    starts[numbers] = np.concatenate([run["home_start"], run["away_start"]])
-    ratings = list(map(known.get, names, starts.tolist()))
-    played = _play(ratings, *numbers.reshape(2, -1).tolist(), run["score"].to_numpy().tolist())
-    rated = np.fromiter(chain.from_iterable(played), float).reshape(-1, len(_RATED))
-    known.update(zip(names, ratings))
-    return pa.record_batch([*run.select(_GIVEN).columns, *rated.T], names=_GIVEN + _RATED)
+    ``teams`` has a row of host and guest for each result. A step takes all results that wait for no
+    earlier one of either team, and so share no team.
+    """
+    order = np.argsort(teams.ravel(), kind="stable")
+    plays_again = np.diff(teams.ravel()[order]) == 0
+    next_result = np.full(teams.shape, -1)
+    next_result.flat[order[:-1][plays_again]] = order[1:][plays_again] // 2
+    waits_for = np.bincount(next_result[next_result >= 0], minlength=len(scores))
+
+    rated, ready = np.empty((len(_RATED), len(scores))), np.flatnonzero(waits_for == 0)
+    while len(ready):
+        hosts, guests = teams[ready].T
+        home, away = ratings[hosts], ratings[guests]
+        expected = 1 / (1 + 10 ** ((away - home - HOME_BONUS) / SCALE))
+        gain = STAKE * (scores[ready] - expected)
+        ratings[hosts], ratings[guests] = home + gain, away - gain
+        rated[:, ready] = home, away, expected
+        freed, times = np.unique(next_result[ready], return_counts=True)
+        freed, times = freed[freed >= 0], times[freed >= 0]
+        waits_for[freed] -= times
+        ready = freed[waits_for[freed] == 0]
+    return rated
 
 
 def _rate_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, known = None, {}
-    for batch in batches:
-        competitions = batch["competition"].dictionary_encode().indices
-        ends = np.flatnonzero(np.diff(competitions) | np.diff(batch["division"])) + 1
-        for start, end in pairwise([0, *ends, len(batch)]):
-            run = batch.slice(start, end - start)
-            if (division := (run["competition"][0], run["division"][0])) != current:
-                current, known = division, {}
-            yield _rate_run(run, known)
+    """Rate results that are sorted by competition; only the last one's ratings are carried on."""
+    known, known_ratings = pa.array([], pa.string()), np.zeros(0)
+    for some in batched(batches, BATCHES_AT_ONCE):
+        run = pa.concat_batches(some)
+        # The competition's length in front keeps two different pairs from spelling one name.
+        lengths = pc.binary_length(run["competition"]).cast(pa.string())
+        scopes = pc.binary_join_element_wise(lengths, run["competition"], " ")
+        names = [pc.binary_join_element_wise(scopes, run[side], "") for side in MATCH[1:]]
+        entrants = pa.concat_arrays([known, *names]).dictionary_encode()
+        teams = entrants.indices.to_numpy()[len(known) :].reshape(2, -1).T
+        ratings = np.empty(len(entrants.dictionary))
+        ratings[teams] = np.column_stack([run["home_start"], run["away_start"]])
+        ratings[: len(known)] = known_ratings
+
+        rated = _play(ratings, teams, run["score"].to_numpy())
+        yield pa.record_batch([*run.select(_GIVEN).columns, *rated], names=_GIVEN + _RATED)
+        going_on = np.flatnonzero(pc.starts_with(entrants.dictionary, scopes[-1].as_py()))
+        known, known_ratings = entrants.dictionary.take(going_on), ratings[going_on]
 
 
 def _rate(results: DataFrame, ratings: DataFrame | None = None) -> DataFrame:
@@ -109,9 +124,8 @@ def _divided(results: DataFrame, large: DataFrame) -> DataFrame:
 def _rate_in_slices(divided: DataFrame, workspace: Workspace) -> DataFrame:
     timeline = Timeline.measure(divided, ["competition", "division"], _ORDER, draw_by=["line_id"])
     numbered = timeline.scan(divided, totals={"earlier": F.lit(1)})
-    sliced, figures = workspace.save(
-        numbered.withColumn("slice", F.expr(f"earlier DIV {MAX_SEQUENCE}")), last=F.max("slice")
-    )
+    sliced = numbered.withColumn("slice", F.expr(f"earlier DIV {MAX_SEQUENCE}"))
+    sliced, figures = workspace.save(sliced, "slice", last=F.max("slice"))
     rated, ratings = Table(divided.sparkSession, fresh_folder(divided.sparkSession, "elo")), None
     for number in range(figures["last"] + 1):
         part = rated.append(_rate(sliced.where(F.col("slice") == number), ratings))
