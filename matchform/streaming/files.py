@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.features.lines import with_match_day
-from matchform.sources.season_files import parse_season_files
+from matchform.sources.season_files import (
+    FILE_KEY,
+    empty_season_files,
+    parse_season_files,
+    watched_root,
+)
 from matchform.streaming.job import StreamJob
 
-_FILE = ["folder", "file_name"]
-
 
 class SeasonFileLoader(StreamJob):
     """Appends each file's records to ``matches`` once, and its figures to ``ledger``."""
@@ -20,14 +23,20 @@ class SeasonFileLoader(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.matches.append(parse_season_files(batch).drop("record_no"), batch_id)
-        figures = with_match_day(stored).groupBy(*_FILE).agg(
+        figures = with_match_day(stored).groupBy(*FILE_KEY).agg(
             F.count("*").alias("records"),
             F.count("match_day").alias("dated_records"),
             F.expr("count(match_day, fthg, ftag) AS scored_records"),
             F.min("match_day").alias("first_day"),
             F.max("match_day").alias("last_day"),
         )
-        self.ledger.append(batch.select(*_FILE).join(figures, _FILE, "left").fillna(0), batch_id)
+        files = batch.select(*FILE_KEY)
+        if root := watched_root(batch):
+            empty = empty_season_files(self.spark, root)
+            if self.ledger.exists():
+                empty = empty.join(self.ledger.read(), FILE_KEY, "left_anti")
+            files = files.unionByName(empty.select(*FILE_KEY))
+        self.ledger.append(files.join(figures, FILE_KEY, "left").fillna(0), batch_id)
 
     def result(self) -> DataFrame:
         return self.ledger.read()
