@@ -51,8 +51,13 @@ def side_name() -> Column:
 
 def team_rows(lines: DataFrame) -> DataFrame:
     """:func:`sides` with the score as each team sees it."""
+    return with_own_score(sides(lines))
+
+
+def with_own_score(rows: DataFrame) -> DataFrame:
+    """Add the score as the side ``is_away`` sees it, and what that side gets for it."""
     scored, conceded = F.expr("IF(is_away, ftag, fthg)"), F.expr("IF(is_away, fthg, ftag)")
-    return sides(lines).withColumns(
+    return rows.withColumns(
         {
             "goals_for": scored,
             "goals_against": conceded,

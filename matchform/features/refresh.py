@@ -35,8 +35,9 @@ def feature_changes(stored: DataFrame, words: DataFrame, window: int = DEFAULT_W
     standing = changes.where("change != 'deleted'").select(*_RESULT)
     after = stored.select(*_RESULT).join(changes, MATCH, "left_anti").unionByName(standing)
     touched = materialize(sides(changes).groupBy("team").agg(F.min("match_day").alias("since")))
-    rows = team_rows(after).join(touched, "team")
-    form = with_form(rows, result_timeline(stored), window).where("match_day >= since")
+    timeline = result_timeline(stored)
+    rows = timeline.join(team_rows(after), touched)
+    form = with_form(rows, timeline, window).where("match_day >= since")
 
     def values(prefix: str) -> str:
         return f"struct({', '.join(f'{prefix}{name} AS {name}' for name in FORM)})"

@@ -95,6 +95,8 @@ class Timeline:
             lead_ins = self._lead_ins(rows, totals, max(1, lookback))
             segmented = self._with_segment(rows).unionByName(lead_ins, allowMissingColumns=True)
             partition.append("_segment")
+            # Rows that a join has dealt by the key alone would otherwise stay as they are.
+            segmented = segmented.repartition(*partition)
             totals = {
                 name: F.when(F.isnull("_lead_in"), value).otherwise(F.col(f"_lead_in.{name}"))
                 for name, value in totals.items()
@@ -111,17 +113,28 @@ class Timeline:
         """Number the rows of each key from 1."""
         return self.scan(rows, totals={name: F.lit(1)}, inclusive=True)
 
-    def _with_segment(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Count the cuts at or before each row, by binary search. Uncut keys get segment 0."""
+    def join(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+        """The inner join of ``rows`` with a table of one row per key, segment by segment."""
+        if self.cuts is None:
+            return rows.join(per_key, list(self.key))
+        segments = F.expr("explode(sequence(0, zeroifnull(array_size(_cuts)))) AS _segment")
+        repeated = self._with_cuts(per_key, "left").select(*per_key.columns, segments)
+        return self._with_segment(rows).join(repeated, [*self.key, "_segment"]).drop("_segment")
+
+    def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
         hot_key = [f"_hot_{name}" for name in self.key]
         cuts = rows.sparkSession.createDataFrame(self.cuts.rename_columns([*hot_key, "_cuts"]))
         same_key = [F.expr(f"{name} <=> _hot_{name}") for name in self.key]
-        rows = rows.join(F.broadcast(cuts), same_key, how).withColumn("_segment", F.lit(0))
+        return rows.join(F.broadcast(cuts), same_key, how).drop(*hot_key)
+
+    def _with_segment(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Count the cuts at or before each row, by binary search. Uncut keys get segment 0."""
+        rows = self._with_cuts(rows, how).withColumn("_segment", F.lit(0))
         position = f"struct({', '.join(self.order)})"
         for power in reversed(range(max(map(len, self.cuts["_cuts"])).bit_length())):
             passed = f"get(_cuts, _segment + {2**power - 1}) <= {position}"
             rows = rows.withColumn("_segment", F.expr(f"_segment + IF({passed}, {2**power}, 0)"))
-        return rows.drop(*hot_key, "_cuts")
+        return rows.drop("_cuts")
 
     def _lead_ins(self, rows: DataFrame, totals: Mapping[str, Column], lookback: int) -> DataFrame:
         """Copies of the ``lookback`` rows before each segment, filed under that segment."""
@@ -133,6 +146,7 @@ class Timeline:
         sums = {f"_sum_{name}": F.sum(value).over(segment) for name, value in totals.items()}
         tails = (
             self._with_segment(rows, "inner")
+            .repartition(*self.key, "_segment")
             .withColumns({"_from_end": F.row_number().over(backwards), **sums})
             .where(F.col("_from_end") <= lookback)
         )

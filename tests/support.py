@@ -7,7 +7,7 @@ from unittest.mock import patch
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -89,6 +89,24 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_of_writes(spark: SparkSession):
+    """Collect the plan of all that is written as Parquet, without broadcasts or skew handling."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    unaided = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.maxMetadataStringLength": "2000",
+    }
+    with configured(spark, unaided), patch.object(DataFrameWriter, "parquet", noting):
+        yield plans
+
+
 @contextmanager
 def stopping_before(output: str, version: int):
     """Stop the job when it has written that version of ``output`` and is about to publish it."""

@@ -1,8 +1,10 @@
 """Streams end with the rows of their SQL, however they are batched, stopped and resumed."""
 
 import os
+import random
 from datetime import date, datetime
 from pathlib import Path
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,16 +12,16 @@ from pyspark.errors import StreamingQueryException
 
 from matchform.boosting.settings import BoostingSettings
 from matchform.jobs.model import OutcomeModel
-from matchform.plans import results_sql, streams, streams_sql
+from matchform.plans import common_sql, prediction_sql, results_sql, streams, streams_sql
 from matchform.plans.common import history_and_fixtures
 from matchform.sources.season_files import watch_season_files
 from matchform.sources.tables import SCHEMAS, stream_table
 from matchform.sources.versioned import Table
-from matchform.streaming.feed import LiveForm
 from matchform.streaming.files import SeasonFileLoader
+from matchform.streaming.form import LiveForm
 from matchform.streaming.promotion import RetrainAndPromote
 from matchform.streaming.settlement import LiveSettlement, forecasts_and_results
-from tests.support import assert_matches_sql, frame, stopping_before, tuples
+from tests.support import assert_matches_sql, frame, run_sql, stopping_before, tuples
 
 # Each query with its SQL, its streamed tables, and the table that each of its batches writes last.
 STREAMS = {
@@ -34,6 +36,16 @@ STREAMS = {
         "daily_figures",
     ),
 }
+# The further table that some of them keep, and its SQL.
+SIDE_TABLES = {
+    streams.stream_season_files: ("matches", results_sql.LOAD_SEASON_FILES),
+    streams.stream_match_results: (
+        "unusable_messages",
+        "SELECT DISTINCT message_id, kind, match_date, home_team, away_team, fthg, ftag "
+        f"FROM {common_sql.with_day('result_feed')} WHERE NOT {common_sql.USABLE}",
+    ),
+    streams.stream_fixture_scoring: ("unscored_lines", prediction_sql.UNSCORED_FIXTURES),
+}
 
 
 def deliver(source_dir: str, arrivals: Path, names: list[str], half: int) -> None:
@@ -59,21 +71,25 @@ def test_a_stop_in_the_middle_of_a_batch_loses_and_doubles_nothing(
         query(spark, str(tmp_path), out_dir)
 
     assert assert_matches_sql(query(spark, str(tmp_path), out_dir), sql, awkward_dir) > 0
-    if query is streams.stream_season_files:
-        matches = Table(spark, f"{out_dir}/matches").read()
-        assert_matches_sql(matches, results_sql.LOAD_SEASON_FILES, awkward_dir)
+    if query in SIDE_TABLES:
+        name, sql = SIDE_TABLES[query]
+        columns = run_sql(sql, awkward_dir).column_names
+        stored = Table(spark, f"{out_dir}/{name}").read().select(*columns)
+        assert assert_matches_sql(stored, sql, awkward_dir) > 0
 
 
 def test_files_are_loaded_as_they_appear_however_old(spark, tmp_path, out_dir):
     (tmp_path / "in" / "north").mkdir(parents=True)
     files = watch_season_files(spark, f"{tmp_path}/in")
-    for name, text in (("Train1.csv", "Date,FTHG,FTAG\n1/8/20,1,0\nTBC,1,1"), ("Test.csv", "Date")):
+    season = "Date,FTHG,FTAG\n1/8/20,1,0\nTBC,1,1"
+    for name, text in (("Train1.csv", season), ("Train2.csv", ""), ("Test.csv", "Date")):
         (tmp_path / "in" / "north" / name).write_text(text)
         if name == "Test.csv":
             os.utime(tmp_path / "in" / "north" / name, (1e9, 1e9))
         ledger = SeasonFileLoader(spark, out_dir).catch_up(files)
+        assert (name,) in tuples(ledger.select("file_name"))
     counts = ledger.select("file_name", "records", "scored_records")
-    assert tuples(counts) == [("Test.csv", 0, 0), ("Train1.csv", 2, 1)]
+    assert tuples(counts) == [("Test.csv", 0, 0), ("Train1.csv", 2, 1), ("Train2.csv", 0, 0)]
 
 
 def messages(spark, *rows):
@@ -95,6 +111,22 @@ def test_an_annulled_match_lets_an_older_one_back_into_the_form(spark, out_dir):
     assert tuples(form) == [("Ash", 1, 4), ("Birch", 1, 0)]
 
 
+def test_form_stays_right_through_batches_of_corrections_and_annulments(spark, out_dir):
+    draw, job, sent = random.Random(0), LiveForm(spark, out_dir, window=2), []
+    for batch_id in range(4):
+        kinds, guests = draw.choices(["result", "void"], k=12), ["Birch", "Cedar"]
+        batch = [
+            (draw.getrandbits(40), kind, draw.randint(1, 6), draw.choice(guests), goals)
+            for goals, kind in enumerate(kinds)
+        ]
+        job.apply(messages(spark, *batch), batch_id)
+        sent += batch
+        words = {(day, guest): (kind, goals) for _, kind, day, guest, goals in sorted(sent)}
+        goals = [goals for _, (kind, goals) in sorted(words.items()) if kind == "result"]
+        ash = job.result().where("team = 'Ash'").select("matches", "gf_avg", "gf_cumu")
+        assert tuples(ash) == [(len(goals), fmean(goals[-2:]), fmean(goals))]
+
+
 def test_an_annulled_match_undoes_its_settlement(spark, out_dir):
     forecast = (1, datetime(2024, 7, 1), "short", date(2024, 8, 1), "Ash", "Birch", 1.0, 0.0, 0.0)
     log, job = frame(spark, SCHEMAS["forecast_log"], [forecast]), LiveSettlement(spark, out_dir)
