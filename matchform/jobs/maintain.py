@@ -10,13 +10,13 @@ from matchform.functions.matches import MATCH
 from matchform.results.identities import apply_identities, resolve_identities
 from matchform.results.quality import faulty_lines
 from matchform.results.resolve import (
+    changes_since,
     incomplete_lines,
     last_words,
     match_results,
-    result_changes,
     unusable_messages,
 )
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import Workspace, materialize
 from matchform.sources.season_files import parse_season_files
 from matchform.sources.versioned import Table
 
@@ -45,11 +45,13 @@ def merge_result_feed(history: DataFrame, feed: DataFrame, out_dir: str) -> Data
     """
     spark = history.sparkSession
     table = Table(spark, f"{out_dir}/merged_results", key=MATCH)
-    if not table.exists():
-        table.replace(match_results(history).selectExpr(*MATCH, "fthg", "ftag", "'kept' AS change"))
     Table(spark, f"{out_dir}/unusable_messages").replace(unusable_messages(feed).distinct())
-    changes = result_changes(table.read(), last_words(feed))
-    table.upsert(changes, delete_if=F.col("change") == "deleted")
+    with Workspace(spark) as workspace:
+        original = workspace.store(match_results(history).select(*MATCH, "fthg", "ftag"))
+        if not table.exists():
+            table.replace(original.withColumn("change", F.lit("kept")))
+        changes = changes_since(original, table.read(), last_words(feed))
+        table.upsert(changes, delete_if=F.col("change") == "deleted")
     return table.read()
 
 

@@ -76,8 +76,18 @@ def result_changes(results: DataFrame, words: DataFrame) -> DataFrame:
     return judged.where("change IS NOT NULL")
 
 
-def overrule(results: DataFrame, words: DataFrame) -> DataFrame:
-    """The matches and scores that stand once :func:`last_words` are applied to ``results``."""
-    columns = [*MATCH, "fthg", "ftag"]
-    untouched = results.select(*columns).join(words, MATCH, "left_anti")
-    return untouched.unionByName(words.where("kind = 'result'").select(*columns))
+def changes_since(original: DataFrame, stored: DataFrame, words: DataFrame) -> DataFrame:
+    """The rows that :func:`last_words` alter in ``stored``, a changed copy of ``original``.
+
+    ``change`` is ``deleted``, or else says how a row compares with ``original``: ``inserted``,
+    ``updated`` or, if a correction was taken back, ``kept``.
+    """
+    first = original.select(*MATCH, F.struct("fthg", "ftag").alias("first"))
+    now = stored.select(*MATCH, F.struct("fthg", "ftag", "change").alias("now"))
+    change = F.expr(
+        """CASE WHEN kind = 'void' THEN 'deleted' WHEN first IS NULL THEN 'inserted'
+                WHEN first != struct(fthg, ftag) THEN 'updated' ELSE 'kept' END"""
+    )
+    judged = words.join(first, MATCH, "left").join(now, MATCH, "left").withColumn("change", change)
+    differs = "now IS DISTINCT FROM IF(kind = 'void', NULL, struct(fthg, ftag, change))"
+    return judged.where(differs).select(*MATCH, "fthg", "ftag", "change")

@@ -1,13 +1,24 @@
 """Jobs that keep stored tables: what they set aside, and what a rerun does."""
 
+from datetime import datetime
+
 import pytest
 
 from matchform.features.form import FORM_COLUMNS
 from matchform.functions.matches import MATCH
+from matchform.jobs.maintain import merge_result_feed
 from matchform.plans import common_sql, forecasts, forecasts_sql, results, results_sql
-from matchform.sources.tables import read_table
+from matchform.sources.tables import SCHEMAS, read_table
 from matchform.sources.versioned import Table
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, stopping_before
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    lines,
+    run_sql,
+    stopping_before,
+    tuples,
+)
 
 
 def test_every_line_is_either_a_version_of_a_result_or_set_aside(spark, awkward_dir, out_dir):
@@ -39,6 +50,26 @@ def test_merging_the_feed_survives_a_stop_and_a_repeat(spark, awkward_dir, out_d
     assert_matches_sql(aside, unusable, awkward_dir)
 
 
+def test_a_feed_that_grows_is_still_compared_with_the_history(spark, tmp_path):
+    history = lines(spark, ("1/8/24", "Ash", "Birch", 1, 0), ("1/8/24", "Ash", "Cedar", 2, 0))
+    first = [("result", "Birch", 5), ("void", "Cedar", None), ("result", "Elm", 3)]
+    later = [("result", "Birch", 1), ("result", "Cedar", 2), ("result", "Elm", 4)]
+    sent = datetime(2024, 9, 1)
+    messages = [
+        (number, sent, sent, kind, "1/8/24", "Ash", guest, None, None, goals, 0)
+        for number, (kind, guest, goals) in enumerate(first + later)
+    ]
+
+    def merged(count: int, name: str) -> list[tuple]:
+        feed = frame(spark, SCHEMAS["result_feed"], messages[:count])
+        table = merge_result_feed(history, feed, f"{tmp_path}/{name}")
+        return tuples(table.select("away_team", "fthg", "change"))
+
+    assert merged(3, "steps") == [("Birch", 5, "updated"), ("Elm", 3, "inserted")]
+    final = [("Birch", 1, "kept"), ("Cedar", 2, "kept"), ("Elm", 4, "inserted")]
+    assert merged(6, "steps") == merged(6, "once") == final
+
+
 def test_a_refreshed_feature_table_equals_a_rebuilt_one(spark, awkward_dir, out_dir):
     with stopping_before("match_features", version=1), pytest.raises(InterruptedError):
         results.refresh_match_features(spark, awkward_dir, out_dir)
