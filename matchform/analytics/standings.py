@@ -79,15 +79,18 @@ def table_position_before_match(results: DataFrame) -> DataFrame:
     )
 
 
-def projected_standings(results: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Each unfinished season's table of points won plus points expected from its open fixtures.
+def open_fixtures(results: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The stored matches that are still to be played, each with its last line's probabilities.
 
-    ``predictions`` are scored fixture lines with their competition and season. A match's last
-    line counts, unless the match has a result. ``results`` is read more than once.
+    ``predictions`` are scored fixture lines with their competition and season.
     """
     lines = predictions.select("line_id", *MATCH, *CONTEST, "prob_h", "prob_d", "prob_a")
     latest = latest_per_key(lines, MATCH, ["line_id"]).dropna(subset=CONTEST)
-    pending = materialize(latest.where("home_team != away_team").join(results, MATCH, "left_anti"))
+    return materialize(latest.where("home_team != away_team").join(results, MATCH, "left_anti"))
+
+
+def projected_standings(results: DataFrame, pending: DataFrame) -> DataFrame:
+    """Each unfinished season's table of points won, and expected from :func:`open_fixtures`."""
     expected = f"{WIN_POINTS} * IF(is_away, prob_a, prob_h) + {DRAW_POINTS} * prob_d AS expected"
     to_come = sides(pending).selectExpr(*CONTEST, "team", "0 AS points", expected)
     running = results.join(materialize(pending.select(*CONTEST).distinct()), CONTEST, "left_semi")

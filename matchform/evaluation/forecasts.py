@@ -16,7 +16,7 @@ from matchform.operators.timeline import Timeline
 from matchform.sources.scratch import materialize
 
 FORECAST_KEY = [*MATCH, "model_name"]
-_ODDS = ["odds_h", "odds_d", "odds_a"]
+ODDS = ["odds_h", "odds_d", "odds_a"]
 _HIT = "int(predicted_result = outcome)"
 
 
@@ -94,14 +94,18 @@ def area_under_curve(settled: DataFrame) -> DataFrame:
     )
 
 
+def with_sound_odds(settled: DataFrame) -> DataFrame:
+    """The rows whose three odds are all finite and above 1."""
+    return settled.where(" AND ".join(f"{o} > 1 AND {o} < double('inf')" for o in ODDS))
+
+
 def versus_odds(settled: DataFrame) -> DataFrame:
     """Each model beside the betting market, on the matches whose result has three sound odds."""
-    priced = settled.where(" AND ".join(f"{o} > 1 AND {o} < double('inf')" for o in _ODDS))
-    implied = [1 / F.col(odds) for odds in _ODDS]
-    market = priced.withColumns(
+    implied = [1 / F.col(odds) for odds in ODDS]
+    market = with_sound_odds(settled).withColumns(
         {
             "market_loss": -F.log(probability_of(encode_result("outcome"), implied) / sum(implied)),
-            "market_pick": decode_result(most_probable([-F.col(odds) for odds in _ODDS])),
+            "market_pick": decode_result(most_probable([-F.col(odds) for odds in ODDS])),
         }
     )
     return market.groupBy("model_name").agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.analytics import elo, ratings, standings, streaks
+from matchform.analytics import elo, ratings, simulation, standings, streaks
 from matchform.functions.matches import CONTEST
 from matchform.jobs.model import OutcomeModel
 from matchform.jobs.predict import score_fixtures
@@ -19,12 +19,24 @@ def table_position_before_match(spark: SparkSession, data_dir: str) -> DataFrame
     return standings.table_position_before_match(stored_results(spark, data_dir, *CONTEST))
 
 
-def projected_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final table of each running season, as the saved model expects it."""
+def _played_and_open(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     history, fixtures = history_and_fixtures(spark, data_dir)
     predictions = score_fixtures(OutcomeModel.from_tables(spark, data_dir), history, fixtures)
     predictions = predictions.join(fixtures.select("line_id", *CONTEST), "line_id")
-    return standings.projected_standings(stored_results(spark, data_dir, *CONTEST), predictions)
+    played = stored_results(spark, data_dir, *CONTEST)
+    return played, standings.open_fixtures(played, predictions)
+
+
+def projected_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final table of each running season, as the saved model expects it."""
+    return standings.projected_standings(*_played_and_open(spark, data_dir))
+
+
+def simulate_seasons(spark: SparkSession, data_dir: str, runs: int = 10_000) -> DataFrame:
+    """Each team's chances of the title, the top four and last place in its running season."""
+    played, pending = _played_and_open(spark, data_dir)
+    table = standings.projected_standings(played, pending)
+    return simulation.simulate_seasons(table, pending, runs)
 
 
 def outcome_base_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.evaluation import forecasts
+from matchform.evaluation import betting, forecasts
 from matchform.evaluation.recalibration import recalibrate
 from matchform.jobs import maintain
 from matchform.plans.common import output_folder, results
 from matchform.sources.tables import read_table, read_tables
+from matchform.sources.versioned import Table
 
 
 def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,12 @@ def forecast_vs_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.versus_odds(_settled(spark, data_dir))
 
 
+def betting_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the bets that each model would have placed; return its daily profit and drawdown."""
+    ledger = Table(spark, f"{output_folder(spark, out_dir)}/bets")
+    return betting.daily_returns(ledger.replace(betting.place_bets(_settled(spark, data_dir))))
+
+
 def biggest_upsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten results per competition that each model thought least likely."""
     return forecasts.biggest_upsets(_settled(spark, data_dir))

@@ -62,6 +62,20 @@ FROM (SELECT *, [odds_h, odds_d, odds_a] AS odds, 'HDA'[list_position(odds, list
 WHERE len([o FOR o IN odds IF o > 1 AND isfinite(o)]) = 3
 GROUP BY model_name"""
 
+BETTING_BACKTEST = f"""
+SELECT *, profit_to_date / sum(bets) OVER to_date AS return_to_date,
+       greatest(max(profit_to_date) OVER to_date, 0) - profit_to_date AS drawdown
+FROM (SELECT model_name, match_day, count(*) AS bets, count(*) FILTER (won) AS wins,
+             sum(IF(won, odds[pick], 0) - 1) AS profit,
+             sum(profit) OVER (PARTITION BY model_name ORDER BY match_day) AS profit_to_date
+      FROM (SELECT *, [odds_h, odds_d, odds_a] AS odds,
+                   [prob_h * odds_h, prob_d * odds_d, prob_a * odds_a] AS worth,
+                   list_position(worth, list_max(worth)) AS pick, 'HDA'[pick] = outcome AS won
+            FROM {_SETTLED})
+      WHERE len([o FOR o IN odds IF o > 1 AND isfinite(o)]) = 3 AND list_max(worth) > 1
+      GROUP BY model_name, match_day)
+WINDOW to_date AS (PARTITION BY model_name ORDER BY match_day)"""
+
 BIGGEST_UPSETS = f"""
 SELECT model_name, competition, row_number() OVER (PARTITION BY model_name, competition
            ORDER BY prob_outcome, forecast_id)::INT AS position,

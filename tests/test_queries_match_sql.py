@@ -72,6 +72,7 @@ OTHERS = {
     forecasts.forecast_scorecard: forecasts_sql.FORECAST_SCORECARD,
     forecasts.forecast_calibration: forecasts_sql.FORECAST_CALIBRATION,
     forecasts.forecast_vs_odds: forecasts_sql.FORECAST_VS_ODDS,
+    forecasts.betting_backtest: forecasts_sql.BETTING_BACKTEST,
     forecasts.biggest_upsets: forecasts_sql.BIGGEST_UPSETS,
 }
 
