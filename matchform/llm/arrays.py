@@ -91,7 +91,7 @@ def split_words(
 
 
 def chunk_slices(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Cut a column into runs of whole rows of at most ``max_bytes``; a longer row is its own run."""
+    """Cut a column into runs of whole rows of at most ``max_bytes``; a longer row stands alone."""
     offsets = unpack(column)[1]
     first = 0
     while first < len(column):

@@ -33,7 +33,7 @@ class Bags(NamedTuple):
 
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
-    """Every run of ``width`` lower-cased words. A text with fewer words, or none, is one shingle."""
+    """Every run of ``width`` lower-cased words. A text with fewer, or none, is one shingle."""
     if len(texts) > MAX_TEXTS:
         raise ValueError(f"Takes at most {MAX_TEXTS} texts at once")
     words, offsets = split_words(pc.utf8_lower(texts))
@@ -54,7 +54,8 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
 
 
 def _waiting_times(draws: np.ndarray) -> np.ndarray:
-    return -np.log(((draws >> _COMPONENT_BITS).view(np.int64) + 0.5) * 2.0 ** (_COMPONENT_BITS - 64))
+    steps = (draws >> _COMPONENT_BITS).view(np.int64)
+    return -np.log((steps + 0.5) * 2.0 ** (_COMPONENT_BITS - 64))
 
 
 def _first_points(bags: Bags, horizons: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -64,7 +64,7 @@ def ranks(nodes: np.ndarray) -> np.ndarray:
 
 
 def first_per_node(pairs: np.ndarray, priority: np.ndarray, limit: int) -> np.ndarray:
-    """The places of each node's ``limit`` pairs of lowest priority, sorted; ties keep their order."""
+    """The places of each node's ``limit`` pairs of lowest priority, sorted stably."""
     order = np.lexsort((priority, pairs["node"]))
     return order[ranks(pairs["node"][order]) < limit]
 

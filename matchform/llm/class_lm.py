@@ -1,9 +1,9 @@
-"""Scoring texts with a class-based bigram model (Brown, Della Pietra, deSouza, Lai and Mercer, 1992).
+"""Scoring texts with a class-based bigram model (Brown and others, 1992).
 
 A word's probability is that of its class after the previous word's class, times that of the word
-within its class. Exchange clustering finds the classes. Frequent words are clustered one by one. The
-others have too few neighbours for that, so they move together with those that end alike, which also
-gives unknown words a class. Every word keeps its own exact count.
+within its class. Exchange clustering finds the classes. Frequent words are clustered one by one.
+The others have too few neighbours for that, so they move together with those that end alike, which
+also gives unknown words a class. Every word keeps its own exact count.
 """
 
 from dataclasses import dataclass
@@ -183,8 +183,9 @@ class ClassModel:
             sums = [np.add.reduceat(values, offsets[:-1]) for values in per_token.values()]
             rest = np.flatnonzero((per_token["n_known"] == 0) & (not complete))
             bounds = np.searchsorted(rest, offsets).astype(np.int32)
-            fields = [np.diff(offsets), pa.ListArray.from_arrays(bounds, distinct.take(places[rest]))]
-            return pa.StructArray.from_arrays(fields + sums, ["n_tokens", "rest", *per_token])
+            rest = pa.ListArray.from_arrays(bounds, distinct.take(places[rest]))
+            fields = [np.diff(offsets), rest, *sums]
+            return pa.StructArray.from_arrays(fields, ["n_tokens", "rest", *per_token])
 
         returns = "n_tokens long, rest array<binary>, n_known long, base_score double, score double"
         return map_chunks(text, read_chunk, returns, _CHUNK_BYTES)

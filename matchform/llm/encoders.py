@@ -1,6 +1,6 @@
 """Turning texts into the packed ids that the ``tokenizers`` library gives them.
 
-Any tokenizer file works. One that marks word ends and drops white space treats each word on its own,
+Any tokenizer file works. One that marks word ends and drops white space treats each word alone,
 so a task encodes every distinct word only once, and merges plain words in bulk.
 """
 

@@ -2,8 +2,8 @@
 
 The leading bits of a text's hash pick a slot of the directory, which names a bucket. An overfull
 bucket splits by one more bit, and the directory doubles whenever a split needs a bit that it lacks
-(Fagin, Nievergelt, Pippenger and Strong, 1979). A bucket is thus a range of keys. The task that owns
-it chains the texts that share a key and tells them apart by their bytes, so no hash is trusted.
+(Fagin, Nievergelt, Pippenger and Strong, 1979). A bucket is thus a range of keys. Its owner task
+chains the texts that share a key and tells them apart by their bytes, so no hash is trusted.
 
 No split can part the copies of one text. A bucket that stays overfull gets overflow pages instead,
 each with its own owner, and only the best row of each page's copies meets those of the other pages.

@@ -1,7 +1,7 @@
 """Greedy search of a neighbour graph that is spread over blocks, for many queries at once.
 
 Each query keeps a beam of the nearest nodes that it has met. In a hop it visits the nearest of them
-that it hasn't visited yet, and measures their neighbours. It stops when it has visited its whole beam.
+that it hasn't visited yet, and measures their neighbours. It stops once it has visited them all.
 """
 
 from collections.abc import Iterator
@@ -60,7 +60,8 @@ class _Search:
     def enter(self, block: int, queries: np.ndarray, rows: pa.Table) -> Iterator[Parcel]:
         """Start at random nodes, and at the query's own vector if the graph holds it."""
         asking = np.repeat(queries["node"].astype(np.int64), self.stride)
-        starts = mix(asking * self.stride + np.arange(len(asking)) % self.stride) % self.layout.nodes
+        draws = mix(asking * self.stride + np.arange(len(asking)) % self.stride)
+        starts = draws % self.layout.nodes
         starts[:: self.stride] = rows["entry"].fill_null(0).to_numpy()
         yield block, "queries", queries.tobytes()
         yield from self._send(records(self.layout.pair, asking, other=starts), queries)

@@ -159,8 +159,8 @@ def _article(elements: list[Element], paragraphs: list[_Paragraph]) -> list[bool
         element, article = elements[number], elements[best]
         if element.parent != article.parent or article.tag == "article" or density[number] > 0.25:
             return False
-        kind, article_kind = ((each.tag, each.attributes.get("class")) for each in (element, article))
-        alike = kind == article_kind and kind != ("div", None)
+        kind, wanted = ((each.tag, each.attributes.get("class")) for each in (element, article))
+        alike = kind == wanted and kind != ("div", None)
         strong = points[number] * (1 - density[number]) >= needed
         return element.tag in _PARAGRAPHS or alike or strong
 

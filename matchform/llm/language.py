@@ -155,7 +155,7 @@ class LanguageProfiles:
         """The rows, unchanged, whose text resembles a learned language.
 
         By default the cosine must reach twice the standard deviation that unrelated vectors show.
-        If no language was learned there is nothing to compare with, and all rows with a letter stay.
+        If no language was learned nothing can be compared, and all rows with a letter stay.
         """
         if not self.languages:
             return docs.where(text_or_empty(text_column).rlike(r"\p{L}"))

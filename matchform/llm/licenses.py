@@ -125,7 +125,7 @@ def scan_licenses(
     """Scan whole texts for ``templates`` and ``phrases``, both given as (label, wording).
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A
-    block matches a template if it holds the share ``threshold`` of its distinct words, in any order.
+    block matches a template if it holds the share ``threshold`` of its words, in any order.
     A null or empty text has no words and no findings. Every row is scanned on its own, so null and
     repeated ids pass through; other columns are ignored, and no rows give no rows.
     """

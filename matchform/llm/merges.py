@@ -17,7 +17,7 @@ LONG_FRAGMENT = 48
 
 
 def byte_spellings() -> str:
-    """How vocabulary files spell each byte: those that don't print as the characters from 256 on."""
+    """How vocabulary files spell each byte: unprintable ones as the characters from 256 on."""
     unprintable = [*range(33), *range(127, 161), 173]
     stand_ins = {byte: 256 + place for place, byte in enumerate(unprintable)}
     return "".join(chr(stand_ins.get(byte, byte)) for byte in range(256))
@@ -54,7 +54,7 @@ class Merges:
         return pack(ids, offsets_of(np.bincount(owners, minlength=len(long))))
 
     def _ranks(self, owners: np.ndarray, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The rank of the pair that starts at each place, or one past the last if it doesn't merge."""
+        """The rank of the pair that starts at each place, or one past the last for no merge."""
         following = np.minimum(places + 1, len(symbols) - 1)
         paired = (following > places) & (owners[following] == owners[places])
         pairs = np.where(paired, symbols[places] << 32 | symbols[following], -1)

@@ -61,7 +61,8 @@ class NeighbourIndex:
         most common length, or has a null or non-finite component. Other columns are ignored.
         """
         single = rows.select(vector_column).dtypes[0][1] == "array<float>"
-        rows = _usable(rows, id_column, vector_column, "array<float>" if single else "array<double>")
+        vector_type = "array<float>" if single else "array<double>"
+        rows = _usable(rows, id_column, vector_column, vector_type)
         lengths = rows.groupBy(F.size("vector").alias("length")).count()
         dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = rows.where(F.size("vector") == dimensions)
@@ -112,7 +113,7 @@ class NeighbourIndex:
         queries = number_rows(queries, ["lot", "id", "vector"], "query", start=0)
         found, recall = self._nearest_nodes(queries, k + 1, beam, min_recall)
 
-        # Of the rows that share a vector, only those with the smallest ids can be among the nearest.
+        # Of the rows that share a vector, only the smallest ids can be among the nearest.
         by_id = Window.partitionBy("vector").orderBy("id")
         holders = self.rows.distinct().withColumn("place", F.row_number().over(by_id))
         holders = holders.where(F.col("place") <= k + 1).join(self.nodes, "vector")
@@ -133,7 +134,7 @@ class NeighbourIndex:
     def _nearest_nodes(
         self, queries: DataFrame, wanted: int, beam: int, min_recall: float
     ) -> tuple[DataFrame, float]:
-        """The pairs of ``query`` and ``node``, and the recall with which the first wave found them."""
+        """The pairs of ``query`` and ``node``, and the recall measured on the first wave."""
         count = queries.count()
         if not count or not self.layout.nodes:
             return queries.selectExpr("query", "query AS node").where(F.lit(False)), 1.0

@@ -1,6 +1,6 @@
 """Building a nearest-neighbour graph by NN-descent (Dong, Charikar and Li, WWW 2011).
 
-A neighbour's neighbour is likely to be a neighbour too. From random links, each iteration introduces
+A neighbour's neighbour is likely a neighbour too. From random links, each iteration introduces
 the neighbours of every node to each other, and every node keeps the nearest that it hears of. An
 iteration is four joins by block; the steps below are what each join does with one block.
 """
@@ -74,7 +74,8 @@ class _Descent:
         members = self._neighbourhoods(inbox)
         yield block, "members", members.tobytes()
         wanted = np.unique(members["other"])
-        yield from post("wanted", records(self.layout.pair, wanted, other=block), self._home(wanted))
+        requests = records(self.layout.pair, wanted, other=block)
+        yield from post("wanted", requests, self._home(wanted))
 
     def answer(self, block: int, inbox: Inbox) -> Iterator[Parcel]:
         """Send the wanted vectors, each with the distance that a new neighbour has to beat."""
@@ -82,7 +83,8 @@ class _Descent:
         last = links[ranks(links["node"]) == self.degree - 1]
         points["reach"][last["node"] // self.layout.blocks] = last["distance"]
         wanted = inbox("wanted", self.layout.pair)
-        yield from post("points", points.take(wanted["node"] // self.layout.blocks), wanted["other"])
+        places = wanted["node"] // self.layout.blocks
+        yield from post("points", points.take(places), wanted["other"])
         yield block, "members", inbox("members", self.layout.pair).tobytes()
 
     def introduce(self, block: int, inbox: Inbox) -> Iterator[Parcel]:

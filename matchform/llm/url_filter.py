@@ -1,7 +1,7 @@
 """URL filtering by rules and a character language-model ratio, in DataFrame functions only.
 
 Rules decide the URLs that they fit, and these train two Markov models of characters: one of allowed
-URLs and one of blocked ones. Both mix all context lengths by Witten-Bell smoothing and skip contexts
+URLs and one of blocked ones. Both mix context lengths by Witten-Bell smoothing and skip contexts
 that are too rare, so their order varies from place to place. Every other URL is judged by the
 difference of the two log-likelihoods per character, calibrated on ruled URLs that were held out.
 """
@@ -38,8 +38,8 @@ class Rule(NamedTuple):
 
 def _parse(pages: DataFrame, id_column: str, url_column: str) -> DataFrame:
     """Each URL's host, path and ``address``: all after the scheme, with the host in lower case."""
-    url = text_or_empty(url_column)
-    host, path, rest = (F.regexp_extract(url, r"(?s)://([^/?#]*)([^?#]*)(.*)", n) for n in (1, 2, 3))
+    url, pattern = text_or_empty(url_column), r"(?s)://([^/?#]*)([^?#]*)(.*)"
+    host, path, rest = (F.regexp_extract(url, pattern, group) for group in (1, 2, 3))
     parts = pages.select(
         F.col(id_column).alias("id"),
         lower_ascii(host).alias("host"),
@@ -76,7 +76,7 @@ def _levels(grams: DataFrame, order: int) -> list[DataFrame]:
 
 
 def _smoothed(verdict: str, context: WindowSpec) -> Column:
-    """Witten-Bell: the more kinds of character follow a context, the more the shorter one counts."""
+    """Witten-Bell: the more kinds of character follow a context, the more a shorter one counts."""
     weight, shorter = F.col(f"{verdict}_weight"), F.col(f"{verdict}_chance")
     kinds = F.count_if(weight > 0).over(context)
     mixed = (weight + kinds * shorter) / (F.sum(weight).over(context) + kinds)
@@ -106,8 +106,8 @@ def _log_odds(scored: DataFrame) -> Column:
 
     If the held-out URLs don't show that allowed ones score higher, the ratio is taken as it is.
     """
-    held_out = scored.where("calibrates").groupBy("ruling")
-    moments = {row[0]: row[1:] for row in held_out.agg(F.avg("ratio"), F.var_pop("ratio")).collect()}
+    held_out = scored.where("calibrates").groupBy("ruling").agg(F.avg("ratio"), F.var_pop("ratio"))
+    moments = {row[0]: row[1:] for row in held_out.collect()}
     if len(moments) < len(VERDICTS) or moments[ALLOW][0] <= moments[BLOCK][0]:
         return F.col("ratio")
     (high, high_variance), (low, low_variance) = moments[ALLOW], moments[BLOCK]

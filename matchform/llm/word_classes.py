@@ -2,7 +2,7 @@
 
 The things to cluster are units, numbered from 0; unit 0 is the end of a text and has class 0 to
 itself. One pass over the corpus counts which unit follows which. The counts are stored in blocks,
-each with all the neighbours of some units, so a task can move its units to their best classes alone.
+each with all the neighbours of some units, so one task can find their best classes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -119,7 +119,7 @@ def class_transitions(table: DataFrame, classes: np.ndarray, size: int) -> np.nd
 
 
 def exchange(transitions: np.ndarray, now: int, after, before, repeats: float) -> int:
-    """Take one unit out of class ``now``, put it where it raises the likelihood most, and say where.
+    """Take one unit out of class ``now``, put it where the likelihood is highest, and say where.
 
     ``after`` and ``before`` count its other neighbours by class, and ``repeats`` how often it
     follows itself. ``transitions`` is updated in place.

@@ -13,11 +13,12 @@ from matchform.llm.html_text import article_text
 from tests.llm.support import table_rows
 from tests.support import tuples
 
-FIRST = "The river rose at night, and by morning the low fields, the road and the mill were flooded."
+FIRST = "The river rose at night, and by morning the fields, the road and the mill were flooded."
 SECOND = "Farmers moved their herds uphill, where they waited, cold and hungry, for three days."
 CHATTER = "I think, honestly, that this, like all floods, could have been foreseen, sadly. " * 6
 BODY, STORY = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST}\n{SECOND}"
 LINKS = "<li><a href='/x'>Another story, with a long title, and commas</a>" * 9
+SCRAPS = "< > </ <p> </p> <a <li> <td> </div> <b> = ' \" <!-- &# x".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><main>{BODY}</main><aside>{CHATTER}</aside>",
@@ -59,7 +60,7 @@ def test_the_first_of_equal_articles_wins():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a <li> <td> </div> <b> = ' \" <!-- &# x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     assert all(line == line.strip() for line in article_text(" ".join(parts)).split("\n"))
 

@@ -36,13 +36,19 @@ def classes_by_all_pairs(docs: list[tuple]) -> list[tuple]:
 
 @pytest.mark.parametrize(
     ("one", "other"),
-    [([1], [2]), ([3], [7]), ([5, 1, 1], [1, 1, 6]), ([1000, 1], [700, 90]), ([1] * 50, [2, 1] * 25)],
+    [
+        ([1], [2]),
+        ([3], [7]),
+        ([5, 1, 1], [1, 1, 6]),
+        ([1000, 1], [700, 90]),
+        ([1] * 50, [2, 1] * 25),
+    ],
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(one, other):
     trials, size = 200, 128
     shingles = mix(np.arange(trials * len(one))).reshape(trials, 1, -1).repeat(2, axis=1)
-    bags = Bags(np.arange(2 * trials).repeat(len(one)), shingles.ravel(), np.tile(one + other, trials))
-    rows = signatures(bags, size)
+    owners = np.arange(2 * trials).repeat(len(one))
+    rows = signatures(Bags(owners, shingles.ravel(), np.tile(one + other, trials)), size)
     agreement = (rows[::2] == rows[1::2]).mean(axis=1)
     truth = np.minimum(one, other).sum() / np.maximum(one, other).sum()
     assert agreement.mean() == pytest.approx(truth, abs=0.012)

@@ -69,7 +69,8 @@ def test_scores_equal_a_plain_implementation(spark, request, large):
     if large:
         request.getfixturevalue("as_if_large")
     ruled = ruled_addresses()
-    addresses = [text for text, _ in ruled] + [address(n, ALLOW, "c") for n in range(30)] + ["😀/é"]
+    addresses = [text for text, _ in ruled] + [address(n, ALLOW, "c") for n in range(30)]
+    addresses.append("😀/é")
     pages = frame(spark, PAGES, [(n, f"http://{text}") for n, text in enumerate(addresses)])
     scores = judge_urls(pages, RULES, order=2).select("page_id", "score")
     assert_same_rows(scores, enumerate(plain_scores(ruled, addresses, 2)), tolerance=1e-7)
