@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.sources.scratch import Workspace
@@ -13,6 +13,8 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_ROWS_PER_KEY = 100_000
 # The threshold rises with the data, so that there are never more hot keys than this.
 MAX_HOT_KEYS = 100_000
+# A key that is just hot shows this often in a sample.
+_SHOWINGS = 16
 
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
@@ -20,6 +22,19 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
 
 
+def with_uses(rows: DataFrame, count: int, key: str, scatter_by: str) -> DataFrame:
+    """Add to each of ``count`` rows how many have its key, as ``uses``, in a single shuffle.
+
+    Hot keys are spotted in a sample and stay scattered, so their ``uses``, above 1, is an estimate.
+    """
+    step = -(-max(MAX_ROWS_PER_KEY, count // MAX_HOT_KEYS) // _SHOWINGS)
+    sample = rows.where(F.pmod(F.xxhash64(scatter_by), F.lit(step)) == 0)
+    hot = sample.groupBy(key).agg(F.count("*").alias("_shown")).where(f"_shown >= {_SHOWINGS}")
+    together = Window.partitionBy(key, F.when(F.col("_shown") > 0, F.col(scatter_by)))
+    uses = F.coalesce(F.col("_shown") * step, F.count("*").over(together))
+    return rows.join(F.broadcast(hot), key, "left").withColumn("uses", uses).drop("_shown")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table of one short row per key. Its column ``uses`` says how often each is asked."""

@@ -1,8 +1,8 @@
 """Near-duplicate classes: BagMinHash signatures, banding, and exact checks of multiset overlap.
 
 Identical texts are one node. Nodes that share a band are candidates, but pairs are never listed.
-Each band's bucket joins the circle of its most central node, the pivot. A circle is checked in tiles
-of bounded size, which return only the links of a spanning forest.
+Each band's bucket joins the circle of its most central node, the pivot. A circle is checked in
+tiles of bounded size, which return only the links of a spanning forest.
 
 A circle that needs several tiles has its pivot in each, so a huge group of near copies takes linear
 work. Its members that then aren't in the pivot's class are strays. Those that share enough shingles
@@ -23,7 +23,7 @@ from matchform.llm import joins
 from matchform.llm.arrays import Batches, chunks, map_chunks, mix, offsets_of
 from matchform.llm.bag_minhash import shingle_bags, signatures
 from matchform.llm.columns import text_or_empty
-from matchform.llm.joins import Lookup
+from matchform.llm.joins import Lookup, with_uses
 from matchform.llm.overlap import first_linked, occurrences
 from matchform.operators.components import connected_components
 from matchform.sources.scratch import Workspace, materialize
@@ -48,7 +48,8 @@ class Similarity:
     rows_per_band: int = 4
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.rows_per_band) < 1:
+        sizes = self.shingle_words, self.bands, self.rows_per_band
+        if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise ValueError(f"{self} needs a threshold above 0 and up to 1, and positive sizes")
 
     def least_shared_bands(self) -> int:
@@ -84,15 +85,17 @@ def _tiles_for(load: Column) -> Column:
     return F.ceil(F.sum(load) / TILE_LOAD)
 
 
-def _suspects(workspace: Workspace, nodes: DataFrame, texts: DataFrame, least: int) -> DataFrame:
-    """The nodes that share at least ``least`` bands, with those ``bands`` and their ``text``."""
+def _suspects(
+    workspace: Workspace, nodes: DataFrame, count: int, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Those of ``count`` nodes that share enough bands, with these ``bands`` and their ``text``."""
     seats = nodes.select("node", F.explode("bands").alias("band"))
-    buckets = Lookup.store(workspace, seats.groupBy("band").agg(_uses()).where("uses > 1"), "band")
     suspects, seen = workspace.save(
-        buckets.attach_to(seats, "node")
+        with_uses(seats, count * similarity.bands, "band", "node")
+        .where("uses > 1")
         .groupBy("node")
         .agg(F.collect_list("band").alias("bands"), F.sum("uses").alias("centrality"))
-        .where(F.size("bands") >= least)
+        .where(F.size("bands") >= similarity.least_shared_bands())
         .join(nodes.select("node", "digest"), "node")
     )
     if seen["rows"] <= joins.MAX_BROADCAST_ROWS:
@@ -115,7 +118,8 @@ class _Linker:
         circles = members.groupBy("pivot").agg(_uses(), _tiles_for(F.col("load")).alias("parts"))
         circles = Lookup.store(self.workspace, circles, "pivot")
         tiles = F.expr("IF(node = pivot, sequence(0, parts - 1), array(pmod(hash(node), parts)))")
-        labels = connected_components(self._check(circles.attach_to(members, "node"), tiles))
+        links = self._check(circles.attach_to(members, "node"), tiles)
+        labels = connected_components(links, self.workspace.max_files)
 
         split = circles.table.where("parts > 1")
         if split.isEmpty():
@@ -125,8 +129,8 @@ class _Linker:
         )
         if not seen["strays"]:
             return labels
-        links, _ = self.workspace.save(self._check_strays(unsettled))
-        return connected_components(links.union(labels.toDF("a", "b")))
+        links = self._check_strays(unsettled).union(labels.toDF("a", "b"))
+        return connected_components(links, self.workspace.max_files)
 
     def _members(self) -> DataFrame:
         """Who is in the circle of which pivot."""
@@ -212,7 +216,7 @@ class _Linker:
 def _classify(
     docs: DataFrame, similarity: Similarity, id_column: str, text_column: str
 ) -> DataFrame:
-    """A stored row for each document: ``id``, ``digest``, ``class_id``, ``class_size``, ``kept``."""
+    """A stored row per document: ``id``, ``digest``, ``class_id``, ``class_size``, ``kept``."""
     text = text_or_empty(text_column)
     texts = docs.select(F.col(id_column), _digest(text), text).toDF("id", "digest", "text")
     bands = map_chunks(F.col("text"), similarity.band_keys, "array<bigint>").alias("bands")
@@ -220,12 +224,14 @@ def _classify(
     numbered = F.monotonically_increasing_id()
 
     with Workspace(docs.sparkSession) as workspace:
-        rows, _ = workspace.save(texts.select("id", "digest", bands).withColumn("row", numbered))
+        rows, seen = workspace.save(texts.select("id", "digest", bands).withColumn("row", numbered))
         nodes = rows.groupBy("digest").agg(
-            F.count("*").alias("copies"), F.min(rank).alias("first"), F.first("bands").alias("bands")
+            F.count("*").alias("copies"),
+            F.min(rank).alias("first"),
+            F.first("bands").alias("bands"),
         )
-        nodes, _ = workspace.save(nodes.withColumn("node", numbered))
-        suspects = _suspects(workspace, nodes, texts, similarity.least_shared_bands())
+        nodes, seen = workspace.save(nodes.withColumn("node", numbered))
+        suspects = _suspects(workspace, nodes, seen["rows"], texts, similarity)
         labels = _Linker(workspace, suspects, similarity).components()
 
         repeated, _ = workspace.save(
