@@ -26,11 +26,14 @@ from matchform.llm.columns import text_or_empty
 from matchform.llm.joins import Lookup, with_uses
 from matchform.llm.overlap import first_linked, occurrences
 from matchform.operators.components import connected_components
+from matchform.session import cluster_width
 from matchform.sources.scratch import Workspace, materialize
 
 # What a text adds to a tile's load besides its bytes. It keeps a tile to about 1,000 texts.
 TEXT_LOAD = 2048
 TILE_LOAD = 2 << 20
+# No intermediate table needs more than one file for this many documents.
+DOCUMENTS_PER_FILE = 5000
 # Texts that share few bands with any other are passed over only below this risk of losing a link.
 MAX_MISS_CHANCE = 1e-5
 
@@ -225,6 +228,8 @@ def _classify(
 
     with Workspace(docs.sparkSession) as workspace:
         rows, seen = workspace.save(texts.select("id", "digest", bands).withColumn("row", numbered))
+        width = cluster_width(docs.sparkSession)
+        workspace.max_files = max(2 * width, seen["rows"] // DOCUMENTS_PER_FILE)
         nodes = rows.groupBy("digest").agg(
             F.count("*").alias("copies"),
             F.min(rank).alias("first"),
