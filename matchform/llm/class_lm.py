@@ -12,6 +12,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +36,8 @@ ENDING_BYTES = 4
 # What each word of a class, and an unknown one, gets on top of its count.
 PSEUDO_COUNT = 0.5
 
-_CHUNK_BYTES = 4 << 20
-_COUNTS_PER_FLUSH = 1 << 20
+# A task adds up its word counts at this many, and sends them off if most of them remain.
+_PENDING_COUNTS = 400_000
 # Longer words are represented by a digest and their ending.
 _LONGEST_WORD = 40
 
@@ -73,19 +74,20 @@ def _ending(word: str) -> Column:
 
 
 def _count_words(batches: Batches) -> Batches:
-    def added(parts: list[tuple[pa.Array, np.ndarray]]) -> pa.RecordBatch:
-        words, counts = zip(*parts)
-        words = pa.concat_arrays(words).dictionary_encode()
-        totals = np.bincount(words.indices, np.concatenate(counts)).astype(np.int64)
+    def added(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        words, counts = pa.concat_batches(parts).columns
+        words = words.dictionary_encode()
+        totals = np.bincount(words.indices, counts).astype(np.int64)
         return pa.record_batch({"word": words.dictionary, "count": totals})
 
     pending = []
-    for chunk in chunks(batches, _CHUNK_BYTES):
+    for chunk in chunks(batches):
         distinct, places, _ = tokenize(chunk["text"])
-        pending.append((distinct, np.bincount(places)))
-        if sum(len(words) for words, _ in pending) >= _COUNTS_PER_FLUSH:
-            yield added(pending)
-            pending = []
+        pending.append(pa.record_batch({"word": distinct, "count": np.bincount(places)}))
+        if sum(map(len, pending)) >= _PENDING_COUNTS:
+            pending = [added(pending)]
+            if len(pending[0]) > 0.6 * _PENDING_COUNTS:
+                yield pending.pop()
     if pending:
         yield added(pending)
 
@@ -137,7 +139,7 @@ class ClassModel:
         units = 1 + len(clustered) + ENDINGS
 
         def count(batches: Batches) -> Batches:
-            tokens = (tokenize(chunk["text"]) for chunk in chunks(batches, _CHUNK_BYTES))
+            tokens = (tokenize(chunk["text"]) for chunk in chunks(batches))
             return count_pairs((units_of(each, clustered)[at] for each, at, _ in tokens), units)
 
         with Workspace(docs.sparkSession) as workspace:
@@ -163,16 +165,15 @@ class ClassModel:
         unknown[0] = PSEUDO_COUNT / (sizes[0] + PSEUDO_COUNT)
         return np.log10(steps * unknown)
 
-    def _read(self, text: Column, frequent: pa.Table, complete: bool) -> Column:
+    def _read(self, text: Column, frequent: Broadcast, complete: bool) -> Column:
         """A text's sums as if only the frequent words were known, and the ``rest`` of its words."""
         clustered, classes, log_steps = self.clustered, self.classes, self._log_steps()
-        shipped = self.vocabulary.sparkSession.sparkContext.broadcast(frequent)
 
         def read_chunk(texts: pa.Array) -> pa.Array:
             distinct, places, offsets = tokenize(texts)
-            found = pc.index_in(shipped.value["word"], distinct).fill_null(-1).to_numpy()
+            found = pc.index_in(frequent.value["word"], distinct).fill_null(-1).to_numpy()
             counts = np.zeros(len(distinct))
-            counts[found[found >= 0]] = shipped.value["count"].to_numpy()[found >= 0]
+            counts[found[found >= 0]] = frequent.value["count"].to_numpy()[found >= 0]
             path = classes[units_of(distinct, clustered)][places]
             per_token = {
                 "n_known": (counts > 0).astype(np.int64)[places],
@@ -188,7 +189,7 @@ class ClassModel:
             return pa.StructArray.from_arrays(fields, ["n_tokens", "rest", *per_token])
 
         returns = "n_tokens long, rest array<binary>, n_known long, base_score double, score double"
-        return map_chunks(text, read_chunk, returns, _CHUNK_BYTES)
+        return map_chunks(text, read_chunk, returns, max_bytes=2 << 20)
 
     def score(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -203,12 +204,14 @@ class ClassModel:
         """
         frequent, distinct = _frequent_words(self.vocabulary)
         tokens = int(self.transitions.sum())
-        sums = self._read(text_or_empty(text_column), frequent, len(frequent) == distinct)
+        shipped = docs.sparkSession.sparkContext.broadcast(frequent)
+        sums = self._read(text_or_empty(text_column), shipped, len(frequent) == distinct)
         read = docs.select(F.col(id_column).alias("id"), sums.alias("sums"))
 
         with Workspace(docs.sparkSession) as workspace:
             row = F.monotonically_increasing_id().alias("row")
-            read, _ = workspace.save(read.select(row, "id", "sums.*"))
+            read = workspace.store(read.select(row, "id", "sums.*"))
+            shipped.destroy()
             rest = read.select("row", F.explode("rest").alias("word"))
             asked = rest.groupBy("word").agg(F.count("*").alias("uses"))
             counts = Lookup.store(workspace, asked.join(self.vocabulary, "word", "left"), "word")

@@ -17,7 +17,7 @@ from matchform.session import cluster_width
 
 BLOCKS = 32
 # A task sends off its counts whenever it has read this many tokens.
-TOKENS_PER_FLUSH = 8 << 20
+TOKENS_PER_FLUSH = 3 << 20
 # Cells have 32 bits, and a task holds all of a block's.
 MAX_UNITS = 1 << 14
 
