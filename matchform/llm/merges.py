@@ -4,8 +4,8 @@ import heapq
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from matchform.llm.arrays import offsets_of, owners_of, pack
 
@@ -27,7 +27,7 @@ def byte_spellings() -> str:
 class Merges:
     """The pairs of ids that merge, best first, and the id that each becomes."""
 
-    pairs: pa.Array
+    pairs: pd.Index
     merged_ids: np.ndarray
 
     @classmethod
@@ -35,7 +35,7 @@ class Merges:
         """Read the ``model`` section of a tokenizer's JSON file."""
         ids = model["vocab"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        pairs = pa.array([ids[left] << 32 | ids[right] for left, right in merges], pa.int64())
+        pairs = pd.Index([ids[left] << 32 | ids[right] for left, right in merges], np.int64)
         return cls(pairs, np.array([ids[left + right] for left, right in merges], np.int64))
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -44,7 +44,7 @@ class Merges:
         short = ~long[owners]
         parts = [(owners[:0], symbols[:0]), *self._merge_together(owners[short], symbols[short])]
         if long.any():
-            ranks = {pair: rank for rank, pair in enumerate(self.pairs.to_numpy().tolist())}
+            ranks = {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
             for place in np.flatnonzero(long):
                 ids = self._merge_by_heap(symbols[offsets[place] : offsets[place + 1]], ranks)
                 parts.append((np.full(len(ids), place), ids))
@@ -57,8 +57,8 @@ class Merges:
         """The rank of the pair that starts at each place, or one past the last for no merge."""
         following = np.minimum(places + 1, len(symbols) - 1)
         paired = (following > places) & (owners[following] == owners[places])
-        pairs = np.where(paired, symbols[places] << 32 | symbols[following], -1)
-        return pc.index_in(pairs, self.pairs).fill_null(len(self.pairs)).to_numpy().astype(np.int64)
+        ranks = self.pairs.get_indexer(symbols[places] << 32 | symbols[following])
+        return np.where(paired & (ranks >= 0), ranks, len(self.pairs))
 
     def _merge_together(self, owners: np.ndarray, symbols: np.ndarray) -> list[tuple]:
         """Each step applies every fragment's best merge. Returns parts of (owners, ids)."""
