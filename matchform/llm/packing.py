@@ -20,7 +20,7 @@ from matchform.sources.scratch import fresh_folder
 
 # One task sorts a stretch of the curve with about this many tokens.
 RANGE_TOKENS = 4 << 20
-# One row per stretch is collected, so beyond this many the stretches grow instead.
+# One row per stretch is collected, so beyond about this many the stretches grow instead.
 MAX_RANGES = 1 << 18
 
 
@@ -41,10 +41,15 @@ def _lay_end_to_end(stored: DataFrame) -> DataFrame:
     """
     tokens = stored.agg(F.sum("doc_tokens")).first()[0] or 0
     count = min(max(tokens // RANGE_TOKENS, cluster_width(stored.sparkSession)), MAX_RANGES)
+    so_far = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    within_range = F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
+    # Spark evens out the rows of its ranges, so those with long documents are divided further.
     ranges = (
         stored.select("key", "doc_tokens")
         .repartitionByRange(count, "key")
-        .groupBy(F.spark_partition_id())
+        .withColumn("range", F.spark_partition_id())
+        .withColumn("part", F.floor(within_range / (1 + 1.25 * tokens / count)))
+        .groupBy("range", "part")
         .agg(F.min("key").alias("first"), F.sum("doc_tokens").alias("tokens"))
         .toArrow()
         .sort_by("first")
@@ -58,10 +63,8 @@ def _lay_end_to_end(stored: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays(fields, ["range", "earlier"])
 
     located = stored.withColumn("at", map_chunks(F.col("key"), locate, "range int, earlier bigint"))
-    so_far = Window.partitionBy("range").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
-    position = F.col("earlier") + F.sum("doc_tokens").over(so_far) - F.col("doc_tokens")
-    by_range = located.select("*", "at.*").drop("at").repartitionById(count, "range")
-    return by_range.withColumn("position", position)
+    by_range = located.select("*", "at.*").drop("at").repartitionById(len(bounds) + 1, "range")
+    return by_range.withColumn("position", F.col("earlier") + within_range)
 
 
 def pack_documents(

@@ -58,11 +58,12 @@ def test_neighbours_on_the_curve_are_alike(spark):
     assert np.mean([languages[a] == languages[b] for a, b in zip(ids, ids[1:])]) > 0.85
 
 
-def test_identical_rows_spread_over_the_ranges(spark, monkeypatch):
-    monkeypatch.setattr(packing, "RANGE_TOKENS", 300)
-    pieces = queries.training_pieces(frame(spark, DOCS, [(7, "same text")] * 800))
-    sizes = pieces.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert max(size for _, size in sizes) < 200
+def test_identical_rows_spread_over_the_ranges_by_their_tokens(spark, monkeypatch):
+    monkeypatch.setattr(packing, "RANGE_TOKENS", 400)
+    rows = [(7, "same text")] * 800 + [(8, "long " * 99)] * 40
+    pieces = queries.training_pieces(frame(spark, DOCS, rows))
+    by_task = pieces.selectExpr("spark_partition_id() AS task", "length").groupBy("task")
+    assert max(tokens for _, tokens in by_task.sum("length").collect()) < 620
 
 
 def test_sequences_are_assembled_and_padded(spark):
