@@ -19,6 +19,8 @@ from matchform.llm.columns import text_or_empty
 UNDETERMINED = "und"
 # The prototypes are collected, so more labels than this are refused.
 MAX_LANGUAGES = 10_000
+# A text with fewer characters has too few trigrams for a low cosine to count against it.
+MIN_JUDGED_LENGTH = 24
 
 _GRAM = 3
 _GRAMS_AT_ONCE = 2048
@@ -155,11 +157,13 @@ class LanguageProfiles:
         """The rows, unchanged, whose text resembles a learned language.
 
         By default the cosine must reach twice the standard deviation that unrelated vectors show.
-        If no language was learned nothing can be compared, and all rows with a letter stay.
+        Where that says nothing, because the text is a word or two or no language was learned, any
+        row with a letter stays.
         """
         if not self.languages:
             return docs.where(text_or_empty(text_column).rlike(r"\p{L}"))
         if min_score is None:
             min_score = 2 / self.prototypes.shape[1] ** 0.5
         guess = self.predict(text_column)
-        return docs.where((guess["language"] != UNDETERMINED) & (guess["score"] >= min_score))
+        likely = (guess["score"] >= min_score) | (F.length(text_column) < MIN_JUDGED_LENGTH)
+        return docs.where((guess["language"] != UNDETERMINED) & likely)

@@ -61,6 +61,7 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_texts_like_no_language_are_rejected(spark):
     known = [(n, prose(n, 80, lang), lang) for n, lang in enumerate(["en", "de"] * 3)]
+    known.append((6, "Ay.", None))
     docs = frame(spark, LABELLED, [*known, (7, prose(7, 80, "el")), (8, "123"), (9, None)])
     assert tuples(LanguageProfiles.fit(docs).keep_identified(docs)) == tuples(known)
     nothing_learned = LanguageProfiles.fit(docs.where("lang IS NULL"))
