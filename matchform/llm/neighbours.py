@@ -14,9 +14,10 @@ from matchform.operators.numbering import number_rows
 from matchform.session import cluster_width
 from matchform.sources.scratch import materialize
 
-# A block has at most this many nodes and this many vector components.
-MAX_BLOCK_NODES = 16_384
-MAX_BLOCK_COMPONENTS = 1 << 20
+# A block has at most this many nodes and this many vector components. A task also receives the
+# vectors of all their neighbours, which is about 100 MB when no two nodes share one.
+MAX_BLOCK_NODES = 8192
+MAX_BLOCK_COMPONENTS = 1 << 19
 # Blocks are made smaller, down to this size, until they occupy the cluster.
 MIN_BLOCK_NODES = 1024
 # Queries go in waves of this many for each block, and never more than the maximum, so that no task

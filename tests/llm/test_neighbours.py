@@ -61,8 +61,8 @@ def test_the_descent_makes_a_narrow_search_work_across_blocks_and_waves(spark, m
 def test_the_beam_widens_until_the_measured_recall_is_reached(spark):
     rows = list(enumerate(np.random.default_rng(0).normal(size=(1000, 32)).tolist()))
     vectors = frame(spark, VECTORS, rows)
-    index, asked = NeighbourIndex.build(vectors, 8, iterations=2), vectors.where("vec_id % 100 = 0")
-    narrow, widened = (index.search(asked, beam=32, min_recall=share) for share in (0, 0.9))
+    index, asked = NeighbourIndex.build(vectors, 6, iterations=2), vectors.where("vec_id % 100 = 0")
+    narrow, widened = (index.search(asked, beam=16, min_recall=share) for share in (0, 0.9))
     reached = [found.first().sample_recall for found in (narrow, widened)]
     assert reached[0] < 0.9 <= reached[1] == pytest.approx(recall(widened, brute_force(rows, 32)))
 
