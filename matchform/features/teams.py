@@ -36,12 +36,12 @@ def team_dictionary(
     return number_teams(team_names(*tables, scope=scope), scope, store)
 
 
-def add_teams(dictionary: DataFrame, names: DataFrame) -> DataFrame:
+def add_teams(dictionary: DataFrame, names: DataFrame, store: Store = materialize) -> DataFrame:
     """Number the unknown ones of distinct ``names`` after the highest code; no code changes."""
     known = dictionary.select("team", "team_code")
     (highest,) = known.agg(F.max("team_code")).first()
     names = names.join(known, "team", "left_anti")
-    added = number_rows(names, ["team"], "team_code", start=0 if highest is None else highest + 1)
+    added = number_rows(names, ["team"], "team_code", 0 if highest is None else highest + 1, store)
     return known.withColumn("is_new", F.lit(False)).unionByName(
         added.withColumn("is_new", F.lit(True))
     )
