@@ -62,7 +62,8 @@ def test_a_signature_does_not_depend_on_the_other_texts():
 
 
 def test_overlaps_are_exact():
-    texts = [edited(prose(n % 2, 60), n, 2) + " la" * (n % 9) for n in range(50)] + ["", "A b", "a B"]
+    texts = [edited(prose(n % 2, 60), n, 2) + " la" * (n % 9) for n in range(50)]
+    texts += ["", "A b", "a B"]
     expected = np.array([[(bag(a) & bag(b)).total() for b in texts] for a in texts])
     different = ~np.eye(len(texts), dtype=bool)
     assert (overlaps(shingle_bags(pa.array(texts), 5)) == expected)[different].all()
