@@ -8,12 +8,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task's working memory is a small multiple of a chunk, or of one text that is longer.
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1024
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 
 NOT_WHITE_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -90,6 +91,15 @@ def split_words(
     return pack(data[inside], offsets_of(stops - starts)), np.searchsorted(starts, offsets)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session names a size of its own.
+
+    Both sides hold several copies of a batch outside the memory that Spark manages.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def chunk_slices(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a column into runs of whole rows of at most ``max_bytes``; a longer row stands alone."""
     offsets = unpack(column)[1]
@@ -114,6 +124,7 @@ def map_chunks(
     max_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """Apply ``function``, chunk by chunk, to a string or binary column without nulls."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

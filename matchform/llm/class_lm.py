@@ -16,7 +16,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.arrays import Batches, chunks, map_chunks, pack, split_words, unpack
+from matchform.llm.arrays import (
+    Batches,
+    chunks,
+    limit_batches,
+    map_chunks,
+    pack,
+    split_words,
+    unpack,
+)
 from matchform.llm.columns import text_or_empty
 from matchform.llm.joins import Lookup
 from matchform.llm.word_classes import (
@@ -130,6 +138,7 @@ class ClassModel:
         """
         if class_count < 1 or not 0 <= clustered_words < MAX_UNITS - ENDINGS:
             raise ValueError(f"Needs a class, and under {MAX_UNITS - ENDINGS} clustered words")
+        limit_batches(docs.sparkSession)
         texts = docs.select(text_or_empty(text_column).alias("text"))
         counted = texts.mapInArrow(_count_words, "word binary, count bigint")
         vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))

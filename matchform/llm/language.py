@@ -13,7 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.arrays import Batches, chunks, code_points, map_chunks, mix, owners_of
+from matchform.llm.arrays import (
+    Batches,
+    chunks,
+    code_points,
+    limit_batches,
+    map_chunks,
+    mix,
+    owners_of,
+)
 from matchform.llm.columns import text_or_empty
 
 UNDETERMINED = "und"
@@ -114,6 +122,7 @@ class LanguageProfiles:
                 if vector.any():
                     yield pa.record_batch({"label": [label], "vector": [vector]})
 
+        limit_batches(docs.sparkSession)
         labelled = docs.select(
             F.col(label_column).cast("string").alias("label"),
             text_or_empty(text_column).alias("text"),
