@@ -152,7 +152,7 @@ class ClassModel:
             return count_pairs((units_of(each, clustered)[at] for each, at, _ in tokens), units)
 
         with Workspace(docs.sparkSession) as workspace:
-            table, _ = workspace.save(neighbour_table(texts.mapInArrow(count, COUNTS), units))
+            table = workspace.store(neighbour_table(texts.mapInArrow(count, COUNTS), units))
             classes, transitions = cluster_units(table, units, class_count, sweeps)
 
         words_per_unit = np.append(np.ones(1 + len(clustered)), np.zeros(ENDINGS))

@@ -12,7 +12,7 @@ each with its own owner, and only the best row of each page's copies meets those
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.session import cluster_width
@@ -48,8 +48,14 @@ class HashIndex:
 
     directory: DataFrame
     entries: DataFrame
-    id_column: str
-    text_column: str
+    id_column: str = "doc_id"
+    text_column: str = "text"
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, **columns: str) -> "HashIndex":
+        """The index that :func:`build_index` left in ``folder``."""
+        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("directory", "entries"))
+        return cls(*tables, **columns)
 
     def verdicts(self) -> DataFrame:
         """For every indexed row: its id, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``."""
@@ -61,17 +67,24 @@ class HashIndex:
             "text_sha256",
         )
 
-    def survivors(self) -> DataFrame:
-        """The rows that stay, with all their columns."""
-        return self._resolved().where("head").select("record.*")
+    def survivors(self, *earlier: "HashIndex") -> DataFrame:
+        """The rows that stay, with all their columns, less texts that ``earlier`` indexes hold."""
+        kept = self._heads(self._resolved())
+        for index in earlier:
+            held = index._heads(index.entries).select("key", "body")
+            kept = kept.join(held, ["key", "body"], "left_anti")
+        return kept.select("record.*")
+
+    def _heads(self, entries: DataFrame) -> DataFrame:
+        body = without_white_space(F.col("record")[self.text_column])
+        return entries.where("head").withColumn("body", body)
 
     def _resolved(self) -> DataFrame:
         """The entries, with ``best``, ``copies`` and ``head`` taken over all pages of a bucket."""
         overflowing = self.entries.where("overflow")
-        body = without_white_space(F.col("record")[self.text_column]).alias("body")
         across_pages = (
-            overflowing.where("head")
-            .groupBy("key", body)
+            self._heads(overflowing)
+            .groupBy("key", "body")
             .agg(
                 F.min(F.struct("best", "page")).alias("winner"),
                 F.sum("copies").alias("copies"),

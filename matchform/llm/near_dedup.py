@@ -105,7 +105,7 @@ def _suspects(
         texts = texts.join(F.broadcast(suspects.select("digest")), "digest", "left_semi")
     with_texts = texts.select("digest", "text").dropDuplicates(["digest"]).join(suspects, "digest")
     load = F.least(F.octet_length("text") + TEXT_LOAD, F.lit(TILE_LOAD))
-    return workspace.save(with_texts.withColumn("load", load))[0]
+    return workspace.store(with_texts.withColumn("load", load))
 
 
 @dataclass(frozen=True)
@@ -141,7 +141,7 @@ class _Linker:
         most_central = F.max_by("node", F.struct("centrality", "digest")).alias("pivot")
         pivots = seats.groupBy("band").agg(_uses(), most_central).where("uses > 1")
         seated = Lookup.store(self.workspace, pivots, "band").attach_to(seats, "node")
-        return self.workspace.save(seated.select("pivot", "node", "load").distinct())[0]
+        return self.workspace.store(seated.select("pivot", "node", "load").distinct())
 
     def _check(self, members: DataFrame, tiles: Column) -> DataFrame:
         """Send each member to its ``tiles``, and return the links ``a``-``b`` that these find."""
@@ -182,7 +182,7 @@ class _Linker:
     def _linkable(self, members: DataFrame) -> DataFrame:
         """The strays of whose shingles other classes hold at least the share that a link needs."""
         items = map_chunks(F.col("text"), self.similarity.items, "array<bigint>")
-        held, _ = self.workspace.save(
+        held = self.workspace.store(
             members.groupBy("node", "label")
             .agg(F.max("stray").alias("stray"))
             .join(self.suspects, "node")
@@ -203,7 +203,7 @@ class _Linker:
     def _check_strays(self, members: DataFrame) -> DataFrame:
         """A circle's tiles form a grid. Each member fills a column, and each stray also a line."""
         members = members.join(self._linkable(members), "node", "left")
-        members, _ = self.workspace.save(members.where("linkable OR NOT stray"))
+        members = self.workspace.store(members.where("linkable OR NOT stray"))
         grids = members.groupBy("pivot").agg(
             _uses(),
             _tiles_for(F.col("load")).alias("width"),
@@ -239,7 +239,7 @@ def _classify(
         suspects = _suspects(workspace, nodes, seen["rows"], texts, similarity)
         labels = _Linker(workspace, suspects, similarity).components()
 
-        repeated, _ = workspace.save(
+        repeated = workspace.store(
             nodes.join(labels, "node", "left")
             .where("copies > 1 OR component IS NOT NULL")
             .select("digest", "copies", "first", F.coalesce("component", "node").alias("class"))

@@ -139,7 +139,7 @@ def build_graph(points: DataFrame, layout: Layout, degree: int, iterations: int)
     improving = F.count_if(F.col("kind") == "improving")
     nothing = points.where(F.lit(False))
     with Workspace(points.sparkSession) as workspace:
-        state, _ = workspace.save(join_blocks(points, nothing, descent.start))
+        state = workspace.store(join_blocks(points, nothing, descent.start))
         for _ in range(iterations):
             links = state.where("kind = 'links'")
             wanted = join_blocks(links, state.where("kind = 'back'"), descent.ask)

@@ -150,7 +150,7 @@ def judge_urls(
         urls, seen = workspace.save(urls, **examples)
         places = urls.select("row", "trains", F.explode(windows).alias("gram"))
         counts = [count.alias(verdict) for verdict, count in examples.items()]
-        grams, _ = workspace.save(places.groupBy("gram").agg(F.count("*").alias("uses"), *counts))
+        grams = workspace.store(places.groupBy("gram").agg(F.count("*").alias("uses"), *counts))
         ratios = Lookup.store(workspace, _gram_ratios(grams, order), "gram")
         per_character = ratios.attach_to(places, "row").groupBy("row").agg(F.avg("ratio"))
         scored = materialize(urls.join(per_character.toDF("row", "ratio"), "row"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchform.llm import queries, queries_sql
-from matchform.llm.exact_dedup import build_index
+from matchform.llm.exact_dedup import HashIndex, build_index
 from tests.llm.made_up import prose
 from tests.llm.support import DOCS, assert_begins_like_sql
 from tests.support import frame, tuples
@@ -59,3 +59,9 @@ def test_survivors_keep_all_their_columns(spark, odd_corpus):
     assert survivors.dtypes == docs.dtypes and set(tuples(survivors)) < set(tuples(docs))
     kept = index.verdicts().where("kept")
     assert tuples(survivors.select("doc_id")) == tuples(kept.select("doc_id"))
+
+
+def test_a_stored_index_filters_a_later_delivery(spark, out_dir):
+    build_index(frame(spark, DOCS, [(1, "old news"), (2, None)]), out_dir)
+    later = build_index(frame(spark, DOCS, [(3, "oldnews"), (4, " "), (5, "new"), (6, "new")]))
+    assert tuples(later.survivors(HashIndex.open(spark, out_dir))) == [(5, "new")]
