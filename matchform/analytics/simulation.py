@@ -46,7 +46,8 @@ def _points_gained(fixtures: DataFrame, runs: int) -> DataFrame:
                 away_win = draws >= side["prob_h"] + side["prob_d"]
                 gains += WIN_POINTS * (away_win if side["is_away"] else home_win)
                 gains += DRAW_POINTS * ~(home_win | away_win)
-            yield pa.RecordBatch.from_pylist([dict(zip(_TEAM, team), gains=gains.tobytes())])
+            packed = gains.astype(np.min_scalar_type(gains.max())).tobytes()
+            yield pa.RecordBatch.from_pylist([dict(zip(_TEAM, team), gains=packed)])
 
     rows = sides(fixtures.withColumn("seed", F.xxhash64(*MATCH)))
     tasks = max(cluster_width(rows.sparkSession), rows.count() // TASK_SIDES)
@@ -65,7 +66,8 @@ def _final_points(rows: pa.Table, runs: int) -> tuple[pa.Table, np.ndarray]:
     points = np.repeat(teams["points"].to_numpy()[:, None], runs, axis=1)
     for owner, gains in zip(owners, rows["gains"]):
         if gains.is_valid:
-            points[owner] += np.frombuffer(gains.as_buffer(), np.int64)
+            packed = gains.as_buffer()
+            points[owner] += np.frombuffer(packed, f"u{len(packed) // runs}").astype(np.int64)
     return teams, points
 
 
