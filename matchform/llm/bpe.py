@@ -100,7 +100,9 @@ class ByteBpe:
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, packed as ``ID_TYPE``. A null or empty text has none.
 
-        The spelling of a special token within a text becomes that token; none is added.
+        The spelling of a special token within a text becomes that token; none is added. Of equally
+        good merges the leftmost is made, and no text is truncated. Each text is encoded on its own,
+        so repeated rows get equal ids, other columns don't matter, and no rows give no rows.
         """
         encode_fragments = Memo(self.merge)
 

@@ -134,7 +134,8 @@ class ClassModel:
         """Learn from all whole texts; null counts as empty, and a repeated row each time.
 
         The ``clustered_words`` most frequent of the words that occur ``min_count`` times are
-        clustered one by one, in ``sweeps`` passes over the stored pair counts.
+        clustered one by one, in ``sweeps`` passes over the stored pair counts. Ties go to the word
+        that sorts first and to the lowest class.
         """
         if class_count < 1 or not 0 <= clustered_words < MAX_UNITS - ENDINGS:
             raise ValueError(f"Needs a class, and under {MAX_UNITS - ENDINGS} clustered words")

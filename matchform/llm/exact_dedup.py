@@ -179,7 +179,8 @@ def build_index(
     the smallest id, null ids last. Exactly one row stays even if some repeat both text and id.
     Other columns travel untouched, whatever their names. An empty table gives an empty index.
 
-    A bucket holds ``bucket_bytes``, or more if the largest directory would be too small.
+    A bucket holds ``bucket_bytes``, or more if the largest directory would be too small. A longer
+    text is still stored and compared whole.
     """
     spark = docs.sparkSession
     folder = folder or fresh_folder(spark, "hash-index")

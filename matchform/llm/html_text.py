@@ -185,7 +185,8 @@ def main_text(html: Column | str) -> Column:
     Character references are decoded, white space within a block becomes one space, and the blocks
     are joined by line breaks in page order; ``<br>`` ends a block too. Of equally good containers
     the first wins. Broken markup never fails, and a null page or one without an article gives the
-    empty text. Pages don't affect each other, so nothing is shuffled.
+    empty text. No length or depth of nesting is too great. Each page is read on its own, so
+    repeated rows get equal texts, other columns don't matter, and no rows give no rows.
     """
 
     def extract(pages: pa.Array) -> pa.Array:

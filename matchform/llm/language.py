@@ -109,7 +109,10 @@ class LanguageProfiles:
         label_column: str = "lang",
         dimensions: int = 2048,
     ) -> "LanguageProfiles":
-        """Learn from every row that has a label and a letter; a repeated row counts each time."""
+        """Learn from every row that has a label and a letter; a repeated row counts each time.
+
+        Other columns are ignored. Without such rows no language is learned.
+        """
 
         def add_up(batches: Batches) -> Batches:
             totals = {}
@@ -146,7 +149,8 @@ class LanguageProfiles:
         """A struct of the whole text's ``language`` and ``score``, its cosine cut off below at 0.
 
         A tie goes to the first name. The language is ``und`` with score 0 if the text is null or
-        has no letter, or if no language was learned.
+        has no letter, or if no language was learned. Only the text counts, however long it is, so
+        repeated rows get equal results and other columns don't matter.
         """
         names = pa.array([*self.languages, UNDETERMINED])
 

@@ -273,8 +273,8 @@ def near_duplicate_classes(
     A class holds all texts that a chain of links connects, and is named by its smallest id, whose
     row is kept. Null ids come last, and exactly one row is kept even if rows repeat. Words lie
     between white space and are compared without case; a text shorter than a shingle matches only
-    the same words. Null, empty and blank texts form one class. Other columns are ignored, and no
-    rows give no rows.
+    the same words. Null, empty and blank texts form one class, and long ones are compared whole.
+    Other columns are ignored, and no rows give no rows.
     """
     classified = _classify(docs, similarity, id_column, text_column)
     return classified.select(F.col("id").alias(id_column), "class_id", "class_size", "kept")

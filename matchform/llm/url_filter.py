@@ -127,7 +127,7 @@ def judge_urls(
 
     The longest fitting rule decides, the first listed among equals. Without one, ``rule`` is null
     and a URL is allowed if ``score``, its calibrated chance of being like the allowed ones, reaches
-    ``min_score``. Contexts have up to ``order`` characters.
+    ``min_score``. Contexts have up to ``order`` characters, and a URL of any length is read whole.
 
     A null URL or one without ``://`` has an empty host and path, and is judged as such. Unless both
     verdicts have training URLs, every score is 0.5. Repeated rows and null ids each get their own
