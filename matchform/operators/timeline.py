@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchform.session import cluster_width
+from matchform.sources.scratch import materialize
 
 # A key is hot above this part of one core's share of the rows, reckoning with at least 8 cores.
 HOT_SHARE, MIN_WIDTH = 1 / 2, 8
@@ -114,11 +115,15 @@ class Timeline:
         return self.scan(rows, totals={name: F.lit(1)}, inclusive=True)
 
     def join(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
-        """The inner join of ``rows`` with a table of one row per key, segment by segment."""
+        """The inner join of ``rows`` with a table of one row per key, segment by segment.
+
+        The table is stored with its segments, so that Spark sees when it is small enough to
+        broadcast and ``rows`` need no shuffle at all.
+        """
         if self.cuts is None:
             return rows.join(per_key, list(self.key))
         segments = F.expr("explode(sequence(0, zeroifnull(array_size(_cuts)))) AS _segment")
-        repeated = self._with_cuts(per_key, "left").select(*per_key.columns, segments)
+        repeated = materialize(self._with_cuts(per_key, "left").select(*per_key.columns, segments))
         return self._with_segment(rows).join(repeated, [*self.key, "_segment"]).drop("_segment")
 
     def _with_cuts(self, rows: DataFrame, how: str) -> DataFrame:
