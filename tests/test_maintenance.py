@@ -86,3 +86,12 @@ def test_settling_again_adds_no_rows(spark, awkward_dir, out_dir):
     forecasts.settle_forecasts(spark, awkward_dir, out_dir)
     again = forecasts.settle_forecasts(spark, awkward_dir, out_dir)
     assert_matches_sql(again, forecasts_sql.SETTLE_FORECASTS, awkward_dir)
+
+
+def test_a_second_backtest_replaces_the_ledger_of_bets(spark, small_dir, awkward_dir, out_dir):
+    forecasts.betting_backtest(spark, small_dir, out_dir)
+    days = forecasts.betting_backtest(spark, awkward_dir, out_dir).toPandas()
+    bets = Table(spark, f"{out_dir}/bets").read().toPandas()
+    assert bets.forecast_id.nunique() == len(bets) == days.bets.sum()
+    assert ((bets.gain == -1) | (bets.gain == bets.odds - 1)).all()
+    assert set(bets.letter) <= set("HDA")
