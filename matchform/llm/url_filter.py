@@ -1,9 +1,10 @@
 """URL filtering by rules and a character language-model ratio, in DataFrame functions only.
 
-Rules decide the URLs that they fit, and these train two Markov models of characters: one of allowed
-URLs and one of blocked ones. Both mix context lengths by Witten-Bell smoothing and skip contexts
-that are too rare, so their order varies from place to place. Every other URL is judged by the
-difference of the two log-likelihoods per character, calibrated on ruled URLs that were held out.
+Rules decide the URLs that they fit. These and any labelled URLs train two Markov models of
+characters: one of allowed URLs and one of blocked ones. Both mix context lengths by Witten-Bell
+smoothing and skip contexts that are too rare, so their order varies from place to place. A URL
+without a rule is judged by the difference of the two log-likelihoods per character, calibrated on
+examples that were held out.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,7 @@ ALLOW, BLOCK = VERDICTS = ("allow", "block")
 ALPHABET = 256
 # A context counts once a model has seen it this often.
 MIN_CONTEXT_COUNT = 2
-# One ruled URL in this many calibrates the ratio instead of training the models.
+# One example in this many calibrates the ratio instead of training the models.
 CALIBRATION_FOLDS = 5
 
 # Control characters, which valid URLs don't hold, stand before and after a URL.
@@ -36,7 +37,7 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-def _parse(pages: DataFrame, id_column: str, url_column: str) -> DataFrame:
+def _parse(pages: DataFrame, id_column: str, url_column: str, label: Column) -> DataFrame:
     """Each URL's host, path and ``address``: all after the scheme, with the host in lower case."""
     url, pattern = text_or_empty(url_column), r"(?s)://([^/?#]*)([^?#]*)(.*)"
     host, path, rest = (F.regexp_extract(url, pattern, group) for group in (1, 2, 3))
@@ -45,6 +46,7 @@ def _parse(pages: DataFrame, id_column: str, url_column: str) -> DataFrame:
         lower_ascii(host).alias("host"),
         path.alias("path"),
         rest.alias("rest"),
+        F.when(label.isin(*VERDICTS), label).alias("label"),
     )
     return parts.withColumn("address", F.concat("host", "path", "rest")).drop("rest")
 
@@ -106,7 +108,7 @@ def _log_odds(scored: DataFrame) -> Column:
 
     If the held-out URLs don't show that allowed ones score higher, the ratio is taken as it is.
     """
-    held_out = scored.where("calibrates").groupBy("ruling").agg(F.avg("ratio"), F.var_pop("ratio"))
+    held_out = scored.where("calibrates").groupBy("label").agg(F.avg("ratio"), F.var_pop("ratio"))
     moments = {row[0]: row[1:] for row in held_out.collect()}
     if len(moments) < len(VERDICTS) or moments[ALLOW][0] <= moments[BLOCK][0]:
         return F.col("ratio")
@@ -122,6 +124,7 @@ def judge_urls(
     min_score: float = 0.5,
     id_column: str = "page_id",
     url_column: str = "url",
+    label_column: str | None = None,
 ) -> DataFrame:
     """For every row: its id, ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
@@ -129,18 +132,23 @@ def judge_urls(
     and a URL is allowed if ``score``, its calibrated chance of being like the allowed ones, reaches
     ``min_score``. Contexts have up to ``order`` characters, and a URL of any length is read whole.
 
+    A row whose ``label_column`` says ``allow`` or ``block`` is an example for the models, like a
+    ruled one. A rule overrides a label, and other labels are ignored.
+
     A null URL or one without ``://`` has an empty host and path, and is judged as such. Unless both
     verdicts have training URLs, every score is 0.5. Repeated rows and null ids each get their own
     result; other columns are ignored, and no rows give no rows.
     """
     held_out = in_fold(F.col("address"), CALIBRATION_FOLDS, 0)
+    label = (F.col(label_column) if label_column else F.lit(None)).cast("string")
     urls = (
-        _parse(pages, id_column, url_column)
+        _parse(pages, id_column, url_column, label)
         .withColumn("found", _longest_rule(rules))
         .select(F.monotonically_increasing_id().alias("row"), "*", "found.*")
         .drop("found")
-        .withColumn("calibrates", held_out & F.col("ruling").isNotNull())
-        .withColumn("trains", F.when(~held_out, F.col("ruling")))
+        .withColumn("label", F.coalesce("ruling", "label"))
+        .withColumn("calibrates", held_out & F.col("label").isNotNull())
+        .withColumn("trains", F.when(~held_out, F.col("label")))
     )
     examples = {verdict: F.count_if(F.col("trains") == verdict) for verdict in VERDICTS}
     padded = F.concat(F.lit(_START * order), "address", F.lit(_END))

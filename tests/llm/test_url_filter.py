@@ -85,6 +85,16 @@ def test_unruled_urls_follow_those_that_they_resemble(spark):
     assert sum(row.verdict == truth[row.page_id] for row in judged) / len(truth) > 0.75
 
 
+def test_labels_train_the_models_unless_a_rule_overrides_them(spark):
+    ruled, unlabelled = ruled_addresses(), address(0, BLOCK, "c")
+    rows = [(n, f"http://{text}", ALLOW) for n, (text, _) in enumerate(ruled)]
+    rows.append((len(rows), f"http://{unlabelled}", "unsure"))
+    pages = frame(spark, f"{PAGES}, rule string", rows)
+    judged = judge_urls(pages, [Rule(BLOCK, "b.test")], order=2, label_column="rule")
+    expected = plain_scores(ruled, [*(text for text, _ in ruled), unlabelled], 2)
+    assert_same_rows(judged.select("page_id", "score"), enumerate(expected), tolerance=1e-7)
+
+
 def test_without_examples_of_both_verdicts_only_rules_block(spark):
     pages = frame(spark, PAGES, [(1, "http://b.test/x"), (2, "http://bb.test/x"), (3, None)])
     judged = judge_urls(pages, RULES).select("page_id", "verdict", "score")
