@@ -10,19 +10,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.arrays import (
     Batches,
     chunks,
     code_points,
-    limit_batches,
     map_chunks,
     mix,
+    offsets_of,
     owners_of,
 )
+from matchform.llm.bag_minhash import shingle_bags
 from matchform.llm.columns import text_or_empty
+from matchform.session import cluster_width
+from matchform.sources.scratch import Workspace
 
 UNDETERMINED = "und"
 # The prototypes are collected, so more labels than this are refused.
@@ -32,6 +35,10 @@ MIN_JUDGED_LENGTH = 24
 
 _GRAM = 3
 _GRAMS_AT_ONCE = 2048
+_FAMILY_WORDS = 5
+_FAMILIES = ["lowest", "highest"]
+# Profiles are added as whole numbers, so that the sums don't depend on the partitioning.
+_FIXED_POINT = 2**30
 
 
 def letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
@@ -62,11 +69,11 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return alphabet, owners[:-2][whole], numbers[whole]
 
 
-def bundle(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:
-    """The summed profiles of each group of texts; ``groups`` numbers them from 0.
+def bundle(texts: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's profile, and the total weight of the trigrams in it.
 
-    Within a text a trigram weighs the rounded root of its count, so that a few frequent ones don't
-    drown the rest. Whole numbers add up exactly, whatever the partitioning.
+    A trigram weighs the rounded root of its count, so that a few frequent ones don't drown the
+    rest. Whole numbers add up exactly, whichever texts share the chunk.
     """
     alphabet, owners, numbers = _trigrams(texts)
     distinct = pa.array(numbers).dictionary_encode()
@@ -78,25 +85,80 @@ def bundle(texts: pa.Array, groups: np.ndarray, dimensions: int) -> np.ndarray:
     vectors = letter_vectors(alphabet, dimensions)
     rotated = [np.roll(vectors, _GRAM - 1 - place, axis=1) for place in range(_GRAM)]
     spelling = np.unravel_index(distinct.dictionary.to_numpy(), (len(alphabet),) * _GRAM)
-    profiles = np.zeros((groups.max() + 1, dimensions))
+    profiles = np.zeros((len(texts), dimensions))
     for first in range(0, len(distinct.dictionary), _GRAMS_AT_ONCE):
         stop = first + _GRAMS_AT_ONCE
         one, two, three = (table[letters[first:stop]] for table, letters in zip(rotated, spelling))
         bound = (one * two * three).astype(np.float32)
         part = slice(*np.searchsorted(grams, [first, stop]))
-        places = groups[owners[part]] * len(bound) + grams[part] - first
-        table = np.bincount(places, weights[part], len(profiles) * len(bound))
-        profiles += table.astype(np.float32).reshape(len(profiles), -1) @ bound
-    return profiles
-
-
-def _unit_length(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
+        table = np.zeros((len(texts), len(bound)), np.float32)
+        table[owners[part], grams[part] - first] = weights[part]
+        profiles += table @ bound
+    return profiles, np.bincount(owners, weights, len(texts))
+
+
+def _unit_profiles(texts: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`bundle` gives, scaled so that each profile of a text with letters has length 1."""
+    profiles, weights = bundle(texts, dimensions)
+    lengths = np.maximum(np.linalg.norm(profiles, axis=1), 1)
+    return profiles / lengths[:, None], weights / lengths
+
+
+def _families(texts: pa.Array) -> pa.Array:
+    """Each text's lowest and highest shingle hash. Near copies seldom differ in both."""
+    bags = shingle_bags(texts, _FAMILY_WORDS)
+    offsets, hashes = offsets_of(np.bincount(bags.owners)), bags.shingles.view(np.int64)
+    return pa.StructArray.from_arrays([hashes[offsets[:-1]], hashes[offsets[1:] - 1]], _FAMILIES)
+
+
+def _draw(labelled: DataFrame, per_language: int) -> DataFrame:
+    """Each label's distinct texts, or about ``per_language`` of them, with a hash as ``lot``."""
+    labelled = labelled.withColumn("lot", F.xxhash64("label", "text"))
+    sizes = labelled.groupBy("label").agg(F.approx_count_distinct("lot").alias("size"))
+    counted = sizes.limit(MAX_LANGUAGES + 1).toArrow()
+    if len(counted) > MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    sizes = labelled.sparkSession.createDataFrame(counted, sizes.schema)
+    drawn = labelled.join(F.broadcast(sizes), "label").where(F.pmod("lot", "size") < per_language)
+    return drawn.drop("size").distinct()
+
+
+def _one_per_family(drawn: DataFrame) -> DataFrame:
+    families = map_chunks(F.col("text"), _families, "lowest bigint, highest bigint")
+    chosen = drawn.withColumn("families", families).select("label", "lot", "families.*")
+    for family in _FAMILIES:
+        place = F.row_number().over(Window.partitionBy("label", family).orderBy("lot"))
+        chosen = chosen.withColumn("place", place).where("place = 1")
+    return drawn.join(chosen, "lot", "left_semi")
+
+
+def _sums_by_label(examples: DataFrame, dimensions: int) -> DataFrame:
+    """Each ``label`` with a ``vector``: its texts' summed profiles, followed by their weight."""
+
+    def add_up(batches: Batches) -> Batches:
+        totals = {}
+        for chunk in chunks(batches):
+            vectors = np.column_stack(_unit_profiles(chunk["text"], dimensions))
+            vectors = np.rint(vectors * _FIXED_POINT).astype(np.int64)
+            for label, vector in zip(chunk["label"].to_pylist(), vectors):
+                totals[label] = totals.get(label, 0) + vector
+        for label, vector in totals.items():
+            if vector.any():
+                yield pa.record_batch({"label": [label], "vector": [vector]})
+
+    return (
+        examples.mapInArrow(add_up, "label string, vector array<bigint>")
+        .select("label", F.posexplode("vector").alias("place", "value"))
+        .groupBy("label", "place")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("label")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("vector"))
+    )
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """One prototype vector per language, in the order of the languages' names."""
+    """Each language's prototype, its mean trigram vector, in the order of the languages' names."""
 
     languages: list[str]
     prototypes: np.ndarray
@@ -108,69 +170,67 @@ class LanguageProfiles:
         text_column: str = "text",
         label_column: str = "lang",
         dimensions: int = 2048,
+        texts_per_language: int = 5000,
     ) -> "LanguageProfiles":
-        """Learn from every row that has a label and a letter; a repeated row counts each time.
+        """Learn from the whole texts that have a label and a letter.
 
-        Other columns are ignored. Without such rows no language is learned.
+        Of a language with more than ``texts_per_language`` distinct texts, about that many are
+        drawn by hash. Repeated texts and most near copies count once, and a long text no more than
+        a short one, so that neither can take over a prototype. Other columns are ignored. Without
+        such rows no language is learned.
         """
-
-        def add_up(batches: Batches) -> Batches:
-            totals = {}
-            for chunk in chunks(batches):
-                labels = chunk["label"].dictionary_encode()
-                sums = bundle(chunk["text"], labels.indices.to_numpy(), dimensions)
-                for label, vector in zip(labels.dictionary.to_pylist(), sums.astype(np.int64)):
-                    totals[label] = totals.get(label, 0) + vector
-            for label, vector in totals.items():
-                if vector.any():
-                    yield pa.record_batch({"label": [label], "vector": [vector]})
-
-        limit_batches(docs.sparkSession)
         labelled = docs.select(
             F.col(label_column).cast("string").alias("label"),
             text_or_empty(text_column).alias("text"),
         ).where("label IS NOT NULL")
-        learned = (
-            labelled.mapInArrow(add_up, "label string, vector array<bigint>")
-            .select("label", F.posexplode("vector").alias("place", "value"))
-            .groupBy("label", "place")
-            .agg(F.sum("value").alias("value"))
-            .groupBy("label")
-            .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("vector"))
-            .orderBy("label")
-            .take(MAX_LANGUAGES + 1)
-        )
-        if len(learned) > MAX_LANGUAGES:
-            raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values")
-        prototypes = np.array([row.vector for row in learned], float).reshape(-1, dimensions)
-        return cls([row.label for row in learned], _unit_length(prototypes))
+        with Workspace(docs.sparkSession, 2 * cluster_width(docs.sparkSession)) as workspace:
+            examples = _one_per_family(workspace.store(_draw(labelled, texts_per_language)))
+            learned = sorted(_sums_by_label(examples, dimensions).collect())
+        sums = np.array([row.vector for row in learned], float).reshape(-1, dimensions + 1)
+        return cls([row.label for row in learned], sums[:, :-1] / sums[:, -1:])
 
     def predict(self, text: Column | str) -> Column:
-        """A struct of the whole text's ``language`` and ``score``, its cosine cut off below at 0.
+        """A struct of the whole text's ``language``, ``score`` and ``likeness``.
 
-        A tie goes to the first name. The language is ``und`` with score 0 if the text is null or
-        has no letter, or if no language was learned. Only the text counts, however long it is, so
-        repeated rows get equal results and other columns don't matter.
+        The score is the cosine, cut off below at 0. It grows with a text's length, so the likeness
+        divides it by the cosine expected of a text of that language with as many trigrams, after
+        adding two standard errors. That is about 1 or more if the language is the right one.
+
+        A tie goes to the first name. The language is ``und``, with both figures 0, if the text is
+        null or has no letter, or if no language was learned. Only the text counts, however long it
+        is, so repeated rows get equal results and other columns don't matter.
         """
-        names = pa.array([*self.languages, UNDETERMINED])
+        names, dimensions = pa.array([*self.languages, UNDETERMINED]), self.prototypes.shape[1]
+        lengths = np.append(np.linalg.norm(self.prototypes, axis=1), 0)
+        # The draw of a text's trigrams and the random letter vectors both add to the error.
+        errors = np.sqrt((lengths**2 + 1) / dimensions)
 
         def predict_chunk(texts: pa.Array) -> pa.Array:
-            profiles = bundle(texts, np.arange(len(texts)), self.prototypes.shape[1])
+            profiles, weights = _unit_profiles(texts, dimensions)
             cosines = np.full((len(texts), len(names)), -np.inf)
-            cosines[:, :-1] = _unit_length(profiles) @ self.prototypes.T
-            best = np.where(profiles.any(axis=1), cosines.argmax(axis=1), len(names) - 1)
-            fields = [names.take(best), cosines.max(axis=1).clip(0, 1).round(12)]
-            return pa.StructArray.from_arrays(fields, ["language", "score"])
+            cosines[:, :-1] = profiles @ self.prototypes.T / lengths[:-1]
+            best = np.where(weights > 0, cosines.argmax(axis=1), len(names) - 1)
+            scores = cosines.max(axis=1).clip(0, 1).round(12)
+            expected = np.minimum(weights * lengths[best], 1)
+            likeness = (scores + 2 * errors[best]) / np.where(expected > 0, expected, np.inf)
+            fields = [names.take(best), scores, likeness]
+            return pa.StructArray.from_arrays(fields, ["language", "score", "likeness"])
 
-        return map_chunks(text_or_empty(text), predict_chunk, "language string, score double")
+        returns = "language string, score double, likeness double"
+        return map_chunks(text_or_empty(text), predict_chunk, returns)
 
     def keep_identified(
-        self, docs: DataFrame, text_column: str = "text", min_score: float | None = None
+        self,
+        docs: DataFrame,
+        text_column: str = "text",
+        min_score: float | None = None,
+        min_likeness: float = 0.6,
     ) -> DataFrame:
         """The rows, unchanged, whose text resembles a learned language.
 
-        By default the cosine must reach twice the standard deviation that unrelated vectors show.
-        Where that says nothing, because the text is a word or two or no language was learned, any
+        By default the cosine must reach twice the standard deviation that unrelated vectors show,
+        which rejects other scripts. ``min_likeness`` rejects other languages in a learned script.
+        Where these say nothing, because the text is a word or two or no language was learned, any
         row with a letter stays.
         """
         if not self.languages:
@@ -178,5 +238,6 @@ class LanguageProfiles:
         if min_score is None:
             min_score = 2 / self.prototypes.shape[1] ** 0.5
         guess = self.predict(text_column)
-        likely = (guess["score"] >= min_score) | (F.length(text_column) < MIN_JUDGED_LENGTH)
-        return docs.where((guess["language"] != UNDETERMINED) & likely)
+        likely = (guess["score"] >= min_score) & (guess["likeness"] >= min_likeness)
+        too_short = F.length(text_column) < MIN_JUDGED_LENGTH
+        return docs.where((guess["language"] != UNDETERMINED) & (likely | too_short))

@@ -3,10 +3,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
 from matchform.llm import queries
 from matchform.llm.language import LanguageProfiles, bundle, letter_vectors
-from tests.llm.made_up import prose
+from tests.llm.made_up import edited, prose
 from tests.llm.support import table_rows
 from tests.support import frame, tuples
 
@@ -26,8 +28,9 @@ def profile(text: str, dimensions: int) -> np.ndarray:
 def test_profiles_bundle_bound_trigrams():
     many = "".join(map(chr, range(0x4E00, 0x5E00)))
     texts = ["", "42!", "A", "Ab, ab ab AB!", " ü😀x ", many, prose(1, 500, "el")]
-    found = bundle(pa.array(texts), np.arange(len(texts)), 100)
+    found, weights = bundle(pa.array(texts), 100)
     assert np.array_equal(found, [profile(text, 100) for text in texts])
+    assert weights[:-1].tolist() == [0, 0, 1, 6, 3, len(many)]
 
 
 def test_held_out_documents_get_their_language(spark, data_root):
@@ -66,3 +69,35 @@ def test_texts_like_no_language_are_rejected(spark):
     assert tuples(LanguageProfiles.fit(docs).keep_identified(docs)) == tuples(known)
     nothing_learned = LanguageProfiles.fit(docs.where("lang IS NULL"))
     assert nothing_learned.keep_identified(docs).count() == len(known) + 1
+
+
+@pytest.mark.parametrize("unlearned", ["de", "es"])
+def test_an_unlearned_language_of_the_same_script_is_rejected(spark, data_root, unlearned):
+    docs = queries.read_corpus(spark, str(data_root / "sf0.01"))
+    profiles = LanguageProfiles.fit(docs.where(F.col("lang") != unlearned))
+    before, after = (
+        Counter(row.lang for row in each.select("lang").collect())
+        for each in (docs, profiles.keep_identified(docs))
+    )
+    assert after.pop(unlearned, 0) < 0.2 * before.pop(unlearned)
+    assert after == before
+
+
+def test_neither_copies_nor_a_long_text_take_over_a_prototype(spark, small_dir):
+    clean = table_rows(small_dir, "documents", "doc_id", "text", "lang")
+    # Made up for the test: floods of one mislabelled text, as most rows of their language.
+    spam = prose(1, 300, "el")
+    flood = [spam] * 300 + [edited(spam, n, 1) for n in range(300)] + [prose(2, 100_000, "el")]
+    docs = frame(spark, LABELLED, clean)
+    flooded = LanguageProfiles.fit(frame(spark, LABELLED, clean + [(0, t, "en") for t in flood]))
+    assert np.corrcoef(flooded.prototypes[1], LanguageProfiles.fit(docs).prototypes[1])[0, 1] > 0.99
+    assert flooded.keep_identified(docs).count() == len(clean)
+
+
+def test_a_small_draw_still_learns_every_language(spark, data_root):
+    docs = queries.read_corpus(spark, str(data_root / "sf0.01"))
+    drawn, whole = LanguageProfiles.fit(docs, texts_per_language=20), LanguageProfiles.fit(docs)
+    assert drawn.languages == whole.languages
+    assert (drawn.prototypes != whole.prototypes).any(axis=1).all()
+    right = docs.where(drawn.predict("text")["language"] == F.col("lang"))
+    assert right.count() > 0.98 * docs.count()
