@@ -1,19 +1,21 @@
 """Scoring texts with a class-based bigram model (Brown and others, 1992).
 
 A word's probability is that of its class after the previous word's class, times that of the word
-within its class. Exchange clustering finds the classes. Frequent words are clustered one by one.
-The others have too few neighbours for that, so they move together with those that end alike, which
-also gives unknown words a class. Every word keeps its own exact count.
+within its class. Exchange clustering finds the classes. All words that reach a minimum count are
+clustered one by one. Rarer ones have too few neighbours for that, so they move together with those
+that end alike, which also gives unknown words a class. Every word keeps its own exact count.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.arrays import (
@@ -27,16 +29,11 @@ from matchform.llm.arrays import (
 )
 from matchform.llm.columns import text_or_empty
 from matchform.llm.joins import Lookup
-from matchform.llm.word_classes import (
-    COUNTS,
-    MAX_UNITS,
-    cluster_units,
-    count_pairs,
-    neighbour_table,
-)
+from matchform.llm.word_classes import COUNTS, Grid, cluster_units, count_pairs, neighbour_table
+from matchform.operators.numbering import number_rows
 from matchform.sources.scratch import Workspace, materialize
 
-# The counts of at most this many words are broadcast. Those of all others are found by a join.
+# At most this many words are broadcast. The counts and classes of all others are found by a join.
 MAX_BROADCAST_WORDS = 1 << 20
 # A word's last bytes, as a number modulo this prime, are its ending.
 ENDINGS = 1021
@@ -48,6 +45,8 @@ PSEUDO_COUNT = 0.5
 _PENDING_COUNTS = 400_000
 # Longer words are represented by a digest and their ending.
 _LONGEST_WORD = 40
+# All broadcast words are sought in each chunk of texts, so these chunks are larger than usual.
+_LOOKUP_BYTES = 2 << 20
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -65,16 +64,28 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return distinct, tokens.indices.to_numpy(), offsets + np.arange(len(offsets))
 
 
-def units_of(words: pa.Array, clustered: pa.Array) -> np.ndarray:
-    """0 for the end of a text; then come the ``clustered`` words, and then the endings."""
+def _places_among(words: pa.Array, known: pa.Array) -> np.ndarray:
+    """Each word's place among the many ``known`` ones, or -1. Only the ``words`` are indexed."""
+    words = words.dictionary_encode()
+    found = pc.index_in(known, words.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(words.dictionary), -1)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places[words.indices.to_numpy()]
+
+
+def units_of(words: pa.Array, clustered: pa.Array, unlisted: int = 0) -> np.ndarray:
+    """0 for the end of a text; then come the ``clustered`` words, ``unlisted`` more, and endings.
+
+    A word that isn't among those given gets the unit of its ending.
+    """
     data, bounds = unpack(words)
     sizes = np.diff(bounds)
     endings = np.zeros(len(words), np.int64)
     for back in range(ENDING_BYTES):
         reaches = sizes > back
         endings[reaches] |= data[bounds[1:][reaches] - 1 - back].astype(np.int64) << 8 * back
-    own = pc.index_in(words, clustered).fill_null(-1).to_numpy()
-    return (1 + np.where(own >= 0, own, len(clustered) + endings % ENDINGS)) * (sizes > 0)
+    own, shared = _places_among(words, clustered), len(clustered) + unlisted + endings % ENDINGS
+    return (1 + np.where(own >= 0, own, shared)) * (sizes > 0)
 
 
 def _ending(word: str) -> Column:
@@ -101,22 +112,70 @@ def _count_words(batches: Batches) -> Batches:
 
 
 def _frequent_words(vocabulary: DataFrame) -> tuple[pa.Table, int]:
-    """The words that reach the lowest power of two that few enough reach, and the number of all."""
+    """The words that reach the lowest power of two that few enough reach, and the number of all.
+
+    Those that have a unit of their own come first, in its order.
+    """
     by_magnitude = vocabulary.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect()
     words, least = 0, 1
     for digits, more in sorted(by_magnitude, reverse=True):
         words += more
         if words > MAX_BROADCAST_WORDS:
             least = max(least, 1 << digits)
-    return vocabulary.where(F.col("count") >= least).toArrow().combine_chunks(), words
+    frequent = vocabulary.where(F.col("count") >= least).toArrow()
+    return frequent.sort_by("unit").combine_chunks(), words
+
+
+def _store_pairs(
+    workspace: Workspace, texts: DataFrame, vocabulary: DataFrame, grid: Grid
+) -> DataFrame:
+    """The neighbours of all units. Pairs with a word that may not be broadcast go through joins."""
+    frequent, clustered = _frequent_words(vocabulary.where("unit IS NOT NULL"))
+    shipped = texts.sparkSession.sparkContext.broadcast(frequent["word"])
+    unlisted = clustered - len(frequent)
+
+    def read(batches: Batches) -> Iterator[tuple]:
+        for chunk in chunks(batches, _LOOKUP_BYTES):
+            distinct, places, _ = tokenize(chunk["text"])
+            units = units_of(distinct, shipped.value, unlisted)[places]
+            sure = (units <= clustered) | (not unlisted)
+            yield distinct, places, units, sure & np.roll(sure, 1)
+
+    def count_sure(batches: Batches) -> Batches:
+        pairs = ((np.roll(units, 1)[sure], units[sure]) for *_, units, sure in read(batches))
+        return count_pairs(pairs, grid)
+
+    def list_unsure(batches: Batches) -> Batches:
+        for distinct, places, _, sure in read(batches):
+            words = [distinct.take(at[~sure]) for at in (np.roll(places, 1), places)]
+            yield pa.record_batch(words, names=["word", "other"])
+
+    def count_joined(batches: Batches) -> Batches:
+        pairs = ((batch["first"].to_numpy(), batch["unit"].to_numpy()) for batch in batches)
+        return count_pairs(pairs, grid)
+
+    counts = texts.mapInArrow(count_sure, COUNTS)
+    if unlisted:
+        shared = F.when(F.length("word") > 0, 1 + clustered + _ending("word")).otherwise(0)
+        units = vocabulary.withColumn("unit", F.coalesce("unit", shared))
+        units = Lookup.store(workspace, units.withColumnRenamed("count", "uses"), "word")
+        pairs = units.attach_to(texts.mapInArrow(list_unsure, "word binary, other binary"), "other")
+        pairs = pairs.selectExpr("unit AS first", "other AS word", "word AS other")
+        pairs = units.attach_to(pairs, "other").select("first", "unit")
+        counts = counts.unionByName(pairs.mapInArrow(count_joined, COUNTS))
+    table = workspace.store(neighbour_table(counts, grid))
+    shipped.destroy()
+    return table
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. ``vocabulary`` is a stored table of every ``word`` with its ``count``."""
+    """A fitted model. ``vocabulary`` is a stored table of every ``word`` with its ``count``.
+
+    Its ``unit`` is a clustered word's place in ``classes``, and null for all other words.
+    """
 
     vocabulary: DataFrame
-    clustered: pa.Array
     classes: np.ndarray
     transitions: np.ndarray
     words_per_class: np.ndarray
@@ -128,40 +187,45 @@ class ClassModel:
         text_column: str = "text",
         class_count: int = 32,
         sweeps: int = 8,
-        clustered_words: int = 4096,
         min_count: int = 10,
     ) -> "ClassModel":
         """Learn from all whole texts; null counts as empty, and a repeated row each time.
 
-        The ``clustered_words`` most frequent of the words that occur ``min_count`` times are
-        clustered one by one, in ``sweeps`` passes over the stored pair counts. Ties go to the word
-        that sorts first and to the lowest class.
+        Every word that occurs ``min_count`` times is clustered on its own, in ``sweeps`` passes
+        over the stored pair counts. Ties go to the word that sorts first and to the lowest class.
         """
-        if class_count < 1 or not 0 <= clustered_words < MAX_UNITS - ENDINGS:
-            raise ValueError(f"Needs a class, and under {MAX_UNITS - ENDINGS} clustered words")
+        if class_count < 1:
+            raise ValueError("Needs a class")
         limit_batches(docs.sparkSession)
         texts = docs.select(text_or_empty(text_column).alias("text"))
         counted = texts.mapInArrow(_count_words, "word binary, count bigint")
-        vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-        words = vocabulary.where(F.length("word") > 0)
-        top = words.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word")
-        clustered = pa.array([bytes(row.word) for row in top.take(clustered_words)], pa.binary())
-        units = 1 + len(clustered) + ENDINGS
-
-        def count(batches: Batches) -> Batches:
-            tokens = (tokenize(chunk["text"]) for chunk in chunks(batches))
-            return count_pairs((units_of(each, clustered)[at] for each, at, _ in tokens), units)
-
+        counted = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        is_word = F.length("word") > 0
+        on_its_own = is_word & (F.col("count") >= min_count)
+        common = counted.where(on_its_own).withColumn("rarity", -F.col("count"))
+        common = number_rows(common, ["rarity", "word"], "unit", start=1).drop("rarity")
+        rare = counted.where(~on_its_own)
+        vocabulary = common.unionByName(rare, allowMissingColumns=True)
+
+        clustered = common.count()
+        units = 1 + clustered + ENDINGS
+        most_pairs = counted.agg(F.sum(F.least("count", F.lit(units)))).first()[0]
+        grid = Grid.holding(units, most_pairs or 0)
         with Workspace(docs.sparkSession) as workspace:
-            table = workspace.store(neighbour_table(texts.mapInArrow(count, COUNTS), units))
-            classes, transitions = cluster_units(table, units, class_count, sweeps)
+            table = _store_pairs(workspace, texts, vocabulary, grid)
+            classes, transitions = cluster_units(table, grid, class_count, sweeps)
 
-        words_per_unit = np.append(np.ones(1 + len(clustered)), np.zeros(ENDINGS))
-        for ending, size in words.groupBy(_ending("word")).agg(F.count("*")).collect():
-            words_per_unit[1 + len(clustered) + ending] = size
-        np.subtract.at(words_per_unit, len(clustered) + units_of(clustered, clustered[:0]), 1)
+        words_per_unit = np.append(np.ones(1 + clustered), np.zeros(ENDINGS))
+        for ending, size in rare.where(is_word).groupBy(_ending("word")).count().collect():
+            words_per_unit[1 + clustered + ending] = size
         words_per_class = np.bincount(classes, words_per_unit, class_count + 1)
-        return cls(vocabulary, clustered, classes, transitions, words_per_class)
+        return cls(vocabulary, classes, transitions, words_per_class)
+
+    @cached_property
+    def clustered(self) -> pa.Array:
+        """The clustered words in the order of their units, collected for inspection."""
+        words = self.vocabulary.where("unit IS NOT NULL").toArrow()
+        return words.sort_by("unit")["word"].combine_chunks()
 
     def _log_steps(self) -> np.ndarray:
         """For each two classes, the log10 probability of an unknown word of one after the other.
@@ -175,16 +239,22 @@ class ClassModel:
         unknown[0] = PSEUDO_COUNT / (sizes[0] + PSEUDO_COUNT)
         return np.log10(steps * unknown)
 
-    def _read(self, text: Column, frequent: Broadcast, complete: bool) -> Column:
-        """A text's sums as if only the frequent words were known, and the ``rest`` of its words."""
-        clustered, classes, log_steps = self.clustered, self.classes, self._log_steps()
+    def _read(self, text: Column, frequent: Broadcast, complete: bool, unlisted: int) -> Column:
+        """A text's sums as if only the frequent words were known, and the ``rest`` of its words.
+
+        If clustered words are ``unlisted``, ``spots`` says where each of the rest stands, and which
+        classes were assumed for it and for the tokens before and after it.
+        """
+        classes, log_steps = self.classes, self._log_steps()
+        listed = len(classes) - 1 - ENDINGS - unlisted
 
         def read_chunk(texts: pa.Array) -> pa.Array:
             distinct, places, offsets = tokenize(texts)
-            found = pc.index_in(frequent.value["word"], distinct).fill_null(-1).to_numpy()
+            words = frequent.value["word"]
+            found = _places_among(distinct, words)
             counts = np.zeros(len(distinct))
-            counts[found[found >= 0]] = frequent.value["count"].to_numpy()[found >= 0]
-            path = classes[units_of(distinct, clustered)][places]
+            counts[found >= 0] = frequent.value["count"].to_numpy()[found[found >= 0]]
+            path = classes[units_of(distinct, words[:listed], unlisted)][places]
             per_token = {
                 "n_known": (counts > 0).astype(np.int64)[places],
                 "base_score": np.log10(1 + counts)[places],
@@ -192,14 +262,54 @@ class ClassModel:
             }
             per_token["score"] += log_steps[np.roll(path, 1), path]
             sums = [np.add.reduceat(values, offsets[:-1]) for values in per_token.values()]
-            rest = np.flatnonzero((per_token["n_known"] == 0) & (not complete))
-            bounds = np.searchsorted(rest, offsets).astype(np.int32)
-            rest = pa.ListArray.from_arrays(bounds, distinct.take(places[rest]))
-            fields = [np.diff(offsets), rest, *sums]
-            return pa.StructArray.from_arrays(fields, ["n_tokens", "rest", *per_token])
 
-        returns = "n_tokens long, rest array<binary>, n_known long, base_score double, score double"
-        return map_chunks(text, read_chunk, returns, max_bytes=2 << 20)
+            def by_text(tokens: np.ndarray, values: pa.Array) -> pa.Array:
+                bounds = np.searchsorted(tokens, offsets).astype(np.int32)
+                return pa.ListArray.from_arrays(bounds, values)
+
+            rest = np.flatnonzero((per_token["n_known"] == 0) & (not complete))
+            unsure = rest if unlisted else rest[:0]
+            spots = [unsure, *(path.take(unsure + shift, mode="wrap") for shift in (-1, 0, 1))]
+            spots = pa.StructArray.from_arrays(
+                [values.astype(np.int32) for values in spots], ["at", "before", "assumed", "after"]
+            )
+            lists = by_text(rest, distinct.take(places[rest])), by_text(unsure, spots)
+            fields = [np.diff(offsets), *lists, *sums]
+            return pa.StructArray.from_arrays(fields, ["n_tokens", "rest", "spots", *per_token])
+
+        returns = (
+            "n_tokens long, rest array<binary>,"
+            " spots array<struct<at int, before int, assumed int, after int>>,"
+            " n_known long, base_score double, score double"
+        )
+        return map_chunks(text, read_chunk, returns, max_bytes=_LOOKUP_BYTES)
+
+    def _with_own_classes(self, workspace: Workspace, read: DataFrame, asked: Lookup) -> DataFrame:
+        """Correct the scores for the steps to and from clustered words that weren't broadcast."""
+        classes, log_steps = self.classes, self._log_steps()
+
+        @F.arrow_udf("double")
+        def correction(spots: pa.Array) -> pa.Array:
+            spot = {field.name: np.asarray(spots.field(field.name)) for field in spots.type}
+            own, assumed, after = classes[spot["unit"]], spot["assumed"], spot["after"]
+            before = np.where(spot["previous"] > 0, classes[spot["previous"]], spot["before"])
+            into = log_steps[before, own] - log_steps[spot["before"], assumed]
+            out = log_steps[own, after] - log_steps[assumed, after]
+            # A step between two such words is corrected by the second.
+            return pa.array(into + out * (spot["next"] == 0))
+
+        units = Lookup.store(workspace, asked.table.where("unit IS NOT NULL"), "word")
+        spots = read.select("row", F.inline(F.arrays_zip("rest", "spots")))
+        spots = units.attach_to(spots.selectExpr("row", "rest AS word", "spots.*"), "row")
+        in_order = Window.partitionBy("row").orderBy("at")
+        for name, shift in (("previous", F.lag), ("next", F.lead)):
+            adjoins = F.abs(shift("at").over(in_order) - F.col("at")) == 1
+            unit = F.when(adjoins, shift("unit").over(in_order)).otherwise(0)
+            spots = spots.withColumn(name, unit)
+        gain = correction(F.struct("before", "assumed", "after", "previous", "unit", "next"))
+        gains = spots.withColumn("gain", gain).groupBy("row").agg(F.sum("gain").alias("gain"))
+        corrected = F.col("score") + F.coalesce("gain", F.lit(0))
+        return read.join(gains, "row", "left").withColumn("score", corrected)
 
     def score(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -214,8 +324,9 @@ class ClassModel:
         """
         frequent, distinct = _frequent_words(self.vocabulary)
         tokens = int(self.transitions.sum())
-        shipped = docs.sparkSession.sparkContext.broadcast(frequent)
-        sums = self._read(text_or_empty(text_column), shipped, len(frequent) == distinct)
+        shipped = docs.sparkSession.sparkContext.broadcast(frequent.drop_columns("unit"))
+        unlisted = len(self.classes) - 1 - ENDINGS - pc.count(frequent["unit"]).as_py()
+        sums = self._read(text_or_empty(text_column), shipped, len(frequent) == distinct, unlisted)
         read = docs.select(F.col(id_column).alias("id"), sums.alias("sums"))
 
         with Workspace(docs.sparkSession) as workspace:
@@ -231,6 +342,8 @@ class ClassModel:
                 F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("score"),
             )
             gains = counts.attach_to(rest, "row").groupBy("row").agg(gains.alias("gains"))
+            if unlisted:
+                read = self._with_own_classes(workspace, read, counts)
             n_known, base_score, score = (
                 F.col(name) + F.coalesce(f"gains.{name}", F.lit(0))
                 for name in ("n_known", "base_score", "score")

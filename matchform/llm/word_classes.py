@@ -6,91 +6,149 @@ each with all the neighbours of some units, so one task can find their best clas
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.arrays import Batches, mix
+from matchform.llm.arrays import Batches, mix, offsets_of, pack, unpack
 from matchform.session import cluster_width
 
-BLOCKS = 32
-# A task sends off its counts whenever it has read this many tokens.
-TOKENS_PER_FLUSH = 3 << 20
-# Cells have 32 bits, and a task holds all of a block's.
-MAX_UNITS = 1 << 14
+# There are as many blocks as it takes to give each no more than about so many units and pairs.
+UNITS_PER_BLOCK, PAIRS_PER_BLOCK = 4096, 1 << 19
+MIN_BLOCKS = 32
+# A task adds up its counts whenever it has read this many more pairs.
+PAIRS_PER_FLUSH = 1 << 20
 
 COUNTS = "block int, cells binary, counts binary"
 _FOLLOWING, _PRECEDING = 0, 1
 
 
-def _shape(units: int) -> tuple[int, int, int]:
-    """A cell is a unit's line within its block, a side, and the neighbour on that side."""
-    return -(-units // BLOCKS), 2, units
-
-
-def _write(owners, side: int, neighbours, counts, units: int) -> Batches:
-    cells = np.ravel_multi_index((owners // BLOCKS, side, neighbours), _shape(units))
-    blocks = owners % BLOCKS
-    for block in range(BLOCKS):
-        if len(own := np.flatnonzero(blocks == block)):
-            yield _row(block, cells[own], counts[own])
-
-
-def _row(block: int, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    packed = [cells.astype("<u4").tobytes()], [counts.astype("<i8").tobytes()]
-    return pa.record_batch([pa.array([block], pa.int32()), *packed], ["block", "cells", "counts"])
-
-
-def _read(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for block, cells, counts in zip(batch["block"], batch["cells"], batch["counts"]):
-            cells, counts = cells.as_buffer(), counts.as_buffer()
-            yield block.as_py(), np.frombuffer(cells, "<u4"), np.frombuffer(counts, "<i8")
-
-
-def _neighbours(batches: Batches, units: int) -> Iterator[tuple[np.ndarray, ...]]:
+@dataclass(frozen=True)
+class Grid:
+    """A cell is a unit's block and line, a side, and a neighbour. Only used cells are stored."""
+
+    units: int
+    blocks: int
+
+    @classmethod
+    def holding(cls, units: int, pairs: int) -> "Grid":
+        """The grid for at most this many distinct ``pairs``."""
+        needed = max(-(-units // UNITS_PER_BLOCK), -(-pairs // PAIRS_PER_BLOCK))
+        return cls(units, max(min(needed, units), MIN_BLOCKS))
+
+    @property
+    def lines(self) -> int:
+        return -(-self.units // self.blocks)
+
+    def cells(self, owners: np.ndarray, side: int, neighbours: np.ndarray) -> np.ndarray:
+        """The cells that count the ``neighbours`` on one side of the ``owners``."""
+        lines = owners // self.blocks
+        places = owners - lines * self.blocks, lines, side, neighbours
+        return np.ravel_multi_index(places, (self.blocks, self.lines, 2, self.units))
+
+
+def _encode(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A ragged array of naturals at 7 bits a byte, lowest first. The top bit says more follow."""
+    sizes = np.ones(len(values), np.uint8)
+    for shift in range(7, int(values.max()).bit_length(), 7):
+        sizes += values >= 1 << shift
+    bounds = offsets_of(sizes)
+    data, at = np.empty(bounds[-1], np.uint8), bounds[:-1]
+    while len(at):
+        data[at] = values.astype(np.uint8) | 128
+        more = np.flatnonzero(values > 127)
+        at, values = at[more] + 1, values[more] >> 7
+    data[bounds[1:] - 1] &= 127
+    return pack(data, bounds[offsets])
+
+
+def _decode(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = unpack(column)
+    ends = np.flatnonzero(data < 128)
+    values = data[ends].astype(np.int64)
+    longer = np.flatnonzero(data[ends - 1] > 127)
+    at = ends[longer] - 1
+    while len(at):
+        values[longer] = values[longer] << 7 | data[at] & 127
+        more = np.flatnonzero(data[at - 1] > 127)
+        longer, at = longer[more], at[more] - 1
+    return values, np.searchsorted(ends, bounds)
+
+
+def _write(cells: np.ndarray, counts: np.ndarray, grid: Grid) -> pa.RecordBatch:
+    """Sorted cells as one row for each block. The gaps between them take less room than they do."""
+    blocks = cells // (grid.lines * 2 * grid.units)
+    starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+    gaps = np.diff(cells, prepend=0)
+    gaps[starts] = cells[starts]
+    packed = [_encode(values, np.append(starts, len(cells))) for values in (gaps, counts)]
+    return pa.record_batch([blocks[starts].astype(np.int32), *packed], ["block", "cells", "counts"])
+
+
+def _read(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    gaps, offsets = _decode(rows["cells"])
+    gaps[offsets[1:-1]] -= np.add.reduceat(gaps, offsets[:-1])[:-1]
+    return np.cumsum(gaps, out=gaps), _decode(rows["counts"])[0]
+
+
+def _neighbours(batches: Batches, grid: Grid) -> Iterator[tuple[np.ndarray, ...]]:
     """For each block, the unit, side, neighbour and count of its cells, sorted by unit."""
-    for block, cells, counts in _read(batches):
-        lines, sides, neighbours = np.unravel_index(cells, _shape(units))
-        yield lines * BLOCKS + block, sides, neighbours, counts
+    for batch in batches:
+        for row, block in enumerate(batch["block"].tolist()):
+            cells, counts = _read(batch.slice(row, 1))
+            halves = cells // grid.units
+            cells -= halves * grid.units
+            owners = ((halves >> 1) - block * grid.lines) * grid.blocks + block
+            yield owners, halves & 1, cells, counts
 
 
-def count_pairs(streams: Iterable[np.ndarray], units: int) -> Batches:
-    """A task's rows of ``COUNTS``. Each stream is the units of some whole texts with their ends."""
+def count_pairs(pairs: Iterable[tuple[np.ndarray, np.ndarray]], grid: Grid) -> Batches:
+    """A task's rows of ``COUNTS``, from arrays of units and of the units that follow them."""
 
-    def flush(pairs: list[np.ndarray]) -> Batches:
-        pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        return _write(pairs // units, _FOLLOWING, pairs % units, counts, units)
+    def flush(cells: list[np.ndarray]) -> pa.RecordBatch:
+        return _write(*np.unique(np.concatenate(cells), return_counts=True), grid)
 
     pending = []
-    for stream in streams:
-        pending.append((np.roll(stream, 1) * units + stream).astype(np.int32))
-        if sum(map(len, pending)) >= TOKENS_PER_FLUSH:
-            yield from flush(pending)
+    for firsts, seconds in pairs:
+        pending.append(grid.cells(firsts, _FOLLOWING, seconds))
+        if sum(map(len, pending)) >= PAIRS_PER_FLUSH:
+            yield flush(pending)
             pending = []
-    if pending:
-        yield from flush(pending)
+    if any(map(len, pending)):
+        yield flush(pending)
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells of all parts in order, each with the sum of its counts."""
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    cells = cells[order]
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[starts], np.add.reduceat(counts[order], starts)
 
 
-def neighbour_table(partial_counts: DataFrame, units: int) -> DataFrame:
+def neighbour_table(partial_counts: DataFrame, grid: Grid) -> DataFrame:
     """Add up the tasks' counts, and file every pair under both of its units."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(np.prod(_shape(units)), np.int64)
-        for block, cells, counts in _read(batches):
-            totals[cells] += counts
-        yield _row(block, np.flatnonzero(totals), totals[totals > 0])
+        parts = []
+        for batch in batches:
+            if sum(len(cells) for cells, _ in parts[1:]) >= PAIRS_PER_FLUSH:
+                parts = [_added(parts)]
+            parts.append(_read(batch))
+        yield _write(*_added(parts), grid)
 
     def add_up_and_mirror(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summed = list(add_up(batches))
         yield from summed
-        for owners, _, neighbours, counts in _neighbours(summed, units):
-            yield from _write(neighbours, _PRECEDING, owners, counts, units)
+        for owners, _, neighbours, counts in _neighbours(summed, grid):
+            yield _write(*_added([(grid.cells(neighbours, _PRECEDING, owners), counts)]), grid)
 
     # A wide cluster first adds each block up in several shares.
-    shares = -(-cluster_width(partial_counts.sparkSession) // BLOCKS)
+    shares = -(-cluster_width(partial_counts.sparkSession) // grid.blocks)
     shared = partial_counts.withColumn("share", F.spark_partition_id() % shares)
     mirrored = shared.groupBy("block", "share").applyInArrow(add_up_and_mirror, COUNTS)
     return mirrored.groupBy("block").applyInArrow(add_up, COUNTS)
@@ -105,14 +163,15 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return _n_log_n(transitions).sum() - 2 * _n_log_n(transitions.sum(axis=1)).sum()
 
 
-def class_transitions(table: DataFrame, classes: np.ndarray, size: int) -> np.ndarray:
+def class_transitions(table: DataFrame, grid: Grid, classes: np.ndarray, size: int) -> np.ndarray:
     """How often each of the ``size`` classes follows each, given every unit's class."""
 
     def count(batches: Batches) -> Batches:
-        for owners, sides, neighbours, counts in _neighbours(batches, len(classes)):
-            cells = classes[owners] * size + classes[neighbours]
-            totals = np.bincount(cells, counts * (sides == _FOLLOWING), size * size)
-            yield pa.record_batch({"totals": [totals]})
+        totals = np.zeros(size * size)
+        for owners, sides, neighbours, counts in _neighbours(batches, grid):
+            cells = classes[owners].astype(np.int64) * size + classes[neighbours]
+            totals += np.bincount(cells, counts * (sides == _FOLLOWING), size * size)
+        yield pa.record_batch({"totals": [totals]})
 
     parts = table.mapInArrow(count, "totals array<double>").collect()
     return np.reshape(parts, (-1, size, size)).sum(axis=0)
@@ -142,46 +201,51 @@ def exchange(transitions: np.ndarray, now: int, after, before, repeats: float) -
 
 
 def _exchange_sweep(
-    table: DataFrame, classes: np.ndarray, transitions: np.ndarray, movable: np.ndarray
+    table: DataFrame, grid: Grid, classes: np.ndarray, transitions: np.ndarray, movable: np.ndarray
 ) -> np.ndarray:
     """Every block moves its movable units in turn, without seeing the moves of the others."""
     size = len(transitions)
 
     def move(batches: Batches) -> Batches:
-        for owners, sides, neighbours, counts in _neighbours(batches, len(classes)):
+        for owners, sides, neighbours, counts in _neighbours(batches, grid):
             own_classes, own_transitions = classes.copy(), transitions.copy()
-            units = np.unique(owners)
-            for unit in units[movable[units]]:
-                own = slice(*np.searchsorted(owners, [unit, unit + 1]))
-                itself = neighbours[own] == unit
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            units, stops = owners[starts], np.append(starts[1:], len(owners))
+            others = counts * (neighbours != owners)
+            repeats = np.add.reduceat(counts - others, starts) / 2
+            for line in np.flatnonzero(movable[units]):
+                unit, own = units[line], slice(starts[line], stops[line])
                 cells = sides[own] * size + own_classes[neighbours[own]]
-                after, before = np.bincount(cells, counts[own] * ~itself, 2 * size).reshape(2, size)
-                repeats = counts[own][itself].sum() / 2
+                after, before = np.bincount(cells, others[own], 2 * size).reshape(2, size)
                 now = own_classes[unit]
-                own_classes[unit] = exchange(own_transitions, now, after, before, repeats)
-            yield pa.record_batch({"unit": units, "class": own_classes[units]})
+                own_classes[unit] = exchange(own_transitions, now, after, before, repeats[line])
+            units = units[own_classes[units] != classes[units]]
+            yield pa.record_batch({"unit": units, "class": own_classes[units].astype(np.int32)})
 
-    moves = table.mapInArrow(move, "unit bigint, class bigint").toArrow()
+    moves = table.mapInArrow(move, "unit bigint, class int").toArrow()
     moved = classes.copy()
     moved[moves["unit"].to_numpy()] = moves["class"].to_numpy()
     return moved
 
 
 def cluster_units(
-    table: DataFrame, units: int, class_count: int, sweeps: int
+    table: DataFrame, grid: Grid, class_count: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class, from 1 to ``class_count`` but for the end, and the class transitions.
 
     Simultaneous moves can work against each other, so only half of the units move in a sweep. A
     sweep that lowers the likelihood is undone, and the later ones move half as many.
     """
-    classes = np.append(0, 1 + np.arange(units - 1) % class_count)
-    transitions = class_transitions(table, classes, class_count + 1)
+    units = grid.units
+    # Every task gets all classes, so they are kept in as few bytes as will do.
+    narrow = np.min_scalar_type(class_count)
+    classes = np.append(0, 1 + np.arange(units - 1) % class_count).astype(narrow)
+    transitions = class_transitions(table, grid, classes, class_count + 1)
     turns = 2
     for sweep in range(sweeps):
         movable = mix(np.arange(units) + sweep // turns * units) % turns == sweep % turns
-        moved = _exchange_sweep(table, classes, transitions, movable & (classes > 0))
-        after_moves = class_transitions(table, moved, class_count + 1)
+        moved = _exchange_sweep(table, grid, classes, transitions, movable & (classes > 0))
+        after_moves = class_transitions(table, grid, moved, class_count + 1)
         if log_likelihood(after_moves) >= log_likelihood(transitions):
             classes, transitions = moved, after_moves
         else:
