@@ -35,6 +35,8 @@ FIRST_STRIDE, MAX_STRIDE = 16, 512
 STRIDE_GROWTH = 3
 
 _FLOATS_AT_ONCE = 1 << 20
+# Distances within this factor may be equal but for the order in which their squares were added.
+_TIE = 1 + 1e-12
 
 
 @dataclass(frozen=True)
@@ -152,9 +154,13 @@ def search_graph(
 
 
 def search_exhaustively(
-    points: DataFrame, layout: Layout, sample: dict[int, list[float]], wanted: int
+    points: DataFrame,
+    layout: Layout,
+    sample: dict[int, list[float]],
+    wanted: int,
+    with_ties: bool = False,
 ) -> DataFrame:
-    """The true ``wanted`` nearest nodes of a few queries, to hold a graph search against."""
+    """The true ``wanted`` nearest nodes of a few queries, and if asked, all ties of the last."""
 
     def measure_all(batches: Batches) -> Batches:
         for data in (data for batch in batches for data in batch["data"]):
@@ -163,9 +169,14 @@ def search_exhaustively(
             for query, vector in sample.items():
                 distances = np.linalg.norm(vectors - vector, axis=1)
                 best = np.argsort(distances, kind="stable")[:wanted]
+                if with_ties:
+                    best = np.flatnonzero(distances <= distances[best[-1]] * _TIE)
                 columns = [np.full(len(best), query), nodes[best], distances[best]]
                 yield pa.record_batch(columns, names=["query", "node", "distance"])
 
     measured = points.mapInArrow(measure_all, "query bigint, node bigint, distance double")
-    place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "node"))
-    return measured.withColumn("place", place).where(F.col("place") <= wanted)
+    by_distance = Window.partitionBy("query").orderBy("distance", "node")
+    kept = F.row_number().over(by_distance) <= wanted
+    if with_ties:
+        kept |= F.col("distance") <= F.nth_value("distance", wanted).over(by_distance) * _TIE
+    return measured.withColumn("kept", kept).where("kept").drop("kept")

@@ -24,7 +24,8 @@ MIN_BLOCK_NODES = 1024
 # is overrun even if they all head for the same nodes.
 QUERIES_PER_BLOCK = 256
 MAX_WAVE = 1 << 18
-# Recall is measured on this many queries, drawn by hash. The beam is widened up to the maximum.
+# Recall is measured on this many queries, drawn by hash. The beam is widened up to the maximum;
+# if that is still too narrow, the search becomes exhaustive.
 RECALL_SAMPLE = 128
 MAX_BEAM = 1 << 14
 
@@ -106,6 +107,7 @@ class NeighbourIndex:
 
         A sample of the queries is also answered by brute force. The ``beam`` is doubled until the
         search finds ``min_recall`` of their true neighbours; ``sample_recall`` is what it found.
+        If the widest beam falls short, all queries are answered exactly and ``sample_recall`` is 1.
         """
         queries = _usable(queries, id_column, vector_column, dict(self.rows.dtypes)["vector"])
         queries = queries.where(F.size("vector") == self.layout.dimensions).distinct()
@@ -155,7 +157,23 @@ class NeighbourIndex:
         while True:
             found = search_wave(0)
             recall = 1 - len(truth - set(found.where(sampled).collect())) / max(len(truth), 1)
-            if recall >= min_recall or beam >= min(self.layout.nodes, MAX_BEAM):
+            if recall >= min_recall:
                 later = map(search_wave, range(size, count, size))
                 return reduce(DataFrame.unionByName, later, found), recall
+            if beam >= min(self.layout.nodes, MAX_BEAM):
+                return self._truly_nearest_nodes(queries, count, size, wanted), 1.0
             beam *= 2
+
+    def _truly_nearest_nodes(
+        self, queries: DataFrame, count: int, size: int, wanted: int
+    ) -> DataFrame:
+        """The exact pairs of ``query`` and ``node``, in waves no larger than a full block."""
+        size = min(size, MAX_BLOCK_NODES, max(MAX_BLOCK_COMPONENTS // self.layout.dimensions, 1))
+
+        def search_wave(first: int) -> DataFrame:
+            wave = queries.where(F.col("query").between(first, first + size - 1))
+            vectors = dict(wave.select("query", "vector").collect())
+            nearest = search_exhaustively(self.points, self.layout, vectors, wanted, with_ties=True)
+            return materialize(nearest.select("query", "node"))
+
+        return reduce(DataFrame.unionByName, map(search_wave, range(0, count, size)))

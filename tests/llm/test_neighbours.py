@@ -67,6 +67,18 @@ def test_the_beam_widens_until_the_measured_recall_is_reached(spark):
     assert reached[0] < 0.9 <= reached[1] == pytest.approx(recall(widened, brute_force(rows, 32)))
 
 
+def test_the_search_is_exact_once_the_widest_beam_falls_short(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_BEAM", 11)
+    monkeypatch.setattr(neighbours, "MAX_BLOCK_NODES", 500)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_BLOCK", 3)
+    # Corners of a cube, so that many rows tie for the last place.
+    rows = list(enumerate(np.random.default_rng(0).choice([-1.0, 1.0], (1000, 24)).tolist()))
+    vectors = frame(spark, VECTORS, rows)
+    index = NeighbourIndex.build(vectors, 3, iterations=1)
+    found = index.search(vectors.where("vec_id % 100 = 0"), beam=11)
+    assert_same_rows(found, [(*row, 1.0) for row in brute_force(rows, 24)])
+
+
 def test_fewer_rows_than_wanted_are_all_returned(spark):
     index = NeighbourIndex.build(frame(spark, VECTORS, [(1, [3.0, 0.0]), (2, [3.0, -0.0])]))
     found = index.search(frame(spark, VECTORS, [(1, [3.0, 0.0]), (9, [0.0, 4.0])]))
