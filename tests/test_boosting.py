@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.boosting import fitting, passes, scoring
+from matchform.boosting import fitting, growing, passes, scoring
 from matchform.boosting.fitting import fit_forest, fit_per_group
 from matchform.boosting.forest import Forest
 from matchform.boosting.growing import Booster
@@ -243,3 +243,22 @@ def test_a_model_with_a_missing_tree_is_refused():
     trees = random_forest(random.Random(0), 3, len(INPUTS)).to_arrow()
     with pytest.raises(ValueError, match="one tree per class"):
         Forest.from_arrow(trees.slice(3))
+
+
+def test_a_small_group_tries_no_cuts_after_empty_bins(monkeypatch):
+    tried, worth = [], growing._worth
+
+    def counting(sums, settings):
+        tried.append(sums[0].size)
+        return worth(sums, settings)
+
+    def cuts_tried(bins: int) -> tuple[int, Forest]:
+        tried.clear()
+        forest = fitting._fit_batch(batch, replace(QUICK, bins=bins))
+        return sum(tried), forest
+
+    monkeypatch.setattr(growing, "_worth", counting)
+    (rows,) = examples(300).to_batches()
+    batch = rows.append_column("inputs", rows.select(INPUTS).to_struct_array())
+    batch = batch.append_column("row_hash", rows["id"])
+    assert cuts_tried(bins=254) == cuts_tried(bins=16)
