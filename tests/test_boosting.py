@@ -3,6 +3,7 @@ import random
 import threading
 from dataclasses import replace
 from itertools import permutations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,9 @@ from matchform.boosting.growing import Booster
 from matchform.boosting.leaves import LeafIndex
 from matchform.boosting.settings import BoostingSettings
 from matchform.operators import vector_sum
+from matchform.sources.scratch import shared_folder
 from tests.made_up import random_forest
-from tests.support import assert_same_rows, checked_log_loss
+from tests.support import assert_same_rows, checked_log_loss, plans_of_writes
 
 INPUTS = ["a", "b", "c", "d"]
 QUICK = BoostingSettings(max_rounds=4, max_depth=3, learning_rate=0.3)
@@ -192,6 +194,8 @@ def test_the_model_depends_on_neither_partitions_nor_lost_caches(spark, monkeypa
 
     def after_losing_caches(*arguments):
         spark.catalog.clearCache()
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
         return vector_sum.sum_over_partitions(*arguments)
 
     monkeypatch.setattr(passes, "sum_over_partitions", after_losing_caches)
@@ -262,3 +266,20 @@ def test_a_small_group_tries_no_cuts_after_empty_bins(monkeypatch):
     batch = rows.append_column("inputs", rows.select(INPUTS).to_struct_array())
     batch = batch.append_column("row_hash", rows["id"])
     assert cuts_tried(bins=254) == cuts_tried(bins=16)
+
+
+def test_margins_are_stored_without_tables_and_at_most_twice(spark, monkeypatch):
+    shared, copies = Path(shared_folder(spark)), []
+    before = set(shared.glob("*/rdd-*"))
+
+    def counting_copies(*arguments):
+        total = vector_sum.sum_over_partitions(*arguments)
+        copies.append(len(set(shared.glob("*/rdd-*")) - before))
+        return total
+
+    monkeypatch.setattr(passes, "sum_over_partitions", counting_copies)
+    monkeypatch.setattr(passes, "CHECKPOINT_ROUNDS", 1)
+    with plans_of_writes(spark) as plans:
+        fit_forest(spark.createDataFrame(examples(200)), INPUTS, ["id"], QUICK)
+    assert plans == [] and set(copies) == {1, 2}
+    assert set(shared.glob("*/rdd-*")) <= before
