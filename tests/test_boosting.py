@@ -19,7 +19,7 @@ from matchform.boosting.settings import BoostingSettings
 from matchform.operators import vector_sum
 from matchform.sources.scratch import shared_folder
 from tests.made_up import random_forest
-from tests.support import assert_same_rows, checked_log_loss, plans_of_writes
+from tests.support import assert_same_rows, checked_log_loss, configured, plans_of_writes
 
 INPUTS = ["a", "b", "c", "d"]
 QUICK = BoostingSettings(max_rounds=4, max_depth=3, learning_rate=0.3)
@@ -283,3 +283,18 @@ def test_margins_are_stored_without_tables_and_at_most_twice(spark, monkeypatch)
         fit_forest(spark.createDataFrame(examples(200)), INPUTS, ["id"], QUICK)
     assert plans == [] and set(copies) == {1, 2}
     assert set(shared.glob("*/rdd-*")) <= before
+
+
+def test_short_batches_are_joined_into_long_blocks(spark, monkeypatch):
+    rows, lengths = spark.createDataFrame(examples(200)), []
+    plain = fit_forest(rows, INPUTS, ["id"], QUICK)
+
+    def noting_lengths(blocks, *arguments):
+        if not lengths:
+            lengths.extend(len(block.labels) for block in blocks.collect())
+        return vector_sum.sum_over_partitions(blocks, *arguments)
+
+    monkeypatch.setattr(passes, "sum_over_partitions", noting_lengths)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert fit_forest(rows, INPUTS, ["id"], QUICK) == plain
+    assert sorted(lengths) == [50, 150]
