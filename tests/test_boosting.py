@@ -1,6 +1,7 @@
 import math
 import random
 import threading
+import tracemalloc
 from dataclasses import replace
 from itertools import permutations
 from pathlib import Path
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.boosting import fitting, growing, passes, scoring
+from matchform.boosting import fitting, growing, histograms, passes, scoring
 from matchform.boosting.fitting import fit_forest, fit_per_group
 from matchform.boosting.forest import Forest
 from matchform.boosting.growing import Booster
@@ -298,3 +299,22 @@ def test_short_batches_are_joined_into_long_blocks(spark, monkeypatch):
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert fit_forest(rows, INPUTS, ["id"], QUICK) == plain
     assert sorted(lengths) == [50, 150]
+
+
+@pytest.mark.parametrize("count", [13, histograms.LONG_BLOCK_ROWS + 3], ids=["short", "long"])
+def test_rows_are_routed_as_by_a_walk_without_a_byte_for_every_node(count):
+    draw, expected, levels = np.random.default_rng(4), np.zeros((3, count), int), []
+    bins = draw.integers(9, size=(5, count), dtype=np.uint8)
+    for shape in ((3, 2**depth) for depth in range(8)):
+        cut, null_right = (draw.integers(*ends, shape, np.uint8) for ends in ((1, 9), (0, 2)))
+        levels.append(histograms.Splits(draw.integers(5, size=shape), cut, null_right))
+        feature, cut, null_right = (np.take_along_axis(part, expected, 1) for part in levels[-1])
+        found = bins[feature, np.arange(count)]
+        expected = 2 * expected + np.where(found == 0, null_right, found > cut)
+
+    tracemalloc.start()
+    tips = histograms.Round(None, None, levels).route(bins)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(tips, expected)
+    assert peak < 100_000 + levels[-1].cut.size * count
