@@ -6,7 +6,7 @@ stretches crowd such a bucket. A crowded bucket isn't paired off but searched ag
 on the masked text alone, which is about a third as long and still at most two edits apart.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import combinations, product
 
@@ -75,22 +75,29 @@ def _pairs(strings: DataFrame) -> DataFrame:
     return asked.join(offered, "bucket").drop("bucket")
 
 
-def similar_strings(queries: DataFrame, known: DataFrame) -> DataFrame:
+def similar_strings(queries: DataFrame, known: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """All pairs of a ``query`` and a ``known`` string within two edits, with their ``distance``.
 
-    Both inputs have one string column. Edits insert, delete or replace single code points.
+    Both inputs have one string column beside those of ``scope``, in which a pair must agree. Edits
+    insert, delete or replace single code points.
     """
-    strings = queries.toDF("text").withColumn("is_query", F.lit(True))
-    strings = strings.unionByName(known.toDF("text").withColumn("is_query", F.lit(False)))
-    strings = strings.dropna().distinct().selectExpr("*", "0L AS bucket", "text AS rest")
+
+    def side(rows: DataFrame, is_query: bool) -> DataFrame:
+        (text,) = rows.drop(*scope).columns
+        bucket = F.xxhash64(F.lit(0), *scope)
+        return rows.select(F.lit(is_query), text, bucket).toDF("is_query", "text", "bucket")
+
+    strings = side(queries, True).union(side(known, False))
+    strings = strings.dropna().distinct().selectExpr("*", "text AS rest")
     with Workspace(queries.sparkSession) as workspace:
+        # A scope is a bucket like any other, and is paired off unmasked if it is sparse.
+        masked = workspace.store(strings) if scope else _masked(strings)
         candidates, any_crowded = [], True
         while any_crowded:
-            masked = _masked(strings)
             buckets, figures = workspace.save(_shared_buckets(masked), crowded=F.bool_or("crowded"))
             placed, _ = workspace.save(masked.join(buckets, "bucket").distinct())
             candidates.append(_pairs(placed.where("NOT crowded")))
-            strings, any_crowded = placed.where("crowded"), figures["crowded"]
+            masked, any_crowded = _masked(placed.where("crowded")), figures["crowded"]
 
         pairs = reduce(DataFrame.unionByName, candidates)
         measured = pairs.withColumn("distance", F.levenshtein("query", "known", MAX_EDITS))

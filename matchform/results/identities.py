@@ -4,10 +4,12 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.features.lines import sides, with_match_day
+from matchform.functions.matches import CONTEST
+from matchform.operators.sieve import Sieve
 from matchform.operators.similarity import similar_strings
 from matchform.sources.scratch import materialize
 
@@ -51,26 +53,50 @@ def plain_name(name: Column | str) -> Column:
     return F.lower(F.trim(F.regexp_replace(bare, r"\s+", " ")))
 
 
-def _look_alikes(names: DataFrame) -> DataFrame:
+def _close_names(names: DataFrame, contests: DataFrame) -> DataFrame:
+    """The pairs of plain names within two edits, but for those that can't be merged anyway.
+
+    A misspelling has ``MIN_SHARED`` of its lines in its club's competitions. So it is enough to
+    search its smallest competitions until the others hold less than that share, and of these only
+    the ones in which some name is ``MIN_RARITY`` times as common.
+    """
+    played = contests.dropna().groupBy("team", "competition").agg(F.sum("count").alias("count"))
+    entries = materialize(played.join(names, "team"))
+    fields = entries.groupBy("competition").agg(
+        F.count("*").alias("entrants"), F.max("lines").alias("most_lines")
+    )
+    by_size = Window.partitionBy("team").orderBy(F.desc("entrants"), "competition")
+    share = F.sum("count").over(by_size) / F.sum("count").over(Window.partitionBy("team"))
+    asked = (
+        entries.join(fields, "competition")
+        .withColumn("share", share)
+        .where(f"share >= {MIN_SHARED} AND lines * {MIN_RARITY} <= most_lines")
+    )
+    scope = ["competition"]
+    close = similar_strings(asked.select("plain", *scope), entries.select("plain", *scope), scope)
+    same = names.selectExpr("plain AS query", "plain AS known", "0 AS distance").distinct()
+    return close.where("distance > 0").unionByName(same)
+
+
+def _look_alikes(names: DataFrame, contests: DataFrame) -> DataFrame:
     """Each ``team`` with the commoner names (``canonical_team``) that it may be a spelling of."""
     commonest = F.min_by(F.struct("team", "lines"), F.struct(-F.col("lines"), "team"))
     clubs = names.groupBy(F.col("plain").alias("known")).agg(commonest.alias("club"))
-    close = similar_strings(names.select("plain"), names.select("plain"))
     return (
-        names.join(close, F.expr("plain = query"))
+        names.join(_close_names(names, contests), F.expr("plain = query"))
         .join(clubs, "known")
         .where(f"team != club.team AND (distance = 0 OR lines * {MIN_RARITY} <= club.lines)")
         .select("team", "lines", "distance", F.col("club.team").alias("canonical_team"))
     )
 
 
-def _with_schedule_evidence(pairs: DataFrame, appearances: DataFrame) -> DataFrame:
+def _with_schedule_evidence(
+    pairs: DataFrame, appearances: DataFrame, contests: DataFrame
+) -> DataFrame:
     """Add how far each pair's schedules fit: ``shared``, ``clashing`` and whether they ``met``."""
-    pair = ["team", "canonical_team"]
-    involved = pairs.select(F.explode(F.array(*pair)).alias("team"))
-    appearances = materialize(appearances.join(involved, "team", "left_semi"))
+    pair, day = ["team", "canonical_team"], ["team", "match_day"]
+    own = materialize(Sieve.of(pairs, ["team"]).passing(appearances, ["team"]))
 
-    contests = appearances.groupBy("team", "competition", "season").count()
     entered = contests.selectExpr("team AS canonical_team", "competition", "season", "1 AS entered")
     shared = (
         pairs.join(contests.dropna(), "team")
@@ -79,15 +105,20 @@ def _with_schedule_evidence(pairs: DataFrame, appearances: DataFrame) -> DataFra
         .agg(F.expr("sum(count * zeroifnull(entered)) / sum(count) AS shared"))
     )
     # A line that is repeated under another spelling names the same opponent, so it is no clash.
-    days = appearances.groupBy("team", "match_day").agg(F.min("opponent").alias("opponent"))
-    busy = days.selectExpr("team AS canonical_team", "match_day", "opponent AS other")
+    days = own.groupBy(*day).agg(F.min("opponent").alias("opponent"))
+    days = materialize(pairs.select(*pair).join(days, "team"))
+    busy = (
+        Sieve.of(days, ["canonical_team", "match_day"])
+        .passing(appearances, day)
+        .groupBy(F.col("team").alias("canonical_team"), "match_day")
+        .agg(F.min("opponent").alias("other"))
+    )
     clashing = (
-        pairs.join(days, "team")
-        .join(busy, ["canonical_team", "match_day"], "left")
+        days.join(busy, ["canonical_team", "match_day"], "left")
         .groupBy(*pair)
         .agg(F.expr("count_if(opponent != other) / count(*) AS clashing"))
     )
-    met = appearances.selectExpr("team", "opponent AS canonical_team", "true AS met").distinct()
+    met = own.selectExpr("team", "opponent AS canonical_team", "true AS met").distinct()
     evidence = pairs.join(shared, pair, "left").join(clashing, pair, "left").join(met, pair, "left")
     return evidence.fillna({"shared": 0.0, "clashing": 0.0, "met": False})
 
@@ -100,14 +131,14 @@ def resolve_identities(lines: DataFrame) -> DataFrame:
     day when the club plays somebody else. Names that met each other are never merged. Every other
     name is ``canonical`` and stands for itself.
     """
-    counted = sides(lines).where("team IS NOT NULL").groupBy("team").count()
+    contests = materialize(sides(lines).where("team IS NOT NULL").groupBy("team", *CONTEST).count())
+    counted = contests.groupBy("team").agg(F.sum("count").alias("count"))
     names = materialize(
         counted.select("team", F.col("count").alias("lines"), plain_name("team").alias("plain"))
     )
-    appearances = sides(with_match_day(lines)).select(
-        "team", "opponent", "match_day", "competition", "season"
-    )
-    pairs = _with_schedule_evidence(materialize(_look_alikes(names)), appearances)
+    appearances = sides(with_match_day(lines)).select("team", "opponent", "match_day")
+    pairs = materialize(_look_alikes(names, contests))
+    pairs = _with_schedule_evidence(pairs, appearances, contests)
     fits = f"distance = 0 OR shared >= {MIN_SHARED} AND clashing <= {MAX_CLASHING}"
     accepted = materialize(pairs.where(f"NOT met AND ({fits})"))
     # A name that is itself merged away can't stand for others, so one lookup resolves any name.
@@ -125,10 +156,16 @@ def resolve_identities(lines: DataFrame) -> DataFrame:
 
 
 def apply_identities(lines: DataFrame, identities: DataFrame) -> DataFrame:
-    """``lines`` with every name replaced by its ``canonical_team``."""
-    merged, renamed = identities.where("team != canonical_team"), lines
+    """``lines`` with every name replaced by its ``canonical_team``.
+
+    Lines without a name to replace, which are nearly all, aren't shuffled.
+    """
+    merged = identities.where("team != canonical_team")
+    sieve = Sieve.of(merged, ["team"])
+    marked = sieve.mark(sieve.mark(lines, ["home_team"], "_home"), ["away_team"], "_away")
+    renamed, kept = marked.where("_home OR _away"), marked.where("NOT (_home OR _away)")
     for side in ("home_team", "away_team"):
         usual = merged.selectExpr(f"team AS {side}", "canonical_team AS _usual")
         renamed = renamed.join(usual, side, "left")
         renamed = renamed.withColumn(side, F.coalesce("_usual", side)).drop("_usual")
-    return renamed.select(*lines.columns)
+    return kept.unionByName(renamed).select(*lines.columns)

@@ -1,7 +1,9 @@
 """Merging spellings. All names and their typing errors are made up for the test."""
 
+from matchform.operators import sieve
+from matchform.operators.similarity import similar_strings
 from matchform.results.identities import apply_identities, resolve_identities
-from tests.support import frame
+from tests.support import frame, tuples
 
 SCHEMA = "match_date string, home_team string, away_team string, competition string, season string"
 
@@ -28,3 +30,28 @@ def test_spellings_are_merged_only_where_the_schedule_agrees(spark):
 
     hosts = [row.home_team for row in apply_identities(history, identities).collect()]
     assert (len(hosts), hosts.count("Örnby Rovers"), hosts.count(None)) == (28, 24, 1)
+
+
+def test_only_rare_names_are_looked_up_and_only_where_they_play(spark, monkeypatch):
+    asked = []
+
+    def noting(queries, *others):
+        asked.extend(tuples(queries))
+        return similar_strings(queries, *others)
+
+    monkeypatch.setattr("matchform.results.identities.similar_strings", noting)
+    rows = [(f"{day}/8/20", "Alder Town", "Cedar", "Cup") for day in range(1, 13)]
+    rows += [("20/8/20", "Alder Twon", "Cedar", "Cup"), ("21/8/20", "Alder Twon", "Yew", "West")]
+    history = frame(spark, SCHEMA, [(*row, "2020") for row in rows])
+    merged = resolve_identities(history).where("team != canonical_team")
+    assert tuples(merged) == [("Alder Twon", "Alder Town", "misspelling", 2)]
+    assert asked == [("alder twon", "Cup")]
+
+
+def test_a_sieve_passes_all_its_keys_however_full_it_is(spark, monkeypatch):
+    rows, keys = spark.range(3000), spark.range(0, 3000, 10)
+    assert tuples(sieve.Sieve.of(keys, ["id"]).passing(rows, ["id"])) == tuples(keys)
+    monkeypatch.setattr(sieve, "WORDS", 8)
+    full = sieve.Sieve.of(keys, ["id"])
+    passing, held_back = tuples(full.passing(rows, ["id"])), tuples(full.held_back(rows, ["id"]))
+    assert set(tuples(keys)) < set(passing) and tuples(passing + held_back) == tuples(rows)
