@@ -1,6 +1,6 @@
 """Form: a team's rolling and cumulative means over the matches before the current one."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -40,7 +40,11 @@ def team_timeline(
 
 
 def with_form(
-    rows: DataFrame, timeline: Timeline, window: int = DEFAULT_WINDOW, include_latest: bool = False
+    rows: DataFrame,
+    timeline: Timeline,
+    window: int = DEFAULT_WINDOW,
+    include_latest: bool = False,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add the eight form values to team rows.
 
@@ -50,23 +54,28 @@ def with_form(
 
     Also added are ``matches``, the number of rows that the form covers, and ``next_day``, a hint
     for pruning: the day of the team's next row, or null if that isn't known.
+
+    Rows can stay narrow by giving ``match_day`` and the columns of ``own_score`` as ``derived``
+    expressions. One named ``matches`` says for how many matches a row stands in cumulative means.
     """
     check_window(window)
     back = 0 if include_latest else 1
     goals = ("goals_for", "goals_against")
+    own = {name: F.col(name) for name in ("match_day", *ROLLING.values())}
+    own |= {"matches": F.lit(1), **(derived or {})}
 
     def recent(ordered: WindowSpec) -> dict[str, Column]:
         frame = ordered.rowsBetween(1 - back - window, -back)
         return {
-            **{name: F.avg(source).over(frame) for name, source in ROLLING.items()},
-            **{f"_last_{name}": F.lag(name, back).over(ordered) for name in goals},
-            "next_day": F.lead("match_day").over(ordered),
+            **{name: F.avg(own[source]).over(frame) for name, source in ROLLING.items()},
+            **{f"_last_{name}": F.lag(own[name], back).over(ordered) for name in goals},
+            "next_day": F.lead(own["match_day"]).over(ordered),
         }
 
     totals = {
-        "matches": F.lit(1),
-        **{f"_all_{name}": F.col(name) for name in CUMULATIVE.values()},
-        **{f"_known_{name}": F.expr(f"int({name} IS NOT NULL)") for name in goals},
+        "matches": own["matches"],
+        **{f"_all_{name}": own[name] for name in CUMULATIVE.values()},
+        **{f"_known_{name}": F.nvl2(own[name], own["matches"], F.lit(0)) for name in goals},
     }
     values = {name: name for name in ROLLING} | {
         name: f"IF(_last_{source} IS NULL, NULL, _all_{source} / _known_{source})"

@@ -54,18 +54,21 @@ def team_rows(lines: DataFrame) -> DataFrame:
     return with_own_score(sides(lines))
 
 
+def own_score(is_away: str = "is_away") -> dict[str, Column]:
+    """The score as the side ``is_away`` sees it, and what that side gets for it."""
+    scored, conceded = F.expr(f"IF({is_away}, ftag, fthg)"), F.expr(f"IF({is_away}, fthg, ftag)")
+    return {
+        "goals_for": scored,
+        "goals_against": conceded,
+        "goal_diff": goal_diff(scored, conceded),
+        "points": points(scored, conceded),
+        "win": win_flag(scored, conceded),
+    }
+
+
 def with_own_score(rows: DataFrame) -> DataFrame:
-    """Add the score as the side ``is_away`` sees it, and what that side gets for it."""
-    scored, conceded = F.expr("IF(is_away, ftag, fthg)"), F.expr("IF(is_away, fthg, ftag)")
-    return rows.withColumns(
-        {
-            "goals_for": scored,
-            "goals_against": conceded,
-            "goal_diff": goal_diff(scored, conceded),
-            "points": points(scored, conceded),
-            "win": win_flag(scored, conceded),
-        }
-    )
+    """Add the columns of :func:`own_score`."""
+    return rows.withColumns(own_score())
 
 
 def pair_sides(rows: DataFrame, line_key: Sequence[str], columns: Sequence[str]) -> DataFrame:

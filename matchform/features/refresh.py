@@ -3,25 +3,100 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.features.form import DEFAULT_WINDOW, FORM, FORM_COLUMNS, with_form
-from matchform.features.lines import pair_sides, sides, team_rows
+from matchform.features.form import CUMULATIVE, DEFAULT_WINDOW, FORM, FORM_COLUMNS, with_form
+from matchform.features.lines import own_score, pair_sides, sides
 from matchform.functions.matches import MATCH
+from matchform.operators.sieve import Sieve
 from matchform.operators.timeline import Timeline
 from matchform.results.resolve import result_changes
 from matchform.sources.scratch import materialize
 
+# The most first days of changes that are broadcast.
+TEAM_BUCKETS = 2**20
+# Most teams fill their form window within this many days per match. This steers only the load.
+DAYS_PER_MATCH = 40
+
 _RESULT = [*MATCH, "fthg", "ftag"]
+# By home team and then away team, a team's day has three turns: its visits to teams with smaller
+# names, its home matches, and its other visits. One number holds the day and the turn.
+_TURN = "4 * unix_date(match_day) + IF(is_away, IF(opponent < team, 0, 2), 1) AS turn"
+_DAY, _IS_AWAY = "date_from_unix_date(shiftright(turn, 2))", "(turn & 1) = 0"
+
+
+def _narrow_sides(results: DataFrame) -> DataFrame:
+    """Both sides of each result, with nothing in them twice, since all of them are shuffled."""
+    return sides(results).selectExpr("team", "opponent", _TURN, "fthg", "ftag")
+
+
+def _form(rows: DataFrame, timeline: Timeline, window: int) -> DataFrame:
+    """Add the form values to :func:`_narrow_sides`, among which may be ``folded`` ones."""
+    derived = {"match_day": F.expr(_DAY), "matches": F.lit(1), **own_score(_IS_AWAY)}
+    if "folded" in rows.columns:
+        sums = rows.schema["folded"].dataType.names
+        derived |= {name: F.coalesce(f"folded.{name}", derived[name]) for name in sums}
+    # Dealing the rows first keeps Spark from widening them by their score ahead of the shuffle.
+    rows = rows.repartition("team") if timeline.cuts is None else rows
+    return with_form(rows, timeline, window, derived=derived)
+
+
+def _by_match(form: DataFrame) -> DataFrame:
+    """The rows of :func:`_form`, named by their match and side again."""
+    return form.selectExpr(
+        f"{_DAY} AS match_day",
+        f"IF({_IS_AWAY}, opponent, team) AS home_team",
+        f"IF({_IS_AWAY}, team, opponent) AS away_team",
+        f"{_IS_AWAY} AS is_away",
+        "fthg",
+        "ftag",
+        *FORM,
+    )
 
 
 def result_timeline(results: DataFrame) -> Timeline:
     """Measure the teams of ``results``. These have no line, so a day is ordered by team names."""
-    return Timeline.measure(sides(results), ["team"], MATCH, draw_by=MATCH)
+    return Timeline.measure(_narrow_sides(results), ["team"], ["turn", "opponent"])
 
 
 def result_features(results: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Each result's match, score and form columns. ``results`` is read more than once."""
-    form = with_form(team_rows(results.select(*_RESULT)), result_timeline(results), window)
-    return pair_sides(form.drop("team"), MATCH, FORM).select(*_RESULT, *FORM_COLUMNS)
+    form = _form(_narrow_sides(results), result_timeline(results), window)
+    return pair_sides(_by_match(form), MATCH, FORM).select(*_RESULT, *FORM_COLUMNS)
+
+
+def _fold_old_sides(rows: DataFrame, window: int) -> DataFrame:
+    """Replace a team's sides from long before ``earliest`` by one row of their ``folded`` sums.
+
+    A team that hasn't filled its window in between keeps all its sides.
+    """
+    score, is_old = own_score(_IS_AWAY), F.expr(f"{_DAY} < earliest - {DAYS_PER_MATCH * window}")
+    sums = {name: F.sum(F.when(is_old, score[name])) for name in CUMULATIVE.values()}
+    sums["matches"] = F.count_if(is_old)
+    folded = F.struct(*(total.alias(name) for name, total in sums.items())).alias("folded")
+    teams = rows.where(f"{_DAY} < earliest").groupBy("team")
+    teams = materialize(teams.agg(folded, F.count_if(~is_old).alias("newer")))
+    teams = teams.where("folded.matches > 0")
+    idle = Sieve.of(teams.where(F.col("newer") < window), ["team"])
+    single = idle.mark(rows, ["team"], "idle").where(F.col("idle") | ~is_old)
+    first = idle.held_back(teams, ["team"]).select("team", F.lit(-(2**31)).alias("turn"), "folded")
+    return single.drop("idle", "earliest").unionByName(first, allowMissingColumns=True)
+
+
+def _form_since(
+    results: DataFrame, touched: DataFrame, timeline: Timeline, window: int
+) -> DataFrame:
+    """The form of the ``touched`` teams in their ``results`` from their day ``since`` on.
+
+    Rows are thinned out where they lie, by the earliest such day in their team's hash bucket.
+    """
+    bucket = F.pmod(F.xxhash64("team"), TEAM_BUCKETS).alias("bucket")
+    days = materialize(touched.groupBy(bucket).agg(F.min("since").alias("earliest")))
+
+    def with_earliest(rows: DataFrame) -> DataFrame:
+        return rows.select("*", bucket).join(F.broadcast(days), "bucket").drop("bucket")
+
+    rows = _fold_old_sides(with_earliest(_narrow_sides(results)), window)
+    late = with_earliest(_form(rows, timeline, window)).where(f"{_DAY} >= earliest")
+    return _by_match(timeline.join(late, touched).where(f"{_DAY} >= since"))
 
 
 def feature_changes(stored: DataFrame, words: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
@@ -30,14 +105,18 @@ def feature_changes(stored: DataFrame, words: DataFrame, window: int = DEFAULT_W
     ``words`` are the feed's last words. Form is recomputed only for the teams of changed results,
     and compared only from their first changed day on; an untouched opponent keeps its stored
     values. A corrected match whose own form stays the same is returned as a ``rescore``.
+
+    Every join with ``stored`` is given only the rows that may have a partner in it.
     """
-    changes = materialize(result_changes(stored, words))
+    words = materialize(words)
+    spoken_of = Sieve.of(words, MATCH)
+    in_question = materialize(spoken_of.passing(stored.select(*_RESULT), MATCH))
+    changes = materialize(result_changes(in_question, words))
     standing = changes.where("change != 'deleted'").select(*_RESULT)
-    after = stored.select(*_RESULT).join(changes, MATCH, "left_anti").unionByName(standing)
+    settled = materialize(in_question.join(changes, MATCH, "left_anti").unionByName(standing))
+    after = spoken_of.held_back(stored.select(*_RESULT), MATCH).unionByName(settled)
     touched = materialize(sides(changes).groupBy("team").agg(F.min("match_day").alias("since")))
-    timeline = result_timeline(stored)
-    rows = timeline.join(team_rows(after), touched)
-    form = with_form(rows, timeline, window).where("match_day >= since")
+    form = materialize(_form_since(after, touched, result_timeline(stored), window))
 
     def values(prefix: str) -> str:
         return f"struct({', '.join(f'{prefix}{name} AS {name}' for name in FORM)})"
@@ -47,7 +126,8 @@ def feature_changes(stored: DataFrame, words: DataFrame, window: int = DEFAULT_W
         F.expr(f"first({values('')}) FILTER (WHERE NOT is_away) AS home"),
         F.expr(f"first({values('')}) FILTER (WHERE is_away) AS away"),
     )
-    before = stored.selectExpr(
+    compared_with = Sieve.of(form, MATCH).passing(stored, MATCH)
+    before = compared_with.selectExpr(
         *MATCH,
         "struct(fthg, ftag) AS old_score",
         f"{values('home_')} AS old_home",
