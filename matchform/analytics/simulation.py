@@ -1,8 +1,9 @@
 """Playing out running seasons many times, for each team's chances of where it will finish.
 
-A fixture's outcome in a run depends only on a hash of the match, so its two teams can be simulated
-apart. All that a team then needs from its rivals is each run's few highest totals and the lowest,
-which can be merged slice by slice. No task holds a whole competition or all of a team's fixtures.
+A league of ordinary size is played out within one task, and its runs never leave it. A large
+competition is sliced. A fixture's outcome in a run depends only on a hash of the match, so its two
+teams can be simulated apart. All that a team then needs from its rivals is each run's few highest
+totals and the lowest, which can be merged slice by slice.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from matchform.features.lines import sides
 from matchform.functions.matches import CONTEST, DRAW_POINTS, MATCH, WIN_POINTS
-from matchform.session import cluster_width
+from matchform.session import cluster_width, spread
 from matchform.sources.scratch import materialize
 
 TOP_PLACES = 4
@@ -26,6 +27,7 @@ SLICE_TEAMS = 128
 TASK_SIDES = 100_000
 
 _TEAM = [*CONTEST, "team"]
+_NO_LEVEL = np.array([[np.iinfo(np.int64).min], [0]])
 _CONTEST = "competition string, season string"
 _CHANCES = (
     f"{_CONTEST}, team string, points bigint, remaining bigint, prob_first double, "
@@ -33,6 +35,21 @@ _CHANCES = (
 )
 
 
+def _play(fixture: dict, runs: int) -> list[np.ndarray]:
+    """The points that the home team and the away team gain in every run."""
+    draws = np.random.default_rng(fixture["seed"] % 2**64).random(runs)
+    wins = draws < fixture["prob_h"], draws >= fixture["prob_h"] + fixture["prob_d"]
+    shared = (~(wins[0] | wins[1])).view(np.int8) * DRAW_POINTS
+    return [won.view(np.int8) * WIN_POINTS + shared for won in wins]
+
+
+def _starting_points(teams: pa.Table, most_gained: int, runs: int) -> np.ndarray:
+    """The teams x runs points so far, in the narrowest type with room for ``most_gained`` more."""
+    points = teams["points"].to_numpy()
+    kind = np.min_scalar_type(-int(np.abs(points).max()) - most_gained - 1)
+    return np.repeat(points.astype(kind)[:, None], runs, axis=1)
+
+
 def _points_gained(fixtures: DataFrame, runs: int) -> DataFrame:
     """Each team's ``gains`` in every run. A team with very many fixtures gets several rows."""
 
@@ -41,15 +58,11 @@ def _points_gained(fixtures: DataFrame, runs: int) -> DataFrame:
         for team, own in groupby(rows, itemgetter(*_TEAM)):
             gains = np.zeros(runs, np.int64)
             for side in own:
-                draws = np.random.default_rng(side["seed"] % 2**64).random(runs)
-                home_win = draws < side["prob_h"]
-                away_win = draws >= side["prob_h"] + side["prob_d"]
-                gains += WIN_POINTS * (away_win if side["is_away"] else home_win)
-                gains += DRAW_POINTS * ~(home_win | away_win)
+                gains += _play(side, runs)[side["is_away"]]
             packed = gains.astype(np.min_scalar_type(gains.max())).tobytes()
             yield pa.RecordBatch.from_pylist([dict(zip(_TEAM, team), gains=packed)])
 
-    rows = sides(fixtures.withColumn("seed", F.xxhash64(*MATCH)))
+    rows = sides(fixtures)
     tasks = max(cluster_width(rows.sparkSession), rows.count() // TASK_SIDES)
     return (
         rows.select(*_TEAM, "seed", "is_away", "prob_h", "prob_d")
@@ -63,29 +76,41 @@ def _final_points(rows: pa.Table, runs: int) -> tuple[pa.Table, np.ndarray]:
     """One row for each team of a slice, and its points in every run."""
     _, firsts, owners = np.unique(rows["team"], return_index=True, return_inverse=True)
     teams = rows.select([*_TEAM, "points", "remaining"]).take(firsts)
-    points = np.repeat(teams["points"].to_numpy()[:, None], runs, axis=1)
-    for owner, gains in zip(owners, rows["gains"]):
-        if gains.is_valid:
-            packed = gains.as_buffer()
-            points[owner] += np.frombuffer(packed, f"u{len(packed) // runs}").astype(np.int64)
+    gains, most = [], np.zeros(len(teams), np.int64)
+    for owner, packed in zip(owners, rows["gains"].to_pylist()):
+        if packed is not None:
+            gained = np.frombuffer(packed, f"u{len(packed) // runs}")
+            gains.append((owner, gained))
+            most[owner] += int(gained.max())
+    points = _starting_points(teams, int(most.max()), runs)
+    for owner, gained in gains:
+        points[owner] += gained.astype(points.dtype)
     return teams, points
 
 
-def _highest(values: np.ndarray, teams: np.ndarray, levels: int) -> list[np.ndarray]:
-    """Each run's highest distinct values, each with the number of teams that have it."""
-    found, none = [], np.iinfo(np.int64).min
+def _highest(values: np.ndarray, teams: np.ndarray | None, levels: int) -> list[np.ndarray]:
+    """Each run's highest distinct values, each with the number of teams that have it.
+
+    A value stands for one team, unless ``teams`` says for how many.
+    """
+    found, none, values = [], np.iinfo(values.dtype).min, values.copy()
     for _ in range(levels):
         level = values.max(axis=0)
         at_level = values == level
-        found.append(np.stack([level, (teams * at_level).sum(axis=0) * (level > none)]))
-        values = np.where(at_level, none, values)
+        count = at_level.sum(axis=0, dtype=np.int32) if teams is None else (teams * at_level).sum(0)
+        found.append(np.where(level > none, [level, count], _NO_LEVEL))
+        values.flat[np.flatnonzero(at_level)] = none
     return found
 
 
-def _ends_row(contest: tuple, top: tuple, bottom: tuple) -> pa.RecordBatch:
+def _ends(top: tuple, bottom: tuple) -> np.ndarray:
     """The ends of a table: its top levels, and then its lowest, whose points are negated."""
-    ends = np.stack(_highest(*top, TOP_PLACES) + _highest(*bottom, 1))
-    return pa.record_batch([*([key] for key in contest[:2]), [ends.tobytes()]], [*CONTEST, "ends"])
+    return np.stack(_highest(*top, TOP_PLACES) + _highest(*bottom, 1))
+
+
+def _ends_row(contest: tuple, top: tuple, bottom: tuple) -> pa.RecordBatch:
+    ends = _ends(top, bottom).tobytes()
+    return pa.record_batch([*([key] for key in contest[:2]), [ends]], [*CONTEST, "ends"])
 
 
 def _read_ends(value: pa.Scalar) -> np.ndarray:
@@ -106,33 +131,55 @@ def _chance(points: np.ndarray, levels: np.ndarray, places: int) -> np.ndarray:
     """How often each team takes one of the first ``places``. Level teams share them equally."""
     chance, free = np.zeros(len(points)), places
     for level, teams in levels:
-        chance += ((points == level) * np.clip(free / teams.clip(1), 0, 1)).mean(axis=1)
+        team, run = divmod(np.flatnonzero((points == level) & (free > 0)), points.shape[1])
+        share = np.clip(free / teams.clip(1), 0, 1)
+        chance += np.bincount(team, share[run], len(points)) / points.shape[1]
         free = free - teams
     return chance
 
 
-def simulate_seasons(table: DataFrame, fixtures: DataFrame, runs: int = 10_000) -> DataFrame:
-    """Each team's chances of the title, the top four and last place, and the range of its points.
+def _chances(teams: pa.Table, points: np.ndarray, ends: np.ndarray) -> pa.Table:
+    """``teams`` with their figures, from their points and the ends of their table in every run."""
+    ranks = np.quantile(np.arange(points.shape[1]), QUANTILES, method="inverted_cdf")
+    low, high = np.sort(points, axis=1, kind="stable")[:, ranks].T.astype(np.int64)
+    figures = {
+        "prob_first": _chance(points, ends[:1], 1),
+        "prob_top4": _chance(points, ends[:-1], TOP_PLACES),
+        "prob_last": _chance(-points, ends[-1:], 1),
+        "points_low": low,
+        "points_high": high,
+    }
+    return pa.table(dict(zip(teams.column_names, teams.columns)) | figures)
 
-    ``table`` holds the projected standings, and ``fixtures`` the open ones with their chances.
-    Ties count as if decided by a fair lot. The result doesn't depend on the order of rows.
-    """
+
+def _simulate_whole(table: DataFrame, fixtures: DataFrame, runs: int) -> DataFrame:
+    """Play out each competition and season within one task, drawing every fixture once."""
+
+    def play_out(teams: pa.Table, games: pa.Table) -> pa.Table:
+        points = _starting_points(teams, 2 * WIN_POINTS * len(games), runs)
+        of_team = dict(zip(teams["team"].to_pylist(), points))
+        for game in games.to_pylist():
+            for side, gained in zip(MATCH[1:], _play(game, runs)):
+                if game[side] in of_team:
+                    of_team[game[side]] += gained
+        return _chances(teams, points, _ends((points, None), (-points, None)))
+
+    columns = [*CONTEST, *MATCH[1:], "seed", "prob_h", "prob_d"]
+    games = fixtures.join(table, CONTEST, "left_semi").select(*columns).toDF(*columns)
+    teams = table.select(*_TEAM, "points", "remaining")
+    teams, games = (spread(rows, *CONTEST, waves=2).groupBy(*CONTEST) for rows in (teams, games))
+    return teams.cogroup(games).applyInArrow(play_out, _CHANCES)
+
+
+def _simulate_in_slices(table: DataFrame, fixtures: DataFrame, runs: int) -> DataFrame:
+    """The same figures, with no task holding a whole competition or all of a team's fixtures."""
 
     def ends_of_slice(key: tuple, rows: pa.Table) -> pa.Table:
         _, points = _final_points(rows, runs)
-        return pa.table(_ends_row(key, (points, 1), (-points, 1)))
+        return pa.table(_ends_row(key, (points, None), (-points, None)))
 
     def chances(rows: pa.Table, ends: pa.Table) -> pa.Table:
-        (teams, points), levels = _final_points(rows, runs), _read_ends(ends["ends"][0])
-        low, high = np.quantile(points, QUANTILES, axis=1, method="inverted_cdf")
-        figures = {
-            "prob_first": _chance(points, levels[:1], 1),
-            "prob_top4": _chance(points, levels[:-1], TOP_PLACES),
-            "prob_last": _chance(-points, levels[-1:], 1),
-            "points_low": low,
-            "points_high": high,
-        }
-        return pa.table(dict(zip(teams.column_names, teams.columns)) | figures)
+        return _chances(*_final_points(rows, runs), _read_ends(ends["ends"][0]))
 
     table = table.withColumn("slice", F.expr(f"(projected_position - 1) DIV {SLICE_TEAMS}"))
     played = materialize(table.join(_points_gained(fixtures, runs), _TEAM, "left"))
@@ -142,3 +189,23 @@ def simulate_seasons(table: DataFrame, fixtures: DataFrame, runs: int = 10_000)
     # Naming the columns anew lets Spark tell apart two sides that stem from one table.
     ends = played.select(*key).distinct().join(ends, CONTEST).toDF(*key, "ends")
     return played.groupBy(*key).cogroup(ends.groupBy(*key)).applyInArrow(chances, _CHANCES)
+
+
+def simulate_seasons(table: DataFrame, fixtures: DataFrame, runs: int = 10_000) -> DataFrame:
+    """Each team's chances of the title, the top four and last place, and the range of its points.
+
+    ``table`` holds the projected standings, and ``fixtures`` the open ones with their chances.
+    Ties count as if decided by a fair lot. The result doesn't depend on the order of rows.
+    """
+    table, fixtures = materialize(table), fixtures.withColumn("seed", F.xxhash64(*MATCH))
+    wide = table.where(F.col("projected_position") > SLICE_TEAMS)
+    busy = fixtures.groupBy(*CONTEST).count().where(2 * F.col("count") > TASK_SIDES)
+    large = materialize(wide.select(*CONTEST).union(busy.select(*CONTEST)).distinct())
+
+    def part(how: str) -> list[DataFrame]:
+        return [rows.join(large, CONTEST, how) for rows in (table, fixtures)]
+
+    if large.isEmpty():
+        return _simulate_whole(table, fixtures, runs)
+    sliced = _simulate_in_slices(*part("left_semi"), runs)
+    return _simulate_whole(*part("left_anti"), runs).unionByName(sliced)

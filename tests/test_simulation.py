@@ -8,7 +8,7 @@ import pytest
 
 from matchform.analytics import simulation
 from matchform.plans import analytics
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, plans_of_writes, tuples
 
 TABLE = (
     "competition string, season string, team string, points bigint, remaining bigint, "
@@ -56,3 +56,14 @@ def test_every_projected_team_gets_chances_that_add_up(spark, awkward_dir):
     for _, contest in chances.groupby(["competition", "season"]):
         totals = contest[["prob_first", "prob_top4", "prob_last"]].sum()
         assert list(totals) == pytest.approx([1, min(4, len(contest)), 1])
+
+
+def test_an_ordinary_league_is_played_out_without_storing_its_runs(spark, monkeypatch):
+    teams = [("L", "24", str(n), 120 + points, 2, n + 1) for n, points in enumerate(POINTS)]
+    games = [("L", "24", date(2025, 5, 1), str(a), str(b), *CHANCES[:2]) for a, b in PAIRS]
+    inputs = frame(spark, TABLE, teams), frame(spark, FIXTURES, games)
+    with plans_of_writes(spark) as plans:
+        whole = tuples(simulation.simulate_seasons(*inputs))
+    assert "gains" not in "".join(plans) and whole[0][-2:] == (126, 132)
+    monkeypatch.setattr(simulation, "TASK_SIDES", 5)
+    assert tuples(simulation.simulate_seasons(*inputs)) == whole
