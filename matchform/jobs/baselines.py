@@ -3,6 +3,7 @@
 Each is saved as one ``PipelineModel`` that includes its treatment of missing form.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
@@ -17,6 +18,7 @@ from matchform.features.form import FORM_COLUMNS
 from matchform.functions.matches import LETTERS, encode_result, has_both_teams
 from matchform.functions.probabilities import PROBABILITIES, SMALLEST_PROBABILITY, most_probable
 from matchform.jobs.train import ROW_ID
+from matchform.session import cluster_width, spread
 from matchform.sources.scratch import materialize
 from matchform.sources.versioned import Versions
 
@@ -25,6 +27,8 @@ RIDGE = 0.001
 # A score this many standard deviations from a typical one pulls at the goals model no harder than
 # one at that distance (Huber's loss), so typing errors can't decide the fit.
 HUBER_DEVIATIONS = 6.0
+# A cached example takes about 200 bytes, many times its share of a file, so tasks are sized by rows.
+MAX_TASK_ROWS = 200_000
 # Through this, the goals model's exponential link grows only as a small power of freak form.
 _SIGNED_LOG = "sign({0}) * log1p(abs({0}))"
 _EXPECTED = {"fthg": "expected_home", "ftag": "expected_away"}
@@ -52,6 +56,9 @@ def _fit_and_apply(
         VectorAssembler(inputCols=inputs, outputCol="features"),
     ]
     targets = [name for name in rows.columns if name not in ("split", *ROW_ID, *FORM_COLUMNS)]
+    if count > MAX_TASK_ROWS:
+        waves = math.ceil(count / (MAX_TASK_ROWS * cluster_width(rows.sparkSession)))
+        train = spread(train, *ROW_ID, waves=waves)
     examples = PipelineModel(prepare).transform(train).select("features", *targets).persist()
     try:
         model = PipelineModel([*prepare, *(estimator.fit(examples) for estimator in estimators)])
