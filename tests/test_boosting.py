@@ -5,6 +5,7 @@ import tracemalloc
 from dataclasses import replace
 from itertools import permutations
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -318,3 +319,52 @@ def test_rows_are_routed_as_by_a_walk_without_a_byte_for_every_node(count):
     tracemalloc.stop()
     assert np.array_equal(tips, expected)
     assert peak < 100_000 + levels[-1].cut.size * count
+
+
+def random_block(count: int) -> histograms.Block:
+    """Rows to fit, of inputs with many bins, with few, and with nulls only."""
+    draw = np.random.default_rng(5)
+    sizes = np.array([65, 64, 3, 1, 33, 65])[:, None]
+    return histograms.Block(
+        False,
+        draw.integers(sizes, size=(len(sizes), count), dtype=np.uint8),
+        draw.integers(3, size=count, dtype=np.uint8),
+        draw.integers(2**64, size=count, dtype=np.uint64),
+        draw.normal(size=(3, count)),
+    )
+
+
+def rounds_under_way(settings: BoostingSettings) -> list[histograms.Round]:
+    """One growing round of every depth, fitted to a :func:`random_block`."""
+    block = random_block(3000)
+    booster = Booster([np.arange(63)] * len(block.bins), settings)
+    for _ in range(settings.max_depth - 1):
+        booster.advance(histograms.tally([block], booster.growing, settings, few_rows=True))
+    return booster.growing
+
+
+def test_one_whole_number_added_serves_three_rounds(monkeypatch):
+    settings, block = BoostingSettings(), random_block(500)
+    rounds, add = rounds_under_way(settings), Mock(wraps=np.add)
+    monkeypatch.setattr(np, "add", add)
+    histograms.tally([block], rounds, settings)
+    added_bytes = sum(call.args[2].nbytes for call in add.at.call_args_list)
+    assert len(rounds) == 6 and added_bytes == 2 * 8 * 3 * block.bins.size
+
+
+@pytest.mark.parametrize("depth", [1, 6, 10])
+def test_joint_sums_of_an_overlong_block_equal_plain_ones(depth):
+    settings, block = BoostingSettings(max_depth=depth), random_block(70_001)
+    rounds = rounds_under_way(settings)
+    plain = histograms.tally(block.pieces(9000), rounds, settings, few_rows=True)
+    assert np.array_equal(histograms.tally([block], rounds, settings), plain)
+
+
+@pytest.mark.parametrize("margins", [(-50, 50, -50), (0, 0, -50)], ids=["gradient", "hessian"])
+def test_the_largest_terms_do_not_overflow_in_one_cell(margins):
+    settings, block = BoostingSettings(row_share=1), random_block(140_000)
+    block.bins[:], block.labels[:], block.margins.T[:] = 1, 0, margins
+    rounds = rounds_under_way(settings)
+    plain = histograms.tally([block], rounds, settings, few_rows=True)
+    assert np.abs(plain).max() > 2**32
+    assert np.array_equal(histograms.tally([block], rounds, settings), plain)
