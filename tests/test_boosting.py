@@ -287,6 +287,29 @@ def test_margins_are_stored_without_tables_and_at_most_twice(spark, monkeypatch)
     assert set(shared.glob("*/rdd-*")) <= before
 
 
+@pytest.mark.parametrize("caches_lost", [False, True])
+def test_margins_are_cached_often_but_written_seldom(spark, monkeypatch, caches_lost):
+    rows, settings = spark.createDataFrame(examples(200)), replace(QUICK, max_rounds=7)
+    plain, written = fit_forest(rows, INPUTS, ["id"], settings), {}
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+
+    def noting_writes(blocks, *arguments):
+        total = vector_sum.sum_over_partitions(blocks, *arguments)
+        written[blocks.id()], own = blocks.isCheckpointed(), set(cached()) - before
+        assert len(own) <= 2
+        for number in own if caches_lost else ():
+            cached()[number].unpersist(True)
+        return total
+
+    monkeypatch.setattr(passes, "sum_over_partitions", noting_writes)
+    monkeypatch.setattr(passes, "_checkpoint_interval", lambda _: 1)
+    monkeypatch.setattr(passes, "CHECKPOINT_ROUNDS", 3)
+    assert fit_forest(rows, INPUTS, ["id"], settings) == plain
+    assert list(written.values()) == [True, False, False, True, False, False, True, False]
+    assert set(cached()) <= before
+
+
 def test_short_batches_are_joined_into_long_blocks(spark, monkeypatch):
     rows, lengths = spark.createDataFrame(examples(200)), []
     plain = fit_forest(rows, INPUTS, ["id"], QUICK)
